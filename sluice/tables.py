@@ -74,3 +74,52 @@ def is_local(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``sluice`` importable in executor Python workers (once per context).
+
+    Zips the installed package and adds it with ``addPyFile``; operators that
+    run Python on executors (``mapInPandas``, ``applyInPandas``) call this.
+    """
+    import hashlib
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    files = sorted(
+        os.path.join(d, f) for d, _, fs in os.walk(pkg_dir) for f in fs if f.endswith(".py") or f.endswith(".sql")
+    )
+    digest = hashlib.sha1()
+    for f in files:
+        with open(f, "rb") as fh:
+            digest.update(f.encode() + fh.read())
+    root = shared_root(spark)
+    target_dir = local_path(f"{root}/sluice/pkg") if is_local(root) else os.path.join(
+        os.path.dirname(pkg_dir), ".sluice-pkg"
+    )
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"sluice-{digest.hexdigest()[:12]}.zip")
+    if not os.path.exists(target):
+        tmp = f"{target}.{uuid.uuid4().hex}.tmp"
+        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as z:
+            for f in files:
+                z.write(f, os.path.relpath(f, os.path.dirname(pkg_dir)))
+        os.replace(tmp, target)
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
+
+
+def arrow_fs(path: str):
+    """``(pyarrow FileSystem, path inside it)`` for a local, ``file:`` or remote URI."""
+    import pyarrow.fs as pafs
+
+    if is_local(path):
+        return pafs.LocalFileSystem(), local_path(path)
+    return pafs.FileSystem.from_uri(path)
