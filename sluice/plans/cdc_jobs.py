@@ -150,13 +150,14 @@ def machine_point_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 def cdc_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drop replayed messages (byte-identical value text), keeping the first arrival.
 
-    Tombstones (null value) are never replays and are all kept.
+    Tombstones (null value) are never replays and are all kept.  Should one
+    offset appear twice, the copy carrying a key is kept.
     """
     feed = read_table(spark, base_dir, FEED).select("msg_offset", "msg_key", "value")
     firsts = (
         feed.where(F.col("value").isNotNull())
         .groupBy("value")
-        .agg(F.min(F.struct("msg_offset", "msg_key")).alias("m"))
+        .agg(F.min(F.struct("msg_offset", F.col("msg_key").isNull().alias("no_key"), "msg_key")).alias("m"))
         .select(F.col("m.msg_offset").alias("msg_offset"), F.col("m.msg_key").alias("msg_key"), "value")
     )
     return firsts.unionByName(feed.where(F.col("value").isNull()))
@@ -312,3 +313,16 @@ def point_config_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def default_instant() -> dt.datetime:
     return dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+
+
+# Plain SQL statement of the replay filter, used by the tests to check the plan
+# against an independent engine over the same table.
+FIRST_ARRIVALS_SQL = """
+SELECT msg_offset, msg_key, value FROM change_feed WHERE value IS NULL
+UNION ALL
+SELECT msg_offset, msg_key, value FROM (
+  SELECT msg_offset, msg_key, value,
+         row_number() OVER (PARTITION BY value ORDER BY msg_offset, msg_key NULLS LAST) AS rn
+  FROM change_feed WHERE value IS NOT NULL)
+WHERE rn = 1
+"""

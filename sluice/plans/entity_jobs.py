@@ -374,3 +374,63 @@ def match_classifier_train(spark: SparkSession, base_dir: str, model_dir: str |
         F.sum("cosine_hit").alias("cosine_rank1_hits"),
     ).write.mode("overwrite").json(f"{root}/report")
     return scored.select("unresolved_id", "resolved_id", "match_probability", F.col("held_out").cast("boolean"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some of these jobs return, used by the tests to
+# check the Spark plans against an independent engine over the same tables.
+
+CLEAN_LABELS_SQL = """
+WITH ranked AS (
+  SELECT unresolved_id, resolved_id,
+         row_number() OVER (PARTITION BY unresolved_id
+                            ORDER BY labeled_at DESC, resolved_id ASC NULLS FIRST) AS rn
+  FROM match_labels),
+stats AS (
+  SELECT unresolved_id, count(*) AS labels,
+         count(DISTINCT resolved_id) + max(CASE WHEN resolved_id IS NULL THEN 1 ELSE 0 END) AS answers
+  FROM match_labels GROUP BY unresolved_id)
+SELECT s.unresolved_id, r.resolved_id, s.labels, s.answers, s.answers > 1 AS conflicting
+FROM stats s JOIN ranked r ON r.unresolved_id = s.unresolved_id AND r.rn = 1
+"""
+
+CATALOG_DUPLICATES_SQL = """
+WITH k AS (
+  SELECT record_id,
+         lower(trim(coalesce(product_name, ''))) AS a1, lower(trim(coalesce(brand, ''))) AS a2,
+         lower(trim(coalesce(category, ''))) AS a3, lower(trim(coalesce(pack_size, ''))) AS a4,
+         lower(trim(coalesce(abv, ''))) AS a5, lower(trim(coalesce(list_price, ''))) AS a6,
+         lower(trim(coalesce(upc, ''))) AS a7, lower(trim(coalesce(country, ''))) AS a8
+  FROM resolved_records),
+g AS (SELECT record_id, min(record_id) OVER (PARTITION BY a1, a2, a3, a4, a5, a6, a7, a8) AS duplicate_of FROM k)
+SELECT record_id, duplicate_of FROM g WHERE record_id <> duplicate_of
+"""
+
+UPC_MATCHES_SQL = """
+WITH u AS (
+  SELECT record_id AS unresolved_id, NULLIF(ltrim(regexp_replace(upc, '[^0-9]', '', 'g'), '0'), '') AS upc
+  FROM unresolved_records),
+r AS (
+  SELECT record_id AS resolved_id, NULLIF(ltrim(regexp_replace(upc, '[^0-9]', '', 'g'), '0'), '') AS upc
+  FROM resolved_records)
+SELECT u.unresolved_id, r.resolved_id, u.upc FROM u JOIN r ON u.upc = r.upc
+"""
+
+VECTOR_ISSUES_SQL = """
+WITH recs AS (
+  SELECT 'resolved' AS side, record_id FROM resolved_records
+  UNION ALL SELECT 'unresolved' AS side, record_id FROM unresolved_records),
+v AS (SELECT side, record_id, embedding FROM record_vectors)
+SELECT DISTINCT side, record_id, issue FROM (
+  SELECT r.side, r.record_id, 'missing' AS issue FROM recs r
+   WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.side = r.side AND v.record_id = r.record_id)
+  UNION ALL SELECT v.side, v.record_id, 'orphan' FROM v
+   WHERE NOT EXISTS (SELECT 1 FROM recs r WHERE r.side = v.side AND r.record_id = v.record_id)
+  UNION ALL SELECT side, record_id, 'duplicate' FROM v GROUP BY side, record_id HAVING count(*) > 1
+  UNION ALL SELECT side, record_id, 'bad_dim' FROM v WHERE len(embedding) <> 64
+  UNION ALL SELECT side, record_id, 'zero' FROM v WHERE list_bool_and(list_transform(embedding, lambda x: x = 0))
+  UNION ALL SELECT side, record_id, 'not_unit' FROM v
+   WHERE NOT list_bool_and(list_transform(embedding, lambda x: x = 0))
+     AND abs(sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) - 1) > 0.001
+)
+"""
