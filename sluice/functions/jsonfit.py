@@ -87,14 +87,33 @@ def leaf(x: Column, dtype: str) -> Column:
     return F.when(good, F.try_variant_get(x, "$", dtype))
 
 
-def variant_leaves_ddl(fields: list[tuple[str, str]]) -> str:
-    """``STRUCT<a: VARIANT, ...>`` for a list of (name, type) fields."""
-    return "STRUCT<" + ", ".join(f"`{n}`: VARIANT" for n, _ in fields) + ">"
+def reading_type(dtype: str) -> str:
+    """How ``from_json`` reads a declared leaf so that a strict value can be recovered.
+
+    Spark's JSON reader is already strict for bigint (a fraction, exponent,
+    text or boolean fails) and reads any number as a double; only a string
+    leaf accepts every token, so string leaves are read as VARIANT and checked.
+    """
+    return "VARIANT" if dtype == STRING else dtype.upper()
+
+
+def leaves_ddl(fields: list[tuple[str, str]]) -> str:
+    return "STRUCT<" + ", ".join(f"`{n}`: {reading_type(t)}" for n, t in fields) + ">"
+
+
+def strict_leaf(x: Column, dtype: str) -> Column:
+    """A leaf read with :func:`reading_type`, made strict."""
+    if dtype == STRING:
+        return leaf(x, STRING)
+    if dtype == DOUBLE:
+        # Standard JSON numbers are finite; NaN or infinity can only come from text.
+        return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    return x
 
 
 def leaves_struct(c: Column, fields: list[tuple[str, str]]) -> Column:
-    """A struct of VARIANT leaves (from ``from_json``) to strictly typed fields."""
-    return F.when(c.isNotNull(), F.struct(*[leaf(c.getField(n), t).alias(n) for n, t in fields]))
+    """A struct read with :func:`leaves_ddl` to strictly typed fields."""
+    return F.when(c.isNotNull(), F.struct(*[strict_leaf(c.getField(n), t).alias(n) for n, t in fields]))
 
 
 # Options making Spark's JSON reader accept standard JSON only.

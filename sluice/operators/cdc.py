@@ -83,16 +83,18 @@ UPSERT_OPS = ["c", "u", "r"]
 
 
 def envelope_leaves_ddl() -> str:
-    """The envelope with every declared leaf as VARIANT, for one-pass parsing."""
-    img = J.variant_leaves_ddl(IMAGE_FIELDS)
-    src = J.variant_leaves_ddl(SOURCE_FIELDS)
-    return f"payload STRUCT<after: {img}, before: {img}, op: VARIANT, source: {src}, ts_ms: VARIANT>"
+    """The envelope as read in one pass: text leaves as VARIANT (to check their
+    JSON type), numeric leaves typed by the reader."""
+    img = J.leaves_ddl(IMAGE_FIELDS)
+    src = J.leaves_ddl(SOURCE_FIELDS)
+    return f"payload STRUCT<after: {img}, before: {img}, op: VARIANT, source: {src}, ts_ms: BIGINT>"
 
 
 _ENVELOPE_LEAVES = envelope_leaves_ddl()
 
 
-def parse_changes(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+def parse_changes(df: DataFrame, value_col: str = "value", keep: list[str] | None = None,
+                  with_payload_flag: bool = False) -> DataFrame:
     """Parse message text against the declared envelope (one row out per row in).
 
     Output columns: ``after``, ``before``, ``op``, ``source``, ``ts_ms`` plus the
@@ -100,21 +102,29 @@ def parse_changes(df: DataFrame, value_col: str = "value", keep: list[str] | Non
     type is null; unknown members are ignored; text that is not a JSON object
     with a ``payload`` object gives all-null payload columns.
 
-    One streaming JSON parse reads every declared leaf as VARIANT, which keeps
-    the JSON type of each value; the leaves are then typed strictly.
+    One JSON pass reads the envelope; text leaves are read as VARIANT so their
+    JSON type can be checked, numeric leaves are typed by the reader (which is
+    strict for integers), and NaN or infinity from quoted text become null.
     """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.isStreaming is False and df.rdd.getNumPartitions() < cores:
+        # Parsing is CPU-bound: spread a small input over every core.
+        df = df.repartition(cores)
     parsed = df.select(
         *(keep or []),
         F.from_json(F.col(value_col), _ENVELOPE_LEAVES, J.STRICT_JSON).getField("payload").alias("_p"),
     )
     p = F.col("_p")
+    flag = [p.isNotNull().alias("_payload_object")] if with_payload_flag else []
     return parsed.select(
         *(keep or []),
+        *flag,
         J.leaves_struct(p.getField("after"), IMAGE_FIELDS).alias("after"),
         J.leaves_struct(p.getField("before"), IMAGE_FIELDS).alias("before"),
         J.leaf(p.getField("op"), J.STRING).alias("op"),
         J.leaves_struct(p.getField("source"), SOURCE_FIELDS).alias("source"),
-        J.leaf(p.getField("ts_ms"), J.BIGINT).alias("ts_ms"),
+        p.getField("ts_ms").alias("ts_ms"),
     )
 
 

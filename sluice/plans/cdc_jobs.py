@@ -85,7 +85,7 @@ def point_state_as_of(spark: SparkSession, base_dir: str, instant: str = "2026-0
 
 def point_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """SCD type 2: one row per non-delete version with [valid_from, valid_to)."""
-    ev = events(spark, base_dir, cdc.CHANGE_OPS)
+    ev = events(spark, base_dir, cdc.CHANGE_OPS).checkpoint()
     nxt = cdc.next_in_order(ev, cdc.KEY, "updated_ts", "valid_to", cdc.hour_bucket())
     return nxt.where(F.col("op") != "d").select(
         *[F.col(f"after.{n}").alias(n) for n in cdc.IMAGE_NAMES],
@@ -102,7 +102,7 @@ def point_daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     runs over days, not events; days without changes repeat the last state.
     """
     ev = events(spark, base_dir, cdc.CHANGE_OPS).where(F.col("updated_ts").isNotNull())
-    ev = ev.withColumn("day", F.to_date("updated_ts"))
+    ev = ev.withColumn("day", F.to_date("updated_ts")).checkpoint()
     row = F.struct(
         "op",
         F.col("after.reaLastWriteValue").alias("reaLastWriteValue"),
@@ -163,53 +163,56 @@ def cdc_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return firsts.unionByName(feed.where(F.col("value").isNull()))
 
 
-def message_reason(value: str = "value") -> F.Column:
-    """The first defect of a raw change message, or null when it is fine."""
-    text = F.col(value)
-    v = J.parse(text)
-    payload = J.member(v, "payload")
-    op = J.typed(payload, "op", J.STRING)
-    image = F.when(op == "d", J.member(payload, "before")).otherwise(J.member(payload, "after"))
-    keyed = J.is_object(image) & J.typed(image, "sinMachID", J.BIGINT).isNotNull() & J.typed(
-        image, "sinAnalogID", J.BIGINT
-    ).isNotNull()
+def message_reason(parsed_value: str = "value") -> F.Column:
+    """The first defect of a raw change message, or null when it is fine.
+
+    Expects the columns of :func:`sluice.operators.cdc.parse_changes` (with the
+    raw ``value`` kept): the envelope is parsed once; only the "is it one
+    standard JSON object" test reads the text again.
+    """
+    text = F.col(parsed_value)
+    standard_object = F.try_parse_json(text).isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
+    op = F.col("op")
+    image = F.when(op == "d", F.col("before")).otherwise(F.col("after"))
+    keyed = image.isNotNull() & image.getField("sinMachID").isNotNull() & image.getField("sinAnalogID").isNotNull()
     return (
         F.when(text.isNull(), F.lit("tombstone"))
         .when(is_blank(text), F.lit("blank"))
-        .when(~J.is_object(v), F.lit("not_json"))
-        .when(~J.is_object(payload), F.lit("no_payload"))
+        .when(~standard_object, F.lit("not_json"))
+        .when(~F.col("_payload_object"), F.lit("no_payload"))
         .when(~F.coalesce(op.isin(*cdc.CHANGE_OPS), F.lit(False)), F.lit("bad_op"))
         .when(~keyed, F.lit("no_key"))
     )
 
 
+def classify_messages(feed: DataFrame) -> DataFrame:
+    """``msg_offset, value, reason`` for raw messages (reason null when fine)."""
+    parsed = cdc.parse_changes(feed, keep=["msg_offset", "value"], with_payload_flag=True)
+    return parsed.select("msg_offset", "value", message_reason().alias("reason"))
+
+
 def cdc_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify every message as ok (null) or by its first defect."""
-    feed = read_table(spark, base_dir, FEED)
-    return feed.select("msg_offset", message_reason().alias("reason"))
+    return classify_messages(read_table(spark, base_dir, FEED)).select("msg_offset", "reason")
+
+
+# Image members read with their JSON type kept, for drift checks.
+_IMAGE_MEMBERS = "payload STRUCT<before: MAP<STRING, VARIANT>, after: MAP<STRING, VARIANT>>"
 
 
 def cdc_field_type_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Schema drift: image members with unknown names or values not fitting their type."""
     feed = read_table(spark, base_dir, FEED)
-    v = J.parse(F.col("value"))
-    payload = F.when(J.is_object(v), J.member(v, "payload"))
-    declared = F.create_map(*[x for n, t in cdc.IMAGE_FIELDS for x in (F.lit(n), F.lit(t))])
-    staged = feed.select(F.when(J.is_object(payload), payload).alias("p")).where(F.col("p").isNotNull())
+    p = F.from_json(F.col("value"), _IMAGE_MEMBERS, J.STRICT_JSON).getField("payload")
+    staged = feed.select(p.alias("p")).where(F.col("p").isNotNull())
     members = staged.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(img).alias("image"), F.try_variant_get(F.col("p"), f"$.{img}", "map<string,variant>").alias("m"))
-                    for img in ("before", "after")
-                ]
-            )
-        )
+        F.inline(F.array(*[F.struct(F.lit(img).alias("image"), F.col("p").getField(img).alias("m")) for img in ("before", "after")]))
     ).select("image", F.explode("m").alias("field", "x"))
+    declared = F.create_map(*[x for n, t in cdc.IMAGE_FIELDS for x in (F.lit(n), F.lit(t))])
     dtype = declared[F.col("field")]
     k = J.kind(F.col("x"))
     fit = (
-        F.when(k == "VOID", True)
+        F.when(F.col("x").isNull() | (k == "VOID"), True)
         .when(dtype == "bigint", k == "BIGINT")
         .when(dtype == "double", k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL"))
         .otherwise(k == "STRING")

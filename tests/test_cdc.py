@@ -62,7 +62,7 @@ def test_parse_is_strict(spark):
 
 def test_quarantine_reasons(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(ODD_VALUES)], "msg_offset int, value string")
-    got = {r.msg_offset: r.reason for r in df.select("msg_offset", cdc_jobs.message_reason().alias("reason")).collect()}
+    got = {r.msg_offset: r.reason for r in cdc_jobs.classify_messages(df).collect()}
     assert [got[i] for i in range(14)] == [
         "tombstone", "blank", "blank", "not_json", "not_json", "not_json", "no_payload", "no_payload",
         "bad_op", "bad_op", "no_key", "no_key", None, None,
