@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import jsonfit as J
+from sluice.functions.times import utc_date
 
 # The 29 fields of a point image, in declared (alphabetical) order.
 IMAGE_FIELDS: list[tuple[str, str]] = [
@@ -131,7 +132,7 @@ def parse_changes(df: DataFrame, value_col: str = "value", keep: list[str] | Non
 def stamp_ingest(df: DataFrame, now: Column | None = None) -> DataFrame:
     """Add ``processed_ts`` and ``processed_dt`` (processing time, injectable)."""
     ts = now if now is not None else F.current_timestamp()
-    return df.withColumns({"processed_ts": ts, "processed_dt": F.to_date(ts)})
+    return df.withColumns({"processed_ts": ts, "processed_dt": utc_date(ts)})
 
 
 def flatten_changes(bronze: DataFrame, with_log_position: bool = False) -> DataFrame:

@@ -9,12 +9,11 @@ the streaming jobs (bronze, silver, streaming upsert, full refresh) live in
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import jsonfit as J
+from sluice.functions.times import utc_date, utc_instant
 from sluice.functions.text import as_decimal_number, is_blank, strip_ws
 from sluice.operators import cdc
 from sluice.tables import read_table
@@ -71,7 +70,7 @@ def point_current_state_with_deletes(spark: SparkSession, base_dir: str) -> Data
 
 def point_state_as_of(spark: SparkSession, base_dir: str, instant: str = "2026-03-16 00:00:00") -> DataFrame:
     """Each point as it stood at ``instant`` (UTC): the winning event at or before it."""
-    t = F.to_timestamp(F.lit(instant))
+    t = utc_instant(instant)
     ev = events(spark, base_dir, cdc.CHANGE_OPS).where(F.col("updated_ts") <= t)
     win = _winner(ev).where(F.col("w.op") != "d")
     return win.select(
@@ -102,7 +101,7 @@ def point_daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     runs over days, not events; days without changes repeat the last state.
     """
     ev = events(spark, base_dir, cdc.CHANGE_OPS).where(F.col("updated_ts").isNotNull())
-    ev = ev.withColumn("day", F.to_date("updated_ts")).checkpoint()
+    ev = ev.withColumn("day", utc_date(F.col("updated_ts"))).checkpoint()
     row = F.struct(
         "op",
         F.col("after.reaLastWriteValue").alias("reaLastWriteValue"),
@@ -230,7 +229,7 @@ def cdc_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC event date: messages, those over an hour late, and the worst lag."""
     rows = parsed_feed(spark, base_dir, keep=["arrival_ts"]).where(F.col("ts_ms").isNotNull())
     lag_us = F.unix_micros(F.col("arrival_ts")) - F.col("ts_ms") * F.lit(1000)
-    rows = rows.select(F.to_date(F.timestamp_millis("ts_ms")).alias("event_date"), lag_us.alias("lag_us"))
+    rows = rows.select(utc_date(F.timestamp_millis("ts_ms")).alias("event_date"), lag_us.alias("lag_us"))
     per_day = rows.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("lag_us") > F.lit(3_600_000_000)).cast("bigint").alias("late_messages"),
@@ -244,7 +243,7 @@ def cdc_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 def cdc_change_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct change events per machine, UTC day and operation."""
     ev = events(spark, base_dir, cdc.CHANGE_OPS)
-    return ev.groupBy("sinMachID", F.to_date("updated_ts").alias("event_date"), "op").agg(
+    return ev.groupBy("sinMachID", utc_date(F.col("updated_ts")).alias("event_date"), "op").agg(
         F.count(F.lit(1)).alias("changes")
     )
 
@@ -285,7 +284,7 @@ def cdc_distinct_points_approx(spark: SparkSession, base_dir: str, lg_config_k:
     """
     ev = cdc.change_events(parsed_feed(spark, base_dir))
     point = F.concat_ws(":", F.col("sinMachID").cast("string"), F.col("sinAnalogID").cast("string"))
-    daily = ev.groupBy(F.to_date("updated_ts").alias("event_date")).agg(
+    daily = ev.groupBy(utc_date(F.col("updated_ts")).alias("event_date")).agg(
         F.hll_sketch_agg(point, lg_config_k).alias("sketch")
     )
     return daily.select("event_date", F.hll_sketch_estimate("sketch").alias("distinct_points"))
@@ -314,8 +313,6 @@ def point_config_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.select(*cdc.KEY, "updated_ts", fields.alias("changed_fields")).where(F.size("changed_fields") > 0)
 
 
-def default_instant() -> dt.datetime:
-    return dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
 
 # Plain SQL statement of the replay filter, used by the tests to check the plan

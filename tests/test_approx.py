@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.functions.times import utc_date
 from sluice.operators import cdc
 from sluice.plans import cdc_jobs, entity_jobs
 
@@ -17,7 +18,7 @@ from sluice.plans import cdc_jobs, entity_jobs
 def test_distinct_points_within_bound(spark, data_dir, scale):
     base = os.path.join(data_dir, scale)
     ev = cdc.change_events(cdc_jobs.parsed_feed(spark, base))
-    exact = {r.d: r.n for r in ev.groupBy(F.to_date("updated_ts").alias("d")).agg(
+    exact = {r.d: r.n for r in ev.groupBy(utc_date(F.col("updated_ts")).alias("d")).agg(
         F.count_distinct("sinMachID", "sinAnalogID").alias("n")).collect()}
     got = {r.event_date: r.distinct_points for r in cdc_jobs.cdc_distinct_points_approx(spark, base).collect()}
     assert set(got) == set(exact)

@@ -131,3 +131,13 @@ def test_state_queries_on_odd_tables(spark, data_dir, name):
     df = getattr(cdc_jobs, name)(spark, os.path.join(data_dir, "odd"))
     keys = ["sinMachID"] if name == "machine_latest_state" else cdc.KEY
     assert df.count() == df.select(*keys).distinct().count()
+
+
+def test_dates_ignore_session_time_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = {(r.sinMachID, r.event_date, r.op): r.changes for r in cdc_jobs.cdc_change_activity(spark, sf001).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    utc = {(r.sinMachID, r.event_date, r.op): r.changes for r in cdc_jobs.cdc_change_activity(spark, sf001).collect()}
+    assert shifted == utc
