@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.tables import checkpointed
+
 
 def connected_components(edges: DataFrame, max_rounds: int = 200, checkpoint_every: int = 3) -> DataFrame:
     """``edges (src, dst)`` to ``(node, component)``, component = smallest node id."""
     e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
-    e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = e.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    e = checkpointed(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = checkpointed(e.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
     for round_no in range(1, max_rounds + 1):
         offers = e.join(labels, e["b"] == labels["node"]).select(F.col("a").alias("node"), F.col("label").alias("offer"))
         best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
@@ -25,7 +27,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200, checkpoint_eve
             "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("moved"),
         )
-        nxt = nxt.checkpoint() if round_no % checkpoint_every == 0 else nxt.cache()
+        nxt = checkpointed(nxt) if round_no % checkpoint_every == 0 else nxt.cache()
         moved = nxt.where(F.col("moved")).limit(1).count()
         labels = nxt.select("node", "label")
         if moved == 0:

@@ -16,7 +16,7 @@ from sluice.functions import jsonfit as J
 from sluice.functions.times import utc_date, utc_instant
 from sluice.functions.text import as_decimal_number, is_blank, strip_ws
 from sluice.operators import cdc
-from sluice.tables import read_table
+from sluice.tables import checkpointed, read_table
 
 FEED = "change_feed"
 
@@ -84,7 +84,7 @@ def point_state_as_of(spark: SparkSession, base_dir: str, instant: str = "2026-0
 
 def point_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """SCD type 2: one row per non-delete version with [valid_from, valid_to)."""
-    ev = events(spark, base_dir, cdc.CHANGE_OPS).checkpoint()
+    ev = checkpointed(events(spark, base_dir, cdc.CHANGE_OPS))
     nxt = cdc.next_in_order(ev, cdc.KEY, "updated_ts", "valid_to", cdc.hour_bucket())
     return nxt.where(F.col("op") != "d").select(
         *[F.col(f"after.{n}").alias(n) for n in cdc.IMAGE_NAMES],
@@ -101,7 +101,7 @@ def point_daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     runs over days, not events; days without changes repeat the last state.
     """
     ev = events(spark, base_dir, cdc.CHANGE_OPS).where(F.col("updated_ts").isNotNull())
-    ev = ev.withColumn("day", utc_date(F.col("updated_ts"))).checkpoint()
+    ev = checkpointed(ev.withColumn("day", utc_date(F.col("updated_ts"))))
     row = F.struct(
         "op",
         F.col("after.reaLastWriteValue").alias("reaLastWriteValue"),

@@ -23,15 +23,31 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+_DEFAULT_ROOT: str | None = None
+
+
+def set_default_root(path: str | None) -> None:
+    """A folder to use when a session names no checkpoint folder (local runs)."""
+    global _DEFAULT_ROOT
+    _DEFAULT_ROOT = path
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: a machine-local temporary folder is not
-    visible to other executors, so jobs never invent one.
+    Without one, the folder given to :func:`set_default_root` is used (and set
+    as the session's checkpoint folder); otherwise this raises: a
+    machine-local temporary folder is not visible to other executors, so jobs
+    never invent one.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
+    if not root and _DEFAULT_ROOT:
+        spark.sparkContext.setCheckpointDir(_DEFAULT_ROOT)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -40,6 +56,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder (lineage cut)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder for one job's tables and checkpoints under the shared root.
 
