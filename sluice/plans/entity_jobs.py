@@ -171,7 +171,9 @@ def entity_resolve(spark: SparkSession, base_dir: str, verifier=verify.attribute
     verdicts = judge_candidates(spark, base_dir, cands, verifier, store_dir=f"{root}/verdicts")
     result = best_matches(spark, base_dir, cands, verdicts)
     result.write.parquet(f"{root}/matches")
-    return spark.read.parquet(f"{root}/matches")
+    matches = spark.read.parquet(f"{root}/matches")
+    export_csv(matches, f"{root}/matches.csv")
+    return matches
 
 
 def export_csv(df: DataFrame, path: str) -> str:
