@@ -1,0 +1,53 @@
+"""REST enrichment and call audit against a plain-Python run of the retry
+policy over the recorded replies."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from sluice.plans import rest_jobs
+
+
+def simulate(replies, url):
+    status = body = error = None
+    latency, calls, answered = 0, 0, None
+    for attempt in range(1, 5):
+        calls = attempt
+        answered = replies.get((url, attempt))
+        if answered is not None:
+            latency += answered.latency_ms or 0
+            status, body, error = answered.status, answered.body, answered.error
+        if answered is not None and answered.status is not None and answered.status != 429 and answered.status < 500:
+            break
+    if answered is None:
+        status, body, error = None, None, "unreachable"
+    return status, body, error, calls, latency
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_enrich_and_audit_match_policy(spark, data_dir, scale):
+    base = os.path.join(data_dir, scale)
+    rows = spark.read.parquet(os.path.join(base, "endpoint_replies.parquet")).collect()
+    replies = {}
+    for r in sorted(rows, key=lambda r: r.reply_id, reverse=True):
+        replies[(r.url, r.attempt)] = r
+    requests = spark.read.parquet(os.path.join(base, "api_requests.parquet")).collect()
+    expected = {}
+    for q in requests:
+        url = q.url.strip() if q.url is not None else None
+        if not url:
+            expected[q.request_id] = (None, None, "invalid_url", 0)
+        else:
+            status, body, error, calls, _ = simulate(replies, url)
+            expected[q.request_id] = (status, body, error, calls)
+    got = {r.request_id: (r.status, r.response, r.error, r.calls) for r in rest_jobs.rest_enrich(spark, base).collect()}
+    assert got == expected
+    audit = {r.url: (r.calls, r.latency_ms, r.final_status) for r in rest_jobs.rest_call_audit(spark, base).collect()}
+    urls = {q.url.strip() for q in requests if q.url is not None and q.url.strip()}
+    want = {}
+    for u in urls:
+        status, _, _, calls, latency = simulate(replies, u)
+        want[u] = (calls, latency, status)
+    assert audit == want
