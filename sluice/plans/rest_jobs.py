@@ -254,3 +254,49 @@ def url_file_ingest(spark: SparkSession, base_dir: str, landing_root: str | None
     path = f"{work_dir(spark, 'url_file_ingest')}/report"
     report.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Plain SQL statements of the retry policy over recorded replies, used by the
+# tests to check the executor-side call sequences against an independent engine.
+_CALLS_SQL = """
+WITH urls AS (
+  SELECT DISTINCT regexp_replace(url, '^\\s+|\\s+$', '', 'g') AS url FROM api_requests
+  WHERE url IS NOT NULL AND regexp_replace(url, '^\\s+|\\s+$', '', 'g') <> ''),
+replies AS (
+  SELECT url, attempt, arg_min(status, reply_id) AS status, arg_min(body, reply_id) AS body,
+         arg_min(error, reply_id) AS error, arg_min(latency_ms, reply_id) AS latency_ms,
+         count(*) AS answered
+  FROM endpoint_replies WHERE attempt BETWEEN 1 AND 4 GROUP BY url, attempt),
+tries AS (
+  SELECT u.url, a.attempt, r.status, r.body, r.error, r.latency_ms, r.answered
+  FROM urls u CROSS JOIN range(1, 5) a(attempt)
+  LEFT JOIN replies r ON r.url = u.url AND r.attempt = a.attempt),
+ends AS (
+  SELECT url, coalesce(min(CASE WHEN answered IS NOT NULL AND status IS NOT NULL AND status <> 429
+                                     AND status < 500 THEN attempt END), 4) AS calls
+  FROM tries GROUP BY url),
+calls AS (
+  SELECT e.url, CAST(e.calls AS INTEGER) AS calls,
+         CAST(sum(CASE WHEN t.attempt <= e.calls AND t.answered IS NOT NULL THEN t.latency_ms ELSE 0 END) AS BIGINT) AS latency_ms,
+         max(CASE WHEN t.attempt = e.calls THEN t.status END) AS status,
+         max(CASE WHEN t.attempt = e.calls THEN t.body END) AS body,
+         max(CASE WHEN t.attempt = e.calls THEN (CASE WHEN t.answered IS NULL THEN 'unreachable' ELSE t.error END) END) AS error
+  FROM ends e JOIN tries t ON t.url = e.url GROUP BY e.url, e.calls)
+"""
+
+CALL_AUDIT_SQL = _CALLS_SQL + """
+SELECT url, calls, latency_ms, status AS final_status,
+       CASE WHEN status BETWEEN 200 AND 399 THEN 'ok'
+            WHEN status BETWEEN 400 AND 499 AND status <> 429 THEN 'client_error'
+            ELSE 'failed' END AS outcome
+FROM calls
+"""
+
+ENRICHED_REQUESTS_SQL = _CALLS_SQL + """
+SELECT q.request_id, q.url,
+       c.status, c.body AS response,
+       CASE WHEN c.url IS NULL THEN 'invalid_url' ELSE c.error END AS error,
+       CAST(coalesce(c.calls, 0) AS INTEGER) AS calls
+FROM api_requests q
+LEFT JOIN calls c ON c.url = regexp_replace(q.url, '^\\s+|\\s+$', '', 'g')
+"""
