@@ -120,6 +120,3 @@ def leaves_struct(c: Column, fields: list[tuple[str, str]]) -> Column:
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def typed_struct(v: Column, fields: list[tuple[str, str]]) -> Column:
-    """An object read as a struct of strictly typed fields; null unless ``v`` is an object."""
-    return F.when(is_object(v), F.struct(*[typed(v, n, t).alias(n) for n, t in fields]))

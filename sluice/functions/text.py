@@ -31,5 +31,3 @@ def as_integer(c: Column) -> Column:
     return F.when(c.rlike(INTEGER_NUMBER), c.try_cast("bigint"))
 
 
-def empty_to_null(c: Column) -> Column:
-    return F.when(c != "", c)

@@ -58,3 +58,13 @@ def test_export_csv_is_one_file_with_header(spark, scratch):
         rows = list(csv.reader(fh))
     assert rows[0] == ["unresolved_id", "from", "score"]
     assert sorted(rows[1:]) == [["1", "a, b", ""], ["2", 'say "hi"', "0.5"]]
+
+
+def test_silver_stream_equals_batch_and_merge_is_idempotent(spark, sf001, scratch):
+    streamed = incremental.flow_silver_build(spark, sf001, "A1", root=scratch).drop("load_date")
+    batch = flow_jobs.flow_silver_batch(spark, sf001, "A1").drop("load_date")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    silver = flow_jobs.flow_silver_rows(spark, sf001)
+    current = flow_jobs.current_features(silver, keep_order=True)
+    merged = flow_jobs.merge_current(current, silver)
+    assert merged.exceptAll(current).count() == 0 and current.exceptAll(merged).count() == 0
