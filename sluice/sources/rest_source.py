@@ -7,6 +7,11 @@ a JSON array of strings or, when no URL holds a comma, a comma-separated list
 URL gets one call sequence (see :mod:`sluice.operators.http`) with a timeout
 per call.  Option ``repliesPath`` points the source at a Parquet table of
 recorded replies instead of the network, for replays and offline runs.
+
+For long lists, option ``urlsPath`` names a Parquet table with a ``url``
+column instead: partitions are planned from its row-group metadata and each
+task reads only its own row group, so the list never passes through the
+driver.  ``partition`` is then the URL's 0-based position in that table.
 """
 
 from __future__ import annotations
@@ -37,6 +42,13 @@ class UrlChunk(InputPartition):
         self.urls = urls
 
 
+class RowGroupChunk(InputPartition):
+    def __init__(self, start: int, path: str, row_group: int):
+        self.start = start
+        self.path = path
+        self.row_group = row_group
+
+
 class RestDataSource(DataSource):
     """Fetch URLs given as an option; one output row per URL."""
 
@@ -53,15 +65,46 @@ class RestDataSource(DataSource):
 
 class RestReader(DataSourceReader):
     def __init__(self, options):
-        self.urls = parse_url_list(options.get("urls", ""))
+        self.urls_path = options.get("urlsPath")
+        self.urls = [] if self.urls_path else parse_url_list(options.get("urls", ""))
         self.per_partition = int(options.get("urlsPerPartition", 64))
         self.policy = RetryPolicy(max_calls=int(options.get("maxCalls", 4)), timeout_s=float(options.get("timeout", 30)))
         self.replies_path = options.get("repliesPath")
 
     def partitions(self):
+        if self.urls_path:
+            return self._row_group_partitions()
         n = self.per_partition
         return [UrlChunk(i, self.urls[i : i + n]) for i in range(0, len(self.urls), n)] or [UrlChunk(0, [])]
 
+    def _row_group_partitions(self):
+        import pyarrow.dataset as ds
+        import pyarrow.fs as pafs
+
+        fs, root = arrow_fs(self.urls_path)
+        info = fs.get_file_info(root)
+        files = sorted(
+            f.path for f in fs.get_file_info(pafs.FileSelector(root, recursive=True))
+            if f.type == pafs.FileType.File and f.path.endswith(".parquet")
+        ) if info.type == pafs.FileType.Directory else [root]
+        parts, start = [], 0
+        for path in files:
+            fragment = next(iter(ds.dataset(path, filesystem=fs, format="parquet").get_fragments()))
+            for rg in fragment.row_groups:
+                parts.append(RowGroupChunk(start, path, rg.id))
+                start += rg.num_rows
+        return parts or [UrlChunk(0, [])]
+
+    def _urls_of(self, partition) -> list[str]:
+        if isinstance(partition, UrlChunk):
+            return partition.urls
+        import pyarrow.parquet as pq
+
+        fs, _ = arrow_fs(self.urls_path)
+        with fs.open_input_file(partition.path) as fh:
+            table = pq.ParquetFile(fh).read_row_group(partition.row_group, columns=["url"])
+        return [("" if u is None else str(u)).strip() for u in table.column("url").to_pylist()]
+
     def _sender(self, urls: list[str]):
         if not self.replies_path:
             return HttpTransport(self.policy.timeout_s)
@@ -85,11 +128,14 @@ class RestReader(DataSourceReader):
 
         return send
 
-    def read(self, partition: UrlChunk) -> Iterator[tuple]:
-        if not partition.urls:
+    def read(self, partition) -> Iterator[tuple]:
+        urls = self._urls_of(partition)
+        if not urls:
             return
-        send = self._sender(partition.urls)
-        for offset, url in enumerate(partition.urls):
+        send = self._sender([u for u in urls if u])
+        for offset, url in enumerate(urls):
+            if not url:
+                continue
             r = call_sequence(url, send, self.policy)
             yield (url, r["body"], str(partition.start + offset), r["status"], r["error"], r["calls"])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -68,3 +69,20 @@ def test_silver_stream_equals_batch_and_merge_is_idempotent(spark, sf001, scratc
     current = flow_jobs.current_features(silver, keep_order=True)
     merged = flow_jobs.merge_current(current, silver)
     assert merged.exceptAll(current).count() == 0 and current.exceptAll(merged).count() == 0
+
+
+def test_rest_source_reads_url_table_without_driver_list(spark, sf001, scratch):
+    from sluice.sources import rest_source
+    from sluice.tables import table_path
+
+    listed = json.loads(rest_jobs.lookup_url_list(spark, sf001))
+    urls_path = os.path.join(scratch, "urls")
+    spark.createDataFrame([(u,) for u in listed], "url string").coalesce(1).write.option(
+        "parquet.block.size", 2048).parquet(urls_path)
+    rest_source.register(spark)
+    by_table = (spark.read.format("rest").option("urlsPath", urls_path)
+                .option("repliesPath", table_path(sf001, rest_jobs.REPLIES)).load().collect())
+    by_list = rest_jobs.rest_source_fetch(spark, sf001).collect()
+    assert sorted((r.url, r.content, r.status, r.calls) for r in by_table) == sorted(
+        (r.url, r.content, r.status, r.calls) for r in by_list)
+    assert sorted(int(r.partition) for r in by_table) == list(range(len(listed)))

@@ -55,3 +55,33 @@ def test_streaming_upsert_equals_batch(spark, sf001, scratch):
     got = state.select(*cols)
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0
+
+
+def test_jsonl_landing_files_feed_the_pipeline(spark, scratch):
+    # Made-up change messages for the test, one per line, including junk lines.
+    import json
+
+    landed = os.path.join(scratch, "landing")
+    os.makedirs(landed)
+    good = {"payload": {"op": "c", "ts_ms": 1000, "before": None,
+                        "after": {"sinMachID": 1, "sinAnalogID": 2, "vchAnalogName": "pump"},
+                        "source": {"name": "srv", "db": "db", "schema": "dbo", "table": "t"}}}
+    with open(os.path.join(landed, "a.jsonl"), "w") as fh:
+        fh.write(json.dumps(good) + "\n" + "{junk\n")
+    with open(os.path.join(landed, "b.jsonl"), "w") as fh:
+        fh.write(json.dumps({"schema": {}}) + "\n")
+    pipeline = cdc_stream.CdcPipeline(spark, os.path.join(scratch, "cdc"))
+    pipeline.run(cdc_stream.jsonl_stream(spark, os.path.join(landed, "*.jsonl")))
+    rows = pipeline.silver().collect()
+    assert len(rows) == 3
+    named = [r for r in rows if r.vchAnalogName == "pump"]
+    assert len(named) == 1 and named[0].sinMachID == 1 and named[0].updated_ts.year == 1970
+
+
+def test_kafka_options():
+    # The credentials below are made up for the test.
+    opts = cdc_stream.kafka_options("broker:9093", "changes", username="$ConnectionString", password="secret")
+    assert opts["subscribe"] == "changes" and opts["maxOffsetsPerTrigger"] == "5000"
+    assert opts["kafka.security.protocol"] == "SASL_SSL"
+    assert "org.apache.kafka.common.security.plain.PlainLoginModule" in opts["kafka.sasl.jaas.config"]
+    assert cdc_stream.kafka_options("b:1", "t")["startingOffsets"] == "latest"
