@@ -140,6 +140,7 @@ def approx_topk_similar(
     block_rows: int = 2048,
     rounding: int = 12,
     seed: int = 7,
+    train_rows: int = 200_000,
 ) -> DataFrame:
     """Approximate top-k cosine join through a k-means inverted-file index.
 
@@ -148,7 +149,9 @@ def approx_topk_similar(
     centroids (default 30% of them, at least 4, which keeps recall of the
     exact top k above 90% on catalogs we measured; lower it to trade recall
     for speed).  Cluster members are
-    compared in blocks exactly as in :func:`topk_similar`.
+    compared in blocks exactly as in :func:`topk_similar`.  Centroids are fitted
+    on a sample of at most ``train_rows`` items; every item is assigned and
+    searched.
     """
     ship_package(queries.sparkSession)
     from pyspark.ml.clustering import KMeans
@@ -162,8 +165,9 @@ def approx_topk_similar(
     n_probe = min(n_clusters, n_probe or max(4, math.ceil(0.3 * n_clusters)))
 
     iu = items.withColumn("features", array_to_vector("vec"))
+    train = iu if ni <= train_rows else iu.sample(fraction=train_rows / ni, seed=seed)
     model = KMeans(k=n_clusters, seed=seed, maxIter=20, distanceMeasure="cosine",
-                   featuresCol="features", predictionCol="cluster").fit(iu)
+                   featuresCol="features", predictionCol="cluster").fit(train)
     assigned = model.transform(iu).select("id", "vec", F.col("cluster").cast("int"))
     # Centroids: n_clusters vectors, bounded by the parameter, shipped with the task.
     centers = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
