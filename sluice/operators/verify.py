@@ -12,10 +12,10 @@ verdict is a mapping with ``document_id``, ``similarity_score``,
 over tasks, each task calls the model in sub-batches with bounded concurrency,
 and every verdict is validated (missing, malformed, wrong document id or a
 confidence outside [0, 1] gives ``valid = false`` with null confidence and
-reason).  When ``store_dir`` is given, each sub-batch's verdicts are written
-to shared storage under a key derived from its pairs before they are
-returned, so a retried task reads them back instead of calling the model
-again.
+reason).  When ``store_dir`` is given, each input batch's verdicts (thousands
+of pairs) are written to shared storage under a key derived from its pairs
+before they are returned, so a retried task reads them back instead of
+calling the model again.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from sluice.functions.records import ATTRIBUTES
 
 Verifier = Callable[[pd.DataFrame], list]
 
+VERDICT_COLUMNS = ["unresolved_id", "resolved_id", "similarity", "confidence", "reason", "valid"]
 VERDICT_SCHEMA = (
     "unresolved_id long, resolved_id long, similarity double, confidence double, reason string, valid boolean"
 )
@@ -152,11 +153,15 @@ def _judge(verifier: Verifier, batch: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _with_store(store_dir: str | None, verifier: Verifier):
+def _stored(store_dir: str | None, judge_batch):
+    """Wrap ``judge_batch`` so each input batch's verdicts are stored before use
+    and read back when the same batch is judged again (a retried task)."""
     if not store_dir:
-        return lambda b: _judge(verifier, b)
+        return judge_batch
 
     def run(batch: pd.DataFrame) -> pd.DataFrame:
+        import uuid
+
         import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
@@ -165,8 +170,8 @@ def _with_store(store_dir: str | None, verifier: Verifier):
         path = f"{root}/{_batch_key(batch)}.parquet"
         if fs.get_file_info(path).type == pafs.FileType.File:
             return pq.read_table(path, filesystem=fs).to_pandas()
-        judged = _judge(verifier, batch)
-        tmp = f"{path}.{hashlib.sha1(str(id(batch)).encode()).hexdigest()[:8]}.tmp"
+        judged = judge_batch(batch)
+        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
         pq.write_table(pa.Table.from_pandas(judged, preserve_index=False), tmp, filesystem=fs)
         fs.move(tmp, path)
         return judged
@@ -193,20 +198,25 @@ def verify_pairs(
     )
     n = staged.count()
     staged = staged.repartition(max(1, math.ceil(n / pairs_per_task)), "unresolved_id", "resolved_id")
-    judge = _with_store(store_dir, verifier)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judge_all(b: pd.DataFrame) -> pd.DataFrame:
+        b = b.sort_values(["unresolved_id", "resolved_id"]).reset_index(drop=True)
+        b["unresolved_attrs"] = [json.loads(x) if x else {} for x in b.pop("u_json")]
+        b["resolved_attrs"] = [json.loads(x) if x else {} for x in b.pop("r_json")]
+        b["prompt"] = [
+            render_prompt(r, s, u, v)
+            for r, s, u, v in zip(b["resolved_id"], b["similarity"], b["unresolved_attrs"], b["resolved_attrs"])
+        ]
+        chunks = [b.iloc[i : i + call_batch] for i in range(0, len(b), call_batch)]
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            for b in batches:
-                b = b.sort_values(["unresolved_id", "resolved_id"]).reset_index(drop=True)
-                b["unresolved_attrs"] = [json.loads(x) if x else {} for x in b.pop("u_json")]
-                b["resolved_attrs"] = [json.loads(x) if x else {} for x in b.pop("r_json")]
-                b["prompt"] = [
-                    render_prompt(r, s, u, v)
-                    for r, s, u, v in zip(b["resolved_id"], b["similarity"], b["unresolved_attrs"], b["resolved_attrs"])
-                ]
-                chunks = [b.iloc[i : i + call_batch] for i in range(0, len(b), call_batch)]
-                for out in pool.map(judge, chunks):
-                    yield out
+            parts = list(pool.map(lambda c: _judge(verifier, c), chunks))
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=VERDICT_COLUMNS)
+
+    judge = _stored(store_dir, judge_all)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if len(b):
+                yield judge(b)
 
     return staged.mapInPandas(run, VERDICT_SCHEMA)

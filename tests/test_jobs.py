@@ -86,3 +86,28 @@ def test_rest_source_reads_url_table_without_driver_list(spark, sf001, scratch):
     assert sorted((r.url, r.content, r.status, r.calls) for r in by_table) == sorted(
         (r.url, r.content, r.status, r.calls) for r in by_list)
     assert sorted(int(r.partition) for r in by_table) == list(range(len(listed)))
+
+
+def test_verdicts_are_judged_once(spark, scratch):
+    from sluice.operators import verify
+
+    def fickle(batch):
+        # A stand-in model whose answer changes on every call.
+        import random
+
+        return [{"document_id": str(r), "similarity_score": 0.0, "confidence_score": random.random(), "reason": "r"}
+                for r in batch["resolved_id"]]
+
+    # Made-up product records for the test.
+    pairs = spark.createDataFrame(
+        [(1, 10, 0.9, {"brand": "Acme"}, {"brand": "ACME "}), (2, 10, 0.5, {"brand": "x"}, None),
+         (3, 11, 0.7, None, {"brand": "y"})],
+        "unresolved_id long, resolved_id long, similarity double, "
+        "unresolved_attrs struct<brand:string>, resolved_attrs struct<brand:string>",
+    )
+    store = os.path.join(scratch, "verdicts")
+    first = sorted(tuple(r) for r in verify.verify_pairs(pairs, fickle, store_dir=store).collect())
+    again = sorted(tuple(r) for r in verify.verify_pairs(pairs, fickle, store_dir=store).collect())
+    assert first == again and len(first) == 3 and all(r[5] for r in first)
+    fresh = sorted(tuple(r) for r in verify.verify_pairs(pairs, fickle).collect())
+    assert [r[3] for r in fresh] != [r[3] for r in first]
