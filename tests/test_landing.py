@@ -44,3 +44,34 @@ def test_binding_quoting_and_rescue(spark):
     assert json.loads(b2._rescued_data) == {"ZONE SUBTY": "FLOODWAY"}
     b3 = out[("landing/b.csv", 3)]
     assert (b3.OBJECTID, b3.FLD_ZONE, b3._rescued_data) == (8, None, None)
+
+
+def test_flow_spec_check_codes(spark, scratch):
+    import os
+
+    from sluice.plans import flow_jobs
+
+    def onboarding(fid, group, path="landing/x/", **drop):
+        doc = {"data_flow_id": fid, "data_flow_group": group, "source_format": "cloudFiles",
+               "source_details": {"source_path_dev": path}, "bronze_table": "b", "silver_table": "s"}
+        for k in drop:
+            doc.pop(k)
+        return json.dumps(doc)
+
+    select = json.dumps([{"target_table": "s", "select_exp": ["OBJECTID"]}])
+    # Made-up flow specs for the test, several deliberately broken.
+    specs = [
+        ("1", "A", onboarding("1", "A"), select, "{}", None),
+        ("2", "A", "{not json", select, "{}", None),
+        ("3", "A", onboarding("9", "A", bronze_table=True), json.dumps([{"select_exp": []}]), "{}", "{}"),
+        ("4", "B", onboarding("4", "B", path="landing/none/"), select, "{}", "oops"),
+    ]
+    spark.createDataFrame(specs, "data_flow_id string, data_flow_group string, onboarding string, "
+                          "silver_transformations string, silver_expectations string, bronze_expectations string") \
+        .coalesce(1).write.parquet(os.path.join(scratch, "flow_specs.parquet"))
+    lines_frame(spark, {"landing/x/a.csv": [HEADER]}).coalesce(1).write.parquet(os.path.join(scratch, "flood_landing.parquet"))
+    got = {r.data_flow_id: r.problems for r in flow_jobs.flow_spec_check(spark, scratch).collect()}
+    assert got["1"] == []
+    assert "bad_json" in got["2"] and "no_files" in got["2"]
+    assert got["3"] == ["id_mismatch", "missing:bronze_table", "no_select"]
+    assert got["4"] == ["bad_json", "no_files"]
