@@ -102,12 +102,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``sluice`` importable in executor Python workers (once per context).
+    """Make ``sluice`` importable in executor Python workers (once per application).
 
-    Zips the installed package and adds it with ``addPyFile``; operators that
-    run Python on executors (``mapInPandas``, ``applyInPandas``) call this.
+    Zips the package in memory, stores the zip under the shared root (named by
+    its content hash, so reruns reuse it) and adds it with ``addPyFile``;
+    operators that run Python on executors (``mapInPandas``, ``applyInPandas``)
+    call this.
     """
     import hashlib
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -119,21 +122,21 @@ def ship_package(spark: SparkSession) -> None:
         os.path.join(d, f) for d, _, fs in os.walk(pkg_dir) for f in fs if f.endswith(".py") or f.endswith(".sql")
     )
     digest = hashlib.sha1()
-    for f in files:
-        with open(f, "rb") as fh:
-            digest.update(f.encode() + fh.read())
-    root = shared_root(spark)
-    target_dir = local_path(f"{root}/sluice/pkg") if is_local(root) else os.path.join(
-        os.path.dirname(pkg_dir), ".sluice-pkg"
-    )
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, f"sluice-{digest.hexdigest()[:12]}.zip")
-    if not os.path.exists(target):
-        tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as z:
-            for f in files:
-                z.write(f, os.path.relpath(f, os.path.dirname(pkg_dir)))
-        os.replace(tmp, target)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in files:
+            with open(f, "rb") as fh:
+                data = fh.read()
+            digest.update(f.encode() + data)
+            z.writestr(os.path.relpath(f, os.path.dirname(pkg_dir)), data)
+    target = f"{shared_root(spark)}/sluice/pkg/sluice-{digest.hexdigest()[:12]}.zip"
+    fs, path = arrow_fs(target)
+    if fs.get_file_info(path).size is None:
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
+        with fs.open_output_stream(tmp) as out:
+            out.write(buf.getvalue())
+        fs.move(tmp, path)
     sc.addPyFile(target)
     _SHIPPED.add(app)
 
