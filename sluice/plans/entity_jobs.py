@@ -46,6 +46,18 @@ def load_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return side(RESOLVED, "resolved_records").unionByName(side(UNRESOLVED, "unresolved_records"))
 
 
+def read_records_csv(spark: SparkSession, path: str, side: str) -> DataFrame:
+    """A record set delivered as CSV files with a header: every value read as text,
+    then shaped like :func:`load_records` (``record_id`` must be a column)."""
+    df = spark.read.option("header", True).csv(path)
+    return df.select(
+        F.lit(side).alias("side"),
+        F.col("record_id").cast("bigint").alias("record_id"),
+        record_text().alias("text"),
+        attrs_struct().alias("attrs"),
+    )
+
+
 def entity_record_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_records(spark, base_dir)
 

@@ -75,3 +75,33 @@ def test_flow_spec_check_codes(spark, scratch):
     assert "bad_json" in got["2"] and "no_files" in got["2"]
     assert got["3"] == ["id_mismatch", "missing:bronze_table", "no_select"]
     assert got["4"] == ["bad_json", "no_files"]
+
+
+def test_csv_folder_inference_and_quoted_ddl(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "incoming")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("OBJECTID,ZONE SUBTY,SHAPE_Area\n1,FLOODWAY,2.5\n2,,3\n")
+    df = landing.infer_csv_folder(spark, folder)
+    ddl = landing.ddl_of(df.schema)
+    assert ddl == "`OBJECTID` int, `ZONE SUBTY` string, `SHAPE_Area` double"
+    again = spark.read.schema(ddl).option("header", True).csv(folder)
+    assert [tuple(r) for r in again.orderBy("OBJECTID").collect()] == [(1, "FLOODWAY", 2.5), (2, None, 3.0)]
+
+
+def test_records_from_csv_keep_text(spark, scratch):
+    import os
+
+    from sluice.plans import entity_jobs
+
+    folder = os.path.join(scratch, "records")
+    os.makedirs(folder)
+    # Made-up product records for the test.
+    with open(os.path.join(folder, "r.csv"), "w") as fh:
+        fh.write("record_id,product_name,brand,category,pack_size,abv,list_price,upc,country\n"
+                 '7,"Oak, Reserve",Acme,,750ML,40%,019.50,0012,\n')
+    row = entity_jobs.read_records_csv(spark, folder, "resolved").collect()[0]
+    assert row.text == "Oak, Reserve | Acme |  | 750ML | 40% | 019.50 | 0012 | "
+    assert row.attrs.upc == "0012" and row.attrs.category is None
