@@ -96,9 +96,9 @@ def rest_enrich_save_filter(
     table = table or f"api_responses_{run}"
     filtered_table = filtered_table or f"api_responses_filtered_{run}"
     root = work_dir(spark, "rest_tables")
-    enrich(spark, base_dir).write.mode("errorifexists").option("path", f"{root}/{table}").saveAsTable(table)
+    enrich(spark, base_dir).write.format("parquet").mode("errorifexists").option("path", f"{root}/{table}").saveAsTable(table)
     picked = spark.read.table(table).where(strip_ws(F.col("url")) == F.lit(target))
-    picked.write.mode("errorifexists").option("path", f"{root}/{filtered_table}").saveAsTable(filtered_table)
+    picked.write.format("parquet").mode("errorifexists").option("path", f"{root}/{filtered_table}").saveAsTable(filtered_table)
     return spark.read.table(filtered_table)
 
 

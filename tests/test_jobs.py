@@ -111,3 +111,13 @@ def test_verdicts_are_judged_once(spark, scratch):
     assert first == again and len(first) == 3 and all(r[5] for r in first)
     fresh = sorted(tuple(r) for r in verify.verify_pairs(pairs, fickle).collect())
     assert [r[3] for r in fresh] != [r[3] for r in first]
+
+
+def test_save_fails_if_table_exists(spark, sf001):
+    import pytest as _pytest
+
+    rows = rest_jobs.rest_enrich_save_filter(spark, sf001, table="saved_once", filtered_table="saved_once_filtered")
+    assert rows.count() > 0
+    assert {r.url.strip() for r in rows.collect()} == {rest_jobs.DEFAULT_TARGET}
+    with _pytest.raises(Exception):
+        rest_jobs.rest_enrich_save_filter(spark, sf001, table="saved_once", filtered_table="other_filtered")
