@@ -59,6 +59,7 @@ def read_records_csv(spark: SparkSession, path: str, side: str) -> DataFrame:
 
 
 def entity_record_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both record sets as searchable text plus attributes, one row per record."""
     return load_records(spark, base_dir)
 
 
@@ -88,6 +89,7 @@ def embed_records(records: DataFrame, keys: list[str], embedder=trigram_vectors,
 
 
 def record_embedding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A vector per record of either side from the default offline embedder."""
     recs = load_records(spark, base_dir)
     return embed_records(recs, ["side", "record_id"])
 
@@ -109,10 +111,12 @@ def candidates(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
 
 
 def candidate_topk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three most similar catalog records per unresolved record (exact)."""
     return candidates(spark, base_dir)
 
 
 def candidate_topk_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to three close catalog records per unresolved record via the k-means index."""
     pairs = similarity.approx_topk_similar(
         vectors(spark, base_dir, UNRESOLVED), vectors(spark, base_dir, RESOLVED), k=3
     )
@@ -143,6 +147,7 @@ def judge_candidates(spark: SparkSession, base_dir: str, cands: DataFrame, verif
 
 
 def pair_verification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A validated verdict of the default verifier for every candidate pair."""
     return judge_candidates(spark, base_dir, candidates(spark, base_dir))
 
 
@@ -230,6 +235,7 @@ def clean_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One clean steward answer per unresolved record with repeat and conflict counts."""
     return clean_labels(spark, base_dir).select("unresolved_id", "resolved_id", "labels", "answers", "conflicting")
 
 

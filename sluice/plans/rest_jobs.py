@@ -80,6 +80,7 @@ def enrich(spark: SparkSession, base_dir: str, resp: DataFrame | None = None) ->
 
 
 def rest_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every request row with its URL's stored response, status, error and calls."""
     return enrich(spark, base_dir)
 
 
