@@ -208,7 +208,7 @@ def next_in_order(df: DataFrame, keys: list[str], value: str, out: str, bucket:
     Equivalent to ``lead(value) OVER (PARTITION BY keys ORDER BY order_key)``
     but skew safe: rows are first ordered inside (key, bucket) slices, and only
     the first row of each slice crosses slices through a small per-slice table.
-    ``bucket`` must be monotone in the change order (for example the hour of
+    ``bucket`` must be monotone in the change order (for example the minute of
     ``updated_ts``).
     """
     b = df.withColumn("_bucket", bucket)
@@ -228,5 +228,11 @@ def next_in_order(df: DataFrame, keys: list[str], value: str, out: str, bucket:
     )
 
 
-def hour_bucket(ts: str = "updated_ts") -> Column:
-    return F.date_trunc("hour", F.col(ts))
+def time_bucket(ts: str = "updated_ts", unit: str = "minute") -> Column:
+    """Slice of the change order used by :func:`next_in_order`.
+
+    Per key, the slice table has at most one row per ``unit`` in the time range
+    (a month has 43,200 minutes), however many changes the key has, while a
+    burst of changes to one key is spread over as many slices as minutes.
+    """
+    return F.date_trunc(unit, F.col(ts))

@@ -85,7 +85,7 @@ def point_state_as_of(spark: SparkSession, base_dir: str, instant: str = "2026-0
 def point_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """SCD type 2: one row per non-delete version with [valid_from, valid_to)."""
     ev = checkpointed(events(spark, base_dir, cdc.CHANGE_OPS))
-    nxt = cdc.next_in_order(ev, cdc.KEY, "updated_ts", "valid_to", cdc.hour_bucket())
+    nxt = cdc.next_in_order(ev, cdc.KEY, "updated_ts", "valid_to", cdc.time_bucket())
     return nxt.where(F.col("op") != "d").select(
         *[F.col(f"after.{n}").alias(n) for n in cdc.IMAGE_NAMES],
         F.col("updated_ts").alias("valid_from"),

@@ -112,7 +112,7 @@ def test_next_in_order_matches_lead(spark):
         rows.append((key[0], key[1], ts, f"{rnd.randint(0, 9):04d}", "x", i))
     df = spark.createDataFrame(rows, "sinMachID long, sinAnalogID long, ms long, commit_lsn string, change_lsn string, event_serial_no long")
     df = df.withColumn("updated_ts", F.timestamp_millis("ms"))
-    got = cdc.next_in_order(df, cdc.KEY, "event_serial_no", "nxt", cdc.hour_bucket()).select("event_serial_no", "nxt").collect()
+    got = cdc.next_in_order(df, cdc.KEY, "event_serial_no", "nxt", cdc.time_bucket(unit="hour")).select("event_serial_no", "nxt").collect()
     got = {r.event_serial_no: r.nxt for r in got}
 
     def sort_key(r):
