@@ -255,3 +255,90 @@ def pairs_above(vecs: DataFrame, min_sim: float, block_rows: int = 2048, roundin
                        F.col("blk").alias("yb"), "id", "vec")
     both = left.unionByName(right)
     return both.groupBy("xb", "yb").applyInPandas(_local_pairs(min_sim, rounding), "a long, b long, similarity double")
+
+
+def pairs_above_pruned(
+    vecs: DataFrame,
+    min_sim: float,
+    n_clusters: int | None = None,
+    block_rows: int = 2048,
+    rounding: int = 12,
+    seed: int = 7,
+    train_rows: int = 200_000,
+) -> DataFrame:
+    """All pairs ``(a < b)`` with cosine >= ``min_sim``, without comparing all pairs.
+
+    Vectors are clustered (Spark ML k-means, cosine).  Two unit vectors with
+    cosine >= ``min_sim`` are at most ``eps = sqrt(2 - 2 min_sim)`` apart, so by
+    the triangle inequality a vector's partners lie only in clusters whose
+    centroid is within ``eps`` plus that cluster's radius.  Each vector probes
+    exactly those clusters: the result equals :func:`pairs_above`.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = vecs.sparkSession
+    ship_package(spark)
+    n = vecs.count()
+    if n == 0:
+        return spark.createDataFrame([], "a long, b long, similarity double")
+    n_clusters = n_clusters or max(1, int(round(math.sqrt(n))))
+    feats = vecs.withColumn("features", array_to_vector("vec"))
+    train = feats if n <= train_rows else feats.sample(fraction=train_rows / n, seed=seed)
+    model = KMeans(k=n_clusters, seed=seed, maxIter=20, distanceMeasure="cosine",
+                   featuresCol="features", predictionCol="cluster").fit(train)
+    # Centroids: n_clusters vectors, bounded by the parameter, shipped with the task.
+    centers = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
+    eps = math.sqrt(max(0.0, 2.0 - 2.0 * min_sim)) + 1e-9
+
+    def nearest(batches):
+        for b in batches:
+            ok = b[b["vec"].map(len) == centers.shape[1]]
+            if ok.empty:
+                continue
+            m = np.vstack(ok["vec"].to_numpy())
+            m = m / np.linalg.norm(m, axis=1, keepdims=True)
+            dist = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (m @ centers.T)))
+            own = dist.argmin(axis=1)
+            yield pd.DataFrame({"id": ok["id"].to_numpy(), "vec": ok["vec"].to_numpy(),
+                                "cluster": own.astype(np.int32), "r": dist[np.arange(len(own)), own]})
+
+    assigned = vecs.mapInPandas(nearest, "id long, vec array<double>, cluster int, r double").cache()
+    stats = assigned.groupBy("cluster").agg(F.max("r").alias("radius"), F.count(F.lit(1)).alias("n")).collect()
+    radius = np.full(len(centers), -1.0)
+    subs = {}
+    for row in stats:
+        radius[row.cluster] = row.radius
+        subs[row.cluster] = max(1, math.ceil(row.n / block_rows))
+    sub_table = F.broadcast(spark.createDataFrame(list(subs.items()), "cluster int, subs int"))
+
+    def probes(batches):
+        for b in batches:
+            if b.empty:
+                continue
+            m = np.vstack(b["vec"].to_numpy())
+            m = m / np.linalg.norm(m, axis=1, keepdims=True)
+            dist = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (m @ centers.T)))
+            rows, cols = np.nonzero((dist <= eps + radius[None, :]) & (radius[None, :] >= 0))
+            yield pd.DataFrame({"id": b["id"].to_numpy()[rows], "vec": b["vec"].to_numpy()[rows],
+                                "cluster": cols.astype(np.int32)})
+
+    q = assigned.select("id", "vec").mapInPandas(probes, "id long, vec array<double>, cluster int")
+    q = q.join(sub_table, "cluster").select(
+        F.lit(0).alias("side"), "cluster", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sb"), "id", "vec"
+    )
+    i = assigned.join(sub_table, "cluster").select(
+        F.lit(1).alias("side"), "cluster", F.pmod(F.xxhash64("id"), F.col("subs")).cast("int").alias("sb"), "id", "vec"
+    )
+    both = q.unionByName(i).withColumn("xb", F.lit(0)).withColumn("yb", F.lit(1))
+    found = both.groupBy("cluster", "sb").applyInPandas(_local_pairs(min_sim, rounding), "a long, b long, similarity double")
+    return found.dropDuplicates(["a", "b"])
+
+
+def similar_pairs(vecs: DataFrame, min_sim: float, block_rows: int = 2048) -> DataFrame:
+    """Exact threshold self-join: all blocks compared while the input fits a few
+    blocks, cluster-pruned beyond that (same result either way)."""
+    if vecs.count() <= 4 * block_rows:
+        return pairs_above(vecs, min_sim, block_rows=block_rows)
+    return pairs_above_pruned(vecs, min_sim, block_rows=block_rows)

@@ -69,3 +69,15 @@ def test_approx_recall(spark, sf001):
     approx = entity_jobs.candidate_topk_approx(spark, sf001).collect()
     hits = sum((r.unresolved_id, r.resolved_id) in exact for r in approx)
     assert hits >= 0.9 * len(exact)
+
+
+def test_pruned_pairs_equal_all_pairs(spark):
+    rng = np.random.default_rng(9)
+    base = rng.normal(size=(60, 6))
+    rows = [(i, base[i].tolist()) for i in range(60)]
+    rows += [(100 + i, (base[i] + rng.normal(scale=0.05, size=6)).tolist()) for i in range(20)]
+    rows += [(200 + i, (base[i] * 3).tolist()) for i in range(10)]
+    df = frame(spark, rows)
+    full = {(r.a, r.b) for r in similarity.pairs_above(df, 0.98, block_rows=16).collect()}
+    pruned = {(r.a, r.b) for r in similarity.pairs_above_pruned(df, 0.98, n_clusters=7, block_rows=16).collect()}
+    assert pruned == full and len(full) >= 20
