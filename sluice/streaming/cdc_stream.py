@@ -175,6 +175,9 @@ def latest_state_stream(
     """Streaming SCD type 1 over a stream of silver rows (with log position).
 
     Returns the current-state table after all available input is consumed.
+    State holds one row per key; with many keys, run the session with the
+    RocksDB state store (``spark.sql.streaming.stateStore.providerClass =
+    org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``).
     """
     keys = keys or ["sinMachID"]
     value_cols = value_cols or [*cdc.SILVER_COLUMNS, *cdc.LOG_POSITION]
