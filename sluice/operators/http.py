@@ -47,8 +47,13 @@ class Reply:
 
 @dataclass
 class RetryPolicy:
+    """At most ``max_calls`` calls per URL, ``timeout_s`` per call; with
+    ``fail_fast`` a URL whose final call failed fails the task instead of
+    becoming an error row."""
+
     max_calls: int = 4
     timeout_s: float = 30.0
+    fail_fast: bool = False
 
     def failed(self, reply: Reply | None) -> bool:
         return reply is None or reply.status is None or reply.status == 429 or reply.status >= 500
@@ -67,6 +72,8 @@ def call_sequence(url: str, send: Callable[[str, int], Reply | None], policy: Re
             latency += int(reply.latency_ms or 0)
         if not policy.failed(reply):
             break
+    if policy.fail_fast and policy.failed(reply):
+        raise RuntimeError(f"call to {url} failed after {calls} calls: {reply.error if reply else 'unreachable'}")
     if reply is None:
         return {"url": url, "status": None, "body": None, "error": "unreachable", "calls": calls, "latency_ms": latency}
     return {

@@ -33,3 +33,12 @@ def test_fetch_with_recorded_replies(spark):
     assert (got["a"].status, got["a"].body, got["a"].calls, got["a"].latency_ms) == (200, "body", 2, 7)
     assert (got["b"].status, got["b"].error, got["b"].calls, got["b"].latency_ms) == (None, "unreachable", 4, 9)
     assert (got["c"].error, got["c"].calls) == ("unreachable", 4)
+
+
+def test_fail_fast_raises():
+    import pytest
+
+    with pytest.raises(RuntimeError):
+        http.call_sequence("x", lambda u, a: http.Reply(503, "busy"), http.RetryPolicy(max_calls=2, fail_fast=True))
+    ok = http.call_sequence("y", lambda u, a: http.Reply(200, "fine"), http.RetryPolicy(fail_fast=True))
+    assert ok["status"] == 200
