@@ -4,7 +4,8 @@ A call sequence for one URL makes at most ``max_calls`` calls.  A call fails
 when it gets no answer, or status 429, or a status of 500 and above; a failed
 call is retried, any other status ends the sequence.  The final call's status,
 body and error are the result, together with the number of calls made and the
-summed latency of answered calls.  Nothing raises: failures become rows.
+summed latency of answered calls.  Failures become rows unless the policy
+asks to fail fast.
 
 Two transports answer calls:
 
