@@ -26,5 +26,5 @@ def reference_events(values):
             continue
         seen.add(ident)
         out.append({"op": op, "key": key, "ts": ts, "commit": commit, "change": change, "serial": serial,
-                    "after": after or {}})
+                    "after": after or {}, "before": before})
     return out
