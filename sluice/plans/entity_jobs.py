@@ -396,7 +396,7 @@ def match_classifier_train(spark: SparkSession, base_dir: str, model_dir: str |
     return scored.select("unresolved_id", "resolved_id", "match_probability", F.col("held_out").cast("boolean"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- plain SQL statements
 # Plain SQL statements of what some of these jobs return, used by the tests to
 # check the Spark plans against an independent engine over the same tables.
 

@@ -45,7 +45,7 @@ def typed_image(obj):
     return out
 
 
-def reference_parse(text):
+def plain_parse(text):
     doc = strict_json(text)
     payload = doc.get("payload") if isinstance(doc, dict) else None
     if not isinstance(payload, dict):
@@ -55,7 +55,7 @@ def reference_parse(text):
     return op, ts, typed_image(payload.get("after")), typed_image(payload.get("before"))
 
 
-def reference_reason(text):
+def plain_reason(text):
     if text is None:
         return "tombstone"
     if text.strip() == "":
@@ -77,12 +77,12 @@ def reference_reason(text):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_parse_matches_reference(spark, data_dir, scale):
+def test_parse_matches_plain_reading(spark, data_dir, scale):
     feed = spark.read.parquet(os.path.join(data_dir, scale, "change_feed.parquet"))
     rows = cdc.parse_changes(feed, keep=["msg_offset", "value"]).collect()
     mismatches = 0
     for r in rows:
-        op, ts, after, before = reference_parse(r.value)
+        op, ts, after, before = plain_parse(r.value)
         got_after = r.after.asDict() if r.after is not None else None
         got_before = r.before.asDict() if r.before is not None else None
         if (r.op, r.ts_ms, got_after, got_before) != (op, ts, after, before):
@@ -91,15 +91,15 @@ def test_parse_matches_reference(spark, data_dir, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_quarantine_matches_reference(spark, data_dir, scale):
+def test_quarantine_matches_plain_reading(spark, data_dir, scale):
     got = cdc_jobs.cdc_message_quarantine(spark, os.path.join(data_dir, scale)).collect()
     feed = spark.read.parquet(os.path.join(data_dir, scale, "change_feed.parquet")).select("msg_offset", "value").collect()
-    expected = sorted((r.msg_offset, reference_reason(r.value) or "") for r in feed)
+    expected = sorted((r.msg_offset, plain_reason(r.value) or "") for r in feed)
     assert sorted((r.msg_offset, r.reason or "") for r in got) == expected
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_field_type_report_matches_reference(spark, data_dir, scale):
+def test_field_type_report_matches_plain_reading(spark, data_dir, scale):
     declared = dict(cdc.IMAGE_FIELDS)
     feed = spark.read.parquet(os.path.join(data_dir, scale, "change_feed.parquet")).select("value").collect()
     counts: dict[tuple[str, str, str], int] = {}

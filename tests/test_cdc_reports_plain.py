@@ -12,8 +12,8 @@ import pytest
 
 from sluice.operators import cdc
 from sluice.plans import cdc_jobs
-from test_cdc_reference import reference_parse
-from tests_support import reference_events
+from test_cdc_plain import plain_parse
+from tests_support import plain_events
 
 UTC = dt.timezone.utc
 DEC = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
@@ -33,14 +33,14 @@ def order(e):
 def feed(request, spark, data_dir):
     base = os.path.join(data_dir, request.param)
     rows = spark.read.parquet(os.path.join(base, "change_feed.parquet")).select("value", "arrival_ts").collect()
-    return base, rows, reference_events([r.value for r in rows])
+    return base, rows, plain_events([r.value for r in rows])
 
 
 def test_late_arrivals(spark, feed):
     base, rows, _ = feed
     days = {}
     for r in rows:
-        _, ts_ms, _, _ = reference_parse(r.value)
+        _, ts_ms, _, _ = plain_parse(r.value)
         if ts_ms is None:
             continue
         arrival_us = int(r.arrival_ts.replace(tzinfo=UTC).timestamp() * 1_000_000) if r.arrival_ts.tzinfo is None else int(r.arrival_ts.timestamp() * 1_000_000)

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from sluice.plans import cdc_jobs
-from tests_support import reference_events
+from tests_support import plain_events
 
 UTC = dt.timezone.utc
 
@@ -36,7 +36,7 @@ def by_key(events):
 def case(request, spark, data_dir):
     base = os.path.join(data_dir, request.param)
     values = [r.value for r in spark.read.parquet(os.path.join(base, "change_feed.parquet")).select("value").collect()]
-    events = [e for e in reference_events(values) if e["op"] in ("c", "u", "r", "d")]
+    events = [e for e in plain_events(values) if e["op"] in ("c", "u", "r", "d")]
     return base, by_key(events)
 
 

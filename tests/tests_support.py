@@ -1,15 +1,15 @@
-"""A plain-Python reading of change messages, shared by reference tests."""
+"""A plain-Python reading of change messages, shared by the plain-reading tests."""
 
 from __future__ import annotations
 
-from test_cdc_reference import fits, reference_parse, strict_json
+from test_cdc_plain import fits, plain_parse, strict_json
 
 
-def reference_events(values):
+def plain_events(values):
     """Keyed, de-duplicated events: op, key, ts (ms), log position, after image."""
     seen, out = set(), []
     for text in values:
-        op, ts, after, before = reference_parse(text)
+        op, ts, after, before = plain_parse(text)
         if op is None and after is None and before is None:
             continue
         doc = strict_json(text)
