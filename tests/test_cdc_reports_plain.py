@@ -116,3 +116,30 @@ def test_config_changes_and_current_state(spark, feed):
     got_live = {(r.sinMachID, r.sinAnalogID): (r.reaLastWriteValue, r.updated_ts)
                 for r in cdc_jobs.point_current_state_with_deletes(spark, base).collect()}
     assert got_live == want_live
+
+
+def test_latest_states_over_silver_rows(spark, feed):
+    from test_cdc_plain import strict_json
+
+    base, rows, _ = feed
+    silver = []
+    for r in rows:
+        op, ts_ms, after, before = plain_parse(r.value)
+        doc = strict_json(r.value)
+        payload = doc.get("payload") if isinstance(doc, dict) else None
+        src = payload.get("source") if isinstance(payload, dict) and isinstance(payload.get("source"), dict) else {}
+        commit = src.get("commit_lsn") if isinstance(src.get("commit_lsn"), str) else None
+        change = src.get("change_lsn") if isinstance(src.get("change_lsn"), str) else None
+        serial = src.get("event_serial_no") if isinstance(src.get("event_serial_no"), int) and not isinstance(src.get("event_serial_no"), bool) else None
+        silver.append({"ts": ts_ms, "commit": commit, "change": change, "serial": serial, "after": after or {}})
+    by_machine, by_point = {}, {}
+    for s in silver:
+        m, a = s["after"].get("sinMachID"), s["after"].get("sinAnalogID")
+        if m is not None and (m not in by_machine or order(s) > order(by_machine[m])):
+            by_machine[m] = s
+        if m is not None and a is not None and ((m, a) not in by_point or order(s) > order(by_point[(m, a)])):
+            by_point[(m, a)] = s
+    got_m = {r.sinMachID: (r.updated_ts, r.reaLastWriteValue) for r in cdc_jobs.machine_latest_state(spark, base).collect()}
+    assert got_m == {m: (ts(s["ts"]), s["after"].get("reaLastWriteValue")) for m, s in by_machine.items()}
+    got_p = {(r.sinMachID, r.sinAnalogID): (r.updated_ts, r.vchAnalogName) for r in cdc_jobs.point_current_state(spark, base).collect()}
+    assert got_p == {k: (ts(s["ts"]), s["after"].get("vchAnalogName")) for k, s in by_point.items()}
