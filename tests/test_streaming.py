@@ -85,3 +85,33 @@ def test_kafka_options():
     assert opts["kafka.security.protocol"] == "SASL_SSL"
     assert "org.apache.kafka.common.security.plain.PlainLoginModule" in opts["kafka.sasl.jaas.config"]
     assert cdc_stream.kafka_options("b:1", "t")["startingOffsets"] == "latest"
+
+
+def land_in_parts(spark, src_dir, dst_dir, name, order_col, parts):
+    """Copy a table as a folder of several part files, in ``order_col`` order."""
+    df = spark.read.parquet(os.path.join(src_dir, f"{name}.parquet"))
+    df.repartitionByRange(parts, order_col).sortWithinPartitions(order_col).write.parquet(
+        os.path.join(dst_dir, f"{name}.parquet"))
+
+
+def test_incremental_jobs_over_many_micro_batches(spark, sf001, scratch):
+    from sluice.plans import entity_jobs, rest_jobs
+    from sluice.streaming import incremental
+
+    base = os.path.join(scratch, "tables")
+    land_in_parts(spark, sf001, base, "api_requests", "requested_at", 4)
+    land_in_parts(spark, sf001, base, "unresolved_records", "record_id", 3)
+    for name in ("endpoint_replies", "resolved_records", "record_vectors"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(base, f"{name}.parquet"))
+
+    streamed = incremental.rest_enrich_stream(spark, base, root=os.path.join(scratch, "rest"), max_files_per_trigger=1)
+    batch = rest_jobs.rest_enrich(spark, base).where(F.col("error").isNull() | (F.col("error") != "invalid_url"))
+    want = {(r.url.strip(), r.status, r.response, r.error, r.calls) for r in batch.collect()}
+    got = [tuple(r) for r in streamed.collect()]
+    assert len(got) == len({g[0] for g in got}) and set(got) == want
+
+    resolved = incremental.entity_resolve_stream(spark, base, root=os.path.join(scratch, "er"), max_files_per_trigger=1)
+    whole = entity_jobs.entity_resolve(spark, base)
+    cols = ["unresolved_id", "from", "to", "resolved_id", "confidence_score", "reason"]
+    assert resolved.count() == whole.count()
+    assert resolved.select(*cols).exceptAll(whole.select(*cols)).count() == 0
