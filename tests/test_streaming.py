@@ -115,3 +115,19 @@ def test_incremental_jobs_over_many_micro_batches(spark, sf001, scratch):
     cols = ["unresolved_id", "from", "to", "resolved_id", "confidence_score", "reason"]
     assert resolved.count() == whole.count()
     assert resolved.select(*cols).exceptAll(whole.select(*cols)).count() == 0
+
+
+def test_flows_over_many_appends(spark, sf001, scratch):
+    from sluice.plans import flow_jobs
+    from sluice.streaming import incremental
+
+    base = os.path.join(scratch, "tables")
+    lines = spark.read.parquet(os.path.join(sf001, "flood_landing.parquet"))
+    lines.repartition(5, "file_path").write.parquet(os.path.join(base, "flood_landing.parquet"))
+    spark.read.parquet(os.path.join(sf001, "flow_specs.parquet")).write.parquet(os.path.join(base, "flow_specs.parquet"))
+    root = os.path.join(scratch, "flows")
+    silver = incremental.flow_silver_build(spark, base, "A1", root=root, max_files_per_trigger=1).drop("load_date")
+    batch = flow_jobs.flow_silver_batch(spark, base, "A1").drop("load_date")
+    assert silver.exceptAll(batch).count() == 0 and batch.exceptAll(silver).count() == 0
+    again = incremental.flow_silver_build(spark, base, "A1", root=root, max_files_per_trigger=1)
+    assert again.count() == batch.count()
