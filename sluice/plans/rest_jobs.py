@@ -114,8 +114,10 @@ def lookup_url_list(spark: SparkSession, base_dir: str) -> str:
     return json.dumps([r.call_url for r in firsts.select("call_url").toLocalIterator()])
 
 
-def rest_source_fetch(spark: SparkSession, base_dir: str, urls_per_partition: int = 64) -> DataFrame:
-    """The ``rest`` data source over the lookup URLs, stored as a snapshot table."""
+def rest_source_fetch(spark: SparkSession, base_dir: str, urls_per_partition: int = 64,
+                      table: str = "api_raw") -> DataFrame:
+    """The ``rest`` data source over the lookup URLs, stored as the named snapshot
+    table ``table`` (replaced on each run)."""
     rest_source.register(spark)
     df = (
         spark.read.format("rest")
@@ -125,8 +127,8 @@ def rest_source_fetch(spark: SparkSession, base_dir: str, urls_per_partition: in
         .load()
     )
     path = f"{work_dir(spark, 'api_raw', fresh=False)}/snapshot"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.format("parquet").mode("overwrite").option("path", path).saveAsTable(table)
+    return spark.read.table(table)
 
 
 def rest_call_audit(spark: SparkSession, base_dir: str) -> DataFrame:
