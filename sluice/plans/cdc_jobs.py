@@ -260,6 +260,40 @@ def point_limit_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.withColumn("breach", breach).where(F.col("breach").isNotNull())
 
 
+def limit_state(value: F.Column, lo: F.Column, hi: F.Column) -> F.Column:
+    """'high', 'low' or 'ok' for a written value against its limits (null without a value)."""
+    return F.when(value.isNull(), None).when(value > hi, "high").when(value < lo, "low").otherwise("ok")
+
+
+def point_flapping_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per point and UTC day: how often the limit state (high / low / ok) of the
+    written value changed from one change to the next, and how many changes were
+    out of limits — frequent flips point at limits that need tuning.
+
+    Uses changes with op c, u or r and a written value, in change order; a
+    flip is counted on the day of the change that flips the state.
+    """
+    ev = events(spark, base_dir, cdc.UPSERT_OPS).where(F.col("after.reaLastWriteValue").isNotNull())
+    lo = as_decimal_number(strip_ws(F.col("after.reaLimitLo")))
+    hi = as_decimal_number(strip_ws(F.col("after.reaLimitHi")))
+    states = ev.select(
+        *cdc.KEY, "updated_ts", *cdc.LOG_POSITION,
+        limit_state(F.col("after.reaLastWriteValue"), lo, hi).alias("state"),
+    ).withColumn("this", F.struct("state", "updated_ts"))
+    paired = cdc.next_in_order(states, cdc.KEY, "this", "next", cdc.time_bucket())
+    flips = paired.where(F.col("next").isNotNull() & (F.col("next.state") != F.col("state"))).select(
+        *cdc.KEY, utc_date(F.col("next.updated_ts")).alias("event_date"), F.lit(1).alias("flip"), F.lit(0).alias("out")
+    )
+    outs = states.select(
+        *cdc.KEY, utc_date(F.col("updated_ts")).alias("event_date"), F.lit(0).alias("flip"),
+        (F.col("state") != "ok").cast("int").alias("out"),
+    )
+    return flips.unionByName(outs).groupBy(*cdc.KEY, "event_date").agg(
+        F.sum("flip").cast("bigint").alias("state_changes"),
+        F.sum("out").cast("bigint").alias("out_of_limit_changes"),
+    )
+
+
 def point_value_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per point: distinct changes, valued changes, min/max/mean value, first and last time."""
     ev = events(spark, base_dir, cdc.UPSERT_OPS)

@@ -143,3 +143,33 @@ def test_latest_states_over_silver_rows(spark, feed):
     assert got_m == {m: (ts(s["ts"]), s["after"].get("reaLastWriteValue")) for m, s in by_machine.items()}
     got_p = {(r.sinMachID, r.sinAnalogID): (r.updated_ts, r.vchAnalogName) for r in cdc_jobs.point_current_state(spark, base).collect()}
     assert got_p == {k: (ts(s["ts"]), s["after"].get("vchAnalogName")) for k, s in by_point.items()}
+
+
+def test_flapping_report(spark, feed):
+    base, _, events = feed
+    keys = {}
+    for e in events:
+        if e["op"] in ("c", "u", "r") and e["after"].get("reaLastWriteValue") is not None:
+            keys.setdefault(e["key"], []).append(e)
+
+    def limit(text):
+        t = (text or "").strip()
+        return float(t) if DEC.match(t) else None
+
+    def state(e):
+        v, lo, hi = e["after"]["reaLastWriteValue"], limit(e["after"].get("reaLimitLo")), limit(e["after"].get("reaLimitHi"))
+        return "high" if hi is not None and v > hi else ("low" if lo is not None and v < lo else "ok")
+
+    want = {}
+    for k, evs in keys.items():
+        evs.sort(key=order)
+        for i, e in enumerate(evs):
+            day = ts(e["ts"]).date() if e["ts"] is not None else None
+            flips, outs = want.get((k, day), (0, 0))
+            outs += state(e) != "ok"
+            if i > 0 and state(evs[i - 1]) != state(e):
+                flips += 1
+            want[(k, day)] = (flips, outs)
+    got = {((r.sinMachID, r.sinAnalogID), r.event_date): (r.state_changes, r.out_of_limit_changes)
+           for r in cdc_jobs.point_flapping_report(spark, base).collect()}
+    assert got == want
