@@ -98,7 +98,8 @@ def rest_enrich_save_filter(
     filtered_table = filtered_table or f"api_responses_filtered_{run}"
     root = work_dir(spark, "rest_tables")
     enrich(spark, base_dir).write.format("parquet").mode("errorifexists").option("path", f"{root}/{table}").saveAsTable(table)
-    picked = spark.read.table(table).where(strip_ws(F.col("url")) == F.lit(target))
+    # "contains" is implied by the exact test and can be pushed into the Parquet scan.
+    picked = spark.read.table(table).where(F.col("url").contains(target) & (strip_ws(F.col("url")) == F.lit(target)))
     picked.write.format("parquet").mode("errorifexists").option("path", f"{root}/{filtered_table}").saveAsTable(filtered_table)
     return spark.read.table(filtered_table)
 
