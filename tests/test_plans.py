@@ -22,3 +22,12 @@ def test_saved_responses_filter_is_pushed(spark, sf001):
     scan = spark.read.table("pushdown_a").where(
         spark.read.table("pushdown_a")["url"].contains(rest_jobs.DEFAULT_TARGET))
     assert "StringContains(url," in plan_text(scan)
+
+
+def test_flow_group_pushes_folder_prefixes(spark, sf001):
+    from sluice.plans import flow_jobs
+
+    specs = flow_jobs.load_specs(spark, sf001, "A1")
+    lines = spark.read.parquet(f"{sf001}/flood_landing.parquet")
+    plan = plan_text(flow_jobs.owned_lines(spark, lines, specs))
+    assert "StringStartsWith(file_path," in plan
