@@ -179,16 +179,18 @@ def best_matches(spark: SparkSession, base_dir: str, cands: DataFrame, verdicts:
     )
 
 
-def entity_resolve(spark: SparkSession, base_dir: str, verifier=verify.attribute_verifier) -> DataFrame:
-    """Whole job: candidates, verdicts, best match; saved as a table."""
+def entity_resolve(spark: SparkSession, base_dir: str, verifier=verify.attribute_verifier,
+                   table: str = "entity_matches") -> DataFrame:
+    """Whole job: candidates, verdicts, best match; saved as the named table
+    ``table`` (replaced on each run) and exported as one CSV file."""
     root = work_dir(spark, "entity_resolve")
     cands = candidates(spark, base_dir)
     cands.write.parquet(f"{root}/candidates")
     cands = spark.read.parquet(f"{root}/candidates")
     verdicts = judge_candidates(spark, base_dir, cands, verifier, store_dir=f"{root}/verdicts")
     result = best_matches(spark, base_dir, cands, verdicts)
-    result.write.parquet(f"{root}/matches")
-    matches = spark.read.parquet(f"{root}/matches")
+    result.write.format("parquet").mode("overwrite").option("path", f"{root}/matches").saveAsTable(table)
+    matches = spark.read.table(table)
     export_csv(matches, f"{root}/matches.csv")
     return matches
 
