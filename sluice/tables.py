@@ -23,36 +23,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-_DEFAULT_ROOT: str | None = None
-
-
-def set_default_root(path: str | None) -> None:
-    """A folder to use when a session names no checkpoint folder (local runs)."""
-    global _DEFAULT_ROOT
-    _DEFAULT_ROOT = path
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables and checkpoints.
 
-    Without one, the folder given to :func:`set_default_root` is used (and set
-    as the session's checkpoint folder); otherwise this raises: a
-    machine-local temporary folder is not visible to other executors, so jobs
-    never invent one.
+    That is ``spark.checkpoint.dir`` (set in the configuration or on the
+    context), else the warehouse folder; both are on storage that all executors
+    see. Without either this raises: jobs never invent a machine-local folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root and _DEFAULT_ROOT:
-        spark.sparkContext.setCheckpointDir(_DEFAULT_ROOT)
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example with spark.sparkContext.setCheckpointDir)"
-        )
+        if not root and (warehouse := spark.conf.get("spark.sql.warehouse.dir", None)):
+            root = f"{warehouse.rstrip('/')}/_work"
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
