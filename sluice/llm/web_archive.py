@@ -133,8 +133,10 @@ def read_records(selected: DataFrame) -> DataFrame:
         kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=[p.split()[0] for p in schema.split(", ")])
 
-    places = selected.select("file", "offset", "length")
-    return places.groupBy("file", F.floor(F.col("offset") / SECTION)).applyInArrow(fetched, schema)
+    places = selected.select("file", "offset", "length", F.floor(F.col("offset") / SECTION).alias("section"))
+    # Index rows are tiny beside the records they name: one task per section, not per megabyte of index.
+    sections = places.select("file", "section").distinct().count()
+    return places.repartition(max(1, sections), "file", "section").groupBy("file", "section").applyInArrow(fetched, schema)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
