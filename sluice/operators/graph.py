@@ -1,10 +1,10 @@
 """Connected components of an undirected graph, as iterative Spark joins.
 
-Minimum-label propagation: every node starts with its own id and repeatedly
-takes the smallest label among itself and its neighbours until nothing
-changes.  Each round is a join and an aggregation; lineage is cut with
-``checkpoint()`` (reliable, in the shared checkpoint folder) every few rounds
-so long chains do not grow the plan.
+Large-star and small-star steps alternate: every node links its larger
+neighbours, then all its neighbours, to the smallest one. The graph turns into
+one star per component in a number of rounds that grows with the logarithm of
+its diameter, so long chains finish too. Each round is written to the shared
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,23 +15,23 @@ from pyspark.sql import functions as F
 from sluice.tables import checkpointed
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200, checkpoint_every: int = 3) -> DataFrame:
-    """``edges (src, dst)`` to ``(node, component)``, component = smallest node id."""
-    e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
-    e = checkpointed(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = checkpointed(e.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    for round_no in range(1, max_rounds + 1):
-        offers = e.join(labels, e["b"] == labels["node"]).select(F.col("a").alias("node"), F.col("label").alias("offer"))
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"),
-        )
-        nxt = checkpointed(nxt) if round_no % checkpoint_every == 0 else nxt.cache()
-        moved = nxt.where(F.col("moved")).limit(1).count()
-        labels = nxt.select("node", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select("node", F.col("label").alias("component"))
+def _summary(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges (src, dst)`` to ``(node, component)``, component = smallest node id; loops and nulls are left out."""
+    links = edges.where(F.col("src") != F.col("dst"))
+    links = checkpointed(links.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    before, now = None, _summary(links)
+    while now != before:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = large.unionByName(least.where("least < a").select("a", F.col("least").alias("b"))).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = checkpointed(small.unionByName(least.select("a", F.col("least").alias("b"))).distinct())
+        before, now = now, _summary(links)
+    roots = links.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

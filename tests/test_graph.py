@@ -31,3 +31,10 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "src long, dst long")
     got = {r.node: r.component for r in graph.connected_components(df).collect()}
     assert got == expected
+
+
+def test_long_chain_and_hub(spark):
+    chain = [(n, n + 1) for n in range(600)]
+    star = [(1000, n) for n in range(1001, 1400)]
+    got = {r.node: r.component for r in graph.connected_components(spark.createDataFrame(chain + star, "src long, dst long")).collect()}
+    assert got == {n: 0 for n in range(601)} | {n: 1000 for n in range(1000, 1400)}
