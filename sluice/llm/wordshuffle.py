@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from sluice.tables import ship_package
 
 CHUNK_BYTES = 8 << 20
-_PIECES = "chunk string, part int, payload binary"
+_PIECES = "chunk string, part int, payload binary, summary binary"
+
+_NAMES = ["chunk", "part", "payload", "summary"]
 
 
 def pack(**columns) -> bytes:
@@ -73,13 +75,14 @@ def _dictionary(texts: list[str], cut: Callable, parts: int):
 
 
 def word_answers(docs: DataFrame, cut: Callable[[str], list], answer: Callable[[pa.Array, np.ndarray], pa.RecordBatch],
-                 parts: int, counted: Callable[[pa.Array], np.ndarray] | None = None) -> DataFrame:
+                 parts: int, summary: Callable[[pa.RecordBatch], np.ndarray] | None = None, counted: Callable[[pa.Array], np.ndarray] | None = None) -> DataFrame:
     """One row per (chunk, part) with the packed answers for the chunk's words of that part.
 
     ``docs`` comes from :func:`id_and_text`. ``answer(words,
     counts)`` is called with distinct words, each word once in the whole job,
     and how often they occur in documents that ``counted(ids)`` marks (all by
-    default); it returns one row per word.
+    default); it returns one row per word. ``summary`` turns the answers of a
+    part into an array of sums, kept in one of the part's rows.
     """
     ship_package(docs.sparkSession)
 
@@ -91,7 +94,7 @@ def word_answers(docs: DataFrame, cut: Callable[[str], list], answer: Callable[[
             edges = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
             rows = [(int(part[a]), pack(word=words[a:b], n=pa.array(counts[a:b]))) for a, b in zip(edges[:-1], edges[1:])]
             yield pa.record_batch([pa.array([chunk] * len(rows), pa.string()), pa.array([r[0] for r in rows], pa.int32()),
-                                   pa.array([r[1] for r in rows], pa.binary())], names=["chunk", "part", "payload"])
+                                   pa.array([r[1] for r in rows], pa.binary()), pa.nulls(len(rows), pa.binary())], names=_NAMES)
 
     def answered(table: pa.Table) -> pa.Table:
         sent = [unpack(p.as_py()) for p in table.column("payload")]
@@ -104,7 +107,8 @@ def word_answers(docs: DataFrame, cut: Callable[[str], list], answer: Callable[[
         for end, t in zip(ends, sent):
             own = found.take(pa.array(index[end - t.num_rows:end]))
             back.append(pack(**dict(zip(own.schema.names, own.columns))))
-        return table.set_column(2, "payload", pa.array(back, pa.binary()))
+        sums = [summary(found).astype(np.float64).tobytes() if summary else None] + [None] * (len(back) - 1)
+        return table.set_column(2, "payload", pa.array(back, pa.binary())).set_column(3, "summary", pa.array(sums, pa.binary()))
 
     return docs.mapInArrow(dictionaries, _PIECES).groupBy("part").applyInArrow(answered, _PIECES)
 
@@ -122,8 +126,8 @@ def rejoined(docs: DataFrame, cut: Callable[[str], list], answers: DataFrame, pa
         for chunk, ids, texts in text_chunks(batches):
             words, _, codes, lengths = _dictionary(texts, cut, parts)
             rows = [pack(code=pa.array(codes)), pack(id=ids, length=pa.array(lengths), words=pa.array(np.full(len(ids), len(words))))]
-            yield pa.record_batch([pa.array([chunk] * 2), pa.array([-2, -1], pa.int32()), pa.array(rows, pa.binary())],
-                                  names=["chunk", "part", "payload"])
+            yield pa.record_batch([pa.array([chunk] * 2), pa.array([-2, -1], pa.int32()), pa.array(rows, pa.binary()), pa.nulls(2, pa.binary())],
+                                  names=_NAMES)
 
     def whole(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
