@@ -142,7 +142,8 @@ def _confirmed(own: DataFrame, clusters: DataFrame, kind: str, words: int, perce
         picked = np.array(found, np.int64).reshape(-1, 2)
         return pa.table([ids.take(pa.array(picked[:, 0])), ids.take(pa.array(picked[:, 1]))], names=["src", "dst"])
 
-    texts = own.join(placed, own["id"] == placed["node"]).select("id", "text", "own", "piece", F.pmod(F.xxhash64("piece"), F.lit(bundles)).alias("bundle"))
+    # Texts meet their cluster by a merge join at every size: membership grows with the corpus and is never broadcast.
+    texts = own.join(placed.hint("merge"), own["id"] == placed["node"]).select("id", "text", "own", "piece", F.pmod(F.xxhash64("piece"), F.lit(bundles)).alias("bundle"))
     return texts.groupBy("bundle").applyInArrow(compared, f"src {kind}, dst {kind}")
 
 
