@@ -21,7 +21,7 @@ from sluice.tables import read_table, ship_package, stored
 
 #: Vectors that the tree is fitted on and queries that visits are calibrated on, at most.
 SAMPLE, CALIBRATION = 20_000, 200
-BRANCHES, LEAF = 8, 500
+BRANCHES = 8
 #: Share of true neighbours that opened leaves must hold on the calibration queries.
 RECALL = 0.97
 #: Vectors or queries of one leaf that meet in one task, about.
@@ -44,13 +44,13 @@ def _clusters(rows: np.ndarray, k: int) -> np.ndarray:
 
 
 def fit_tree(sample: np.ndarray, total: int) -> tuple[Node, int]:
-    """A tree whose leaves hold about :data:`LEAF` of ``total`` vectors, and its number of leaves."""
-    leaves = 0
+    """A tree with a leaf size and a number of leaves that both grow with the root of ``total``, and that number."""
+    leaves, size = 0, 4 * total**0.5
 
     def grow(rows: np.ndarray) -> Node:
         nonlocal leaves
         node = Node(rows.mean(axis=0))
-        if len(rows) > max(BRANCHES, LEAF * len(sample) / total):
+        if len(rows) > max(BRANCHES, size * len(sample) / total):
             near = _clusters(rows, BRANCHES)
             groups = [rows[near == i] for i in range(BRANCHES) if (near == i).any()]
             if len(groups) > 1:
@@ -82,7 +82,8 @@ def _leaf_of(tree: Node, vector: np.ndarray) -> int:
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), dtype=np.float64)
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1) if len(lists) else np.zeros((0, 1))
 
 
 def _best(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,7 +91,7 @@ def _best(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray,
     scores = queries @ vectors.T
     least = np.partition(scores, -k, axis=1)[:, -k] if k < len(vectors) else np.full(len(queries), -np.inf)
     q, v = np.nonzero(scores >= (least - 1e-9 * np.maximum(1, np.abs(least)) if k < len(vectors) else least)[:, None])
-    return q, v, np.array([(queries[a] * vectors[b]).sum() for a, b in zip(q, v)])
+    return q, v, (queries[q] * vectors[v]).sum(axis=1)
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
