@@ -25,6 +25,8 @@ from sluice.tables import read_table, ship_package
 #: A subsequence spans at most SPAN characters; each character of the span costs DECAY.
 BITS, SPAN, DECAY = 18, 8, 0.7
 LANDMARKS = 200
+#: How clearly a word must mark toxic texts to start from (log ratio times root of its texts).
+TELLING = 12
 #: Labelled texts of each kind that the machine is fitted on, at most.
 MAX_TEXTS = 1500
 _MARKS = str.maketrans("", "", ".,;:!?\"'()[]{}<>|%$&#*_-/\\")
@@ -106,12 +108,13 @@ def fit(texts: list[list[str]], labels: list[int], clean_share: float = 1.0) ->
     all clean texts that was drawn, relative to that of the toxic ones.
     """
     toxic, clean = ([t for i, (t, y) in enumerate(zip(texts, labels)) if y == kind and i % 4] for kind in (1, 0))
+    toxic, clean = ([list(t) for t in dict.fromkeys(map(tuple, group)) if t] for group in (toxic, clean))
     if not toxic or not clean:
         return ToxicityModel(np.zeros(1 << BITS), -1.0, 0.0, -50.0)
     in_toxic, in_clean = (Counter(w for t in group for w in t) for group in (toxic, clean))
     telling = {w: np.log((n / len(toxic)) / ((in_clean[w] + 0.1) / len(clean))) * np.sqrt(n) for w, n in in_toxic.items() if n > 1}
-    witness = Counter(w for t in toxic if t for w in [max(t, key=lambda w: telling.get(w, 0.0))] if telling.get(w, 0.0) > 3)
-    bad = [w for w, n in witness.most_common(3000) if in_clean[w] * len(toxic) < 0.1 * in_toxic[w] * len(clean)] or list(in_toxic)[:1]
+    witness = Counter(w for t in toxic for w in [max(t, key=lambda w: telling.get(w, 0.0))] if telling.get(w, 0.0) > TELLING)
+    bad = [w for w, _ in witness.most_common(3000)] or [max(telling or in_toxic, key=lambda w: telling.get(w, 0.0))]
     common = [w for w, _ in in_clean.most_common(3000)]
     rest = sorted(in_clean.keys() - set(common))
     good = common + [rest[i] for i in np.random.default_rng(1).permutation(len(rest))[:6000]]
@@ -129,7 +132,11 @@ def fit(texts: list[list[str]], labels: list[int], clean_share: float = 1.0) ->
             near[:, i] = np.bincount(own, weights=values * table[i, keys], minlength=len(words))
         w = _machine(near @ fold, np.repeat([1.0, -1.0], [len(bad), len(good)]))
         weights, bias = (fold @ w[:-1]) @ table, float(w[-1])
-        # Next round also learns from the clean words that look worst so far.
+        # Texts without a telling word join in with the word that looks worst, if it looks toxic.
+        scored = [(t, _word_scores(t, weights, bias)) for t in toxic]
+        found = Counter(t[int(x.argmax())] for t, x in scored if x.max() > 0)
+        bad = [w for w, n in found.most_common(3000) if n > 1 and in_clean[w] * len(toxic) < 0.1 * in_toxic[w] * len(clean)] or bad
+        # The next round also learns from the clean words that look worst so far.
         every = sorted(in_clean)
         worst = np.argsort(-_word_scores(every, weights, bias))[:1000]
         good += [every[i] for i in worst[::-1] if every[i] not in set(good[-1000:])]
