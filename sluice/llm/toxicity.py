@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 from itertools import combinations
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -120,26 +121,32 @@ def fit(texts: list[list[str]], labels: list[int], clean_share: float = 1.0) ->
     good = common + [rest[i] for i in np.random.default_rng(1).permutation(len(rest))[:6000]]
     for _ in range(3):
         marks = bad[:LANDMARKS // 2] + good[-LANDMARKS // 2:]
-        table = np.zeros((len(marks), 1 << BITS), np.float32)
         own, keys, values = _subsequences(marks)
-        np.add.at(table, (own, keys), values)
-        size, root = np.linalg.eigh((table @ table.T).astype(np.float64))
+        used, place = np.unique(keys), np.full(1 << BITS, -1, np.int32)
+        place[used] = np.arange(len(used))
+        table = np.zeros((len(marks), len(used)))
+        np.add.at(table, (own, place[keys]), values)
+        size, root = np.linalg.eigh(table @ table.T)
         fold = root[:, size > 1e-6] / np.sqrt(size[size > 1e-6])
         words = bad + good
         own, keys, values = _subsequences(words)
+        shared = place[keys] >= 0
+        own, keys, values = own[shared], place[keys[shared]], values[shared]
         near = np.zeros((len(words), len(marks)))
         for i in range(len(marks)):
             near[:, i] = np.bincount(own, weights=values * table[i, keys], minlength=len(words))
         w = _machine(near @ fold, np.repeat([1.0, -1.0], [len(bad), len(good)]))
-        weights, bias = (fold @ w[:-1]) @ table, float(w[-1])
+        weights, bias = np.zeros(1 << BITS), float(w[-1])
+        weights[used] = (fold @ w[:-1]) @ table
         # Texts without a telling word join in with the word that looks worst, if it looks toxic.
         scored = [(t, _word_scores(t, weights, bias)) for t in toxic]
         found = Counter(t[int(x.argmax())] for t, x in scored if x.max() > 0)
-        bad = [w for w, n in found.most_common(3000) if n > 1 and in_clean[w] * len(toxic) < 0.1 * in_toxic[w] * len(clean)] or bad
+        bad = [w for w, n in found.most_common(3000) if n > 2 and in_clean[w] * len(toxic) < 0.1 * in_toxic[w] * len(clean)] or bad
         # The next round also learns from the clean words that look worst so far.
         every = sorted(in_clean)
-        worst = np.argsort(-_word_scores(every, weights, bias))[:1000]
-        good += [every[i] for i in worst[::-1] if every[i] not in set(good[-1000:])]
+        scores = np.concatenate([_word_scores(every[i:i + 20_000], weights, bias) for i in range(0, len(every), 20_000)])
+        known = set(good)
+        good += [every[i] for i in np.argsort(-scores)[:1000][::-1] if every[i] not in known]
     scores = np.array([_word_scores(t, weights, bias).max() if t else -1.0 for t in texts[::4]])
     target, line = np.array(labels[::4], float), np.array([1.0, 0.0])
     rows = np.column_stack([scores, np.ones(len(scores))])
@@ -159,9 +166,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     share = {kind: min(1.0, max_texts / counts.get(kind, 1)) for kind in (0, 1)}
     drawn = [known.where(F.col("label") == kind).orderBy(F.xxhash64("id")).limit(max_texts) for kind in (0, 1)]
     drawn = F.broadcast(drawn[0].unionByName(drawn[1]).dropDuplicates(["id"]))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(drawn, "id").collect()
-    rows.sort(key=lambda r: (r.id, r.text or ""))
-    return fit([words_of(r.text) for r in rows], [r.label for r in rows], share[0] / share[1])
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(drawn, "id").toLocalIterator()
+    texts = sorted((r.id, [intern(w) for w in words_of(r.text)], r.label) for r in rows)
+    return fit([t for _, t, _ in texts], [y for _, _, y in texts], share[0] / share[1])
 
 
 def toxicity_of(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
