@@ -109,7 +109,7 @@ class CdcPipeline:
         write_json(self.spark, f"{self.root}/{table}/_properties.json", {"comment": comment, **props})
 
     # ---- streams
-    def run_bronze(self, source: DataFrame, gen: int | None = None, timeout_s: float = 3600.0) -> None:
+    def run_bronze(self, source: DataFrame, gen: int | None = None, timeout_s: float | None = None) -> None:
         """Append parsed messages to bronze (partitioned by ``processed_dt``)."""
         self._declare("bronze", "Streaming bronze table: parsed change messages", BRONZE_PROPERTIES)
         bronze = cdc.stamp_ingest(cdc.parse_changes(source))
@@ -123,7 +123,7 @@ class CdcPipeline:
         schema = self.spark.read.parquet(path).schema
         return self.spark.readStream.schema(schema).parquet(path)
 
-    def run_silver(self, gen: int | None = None, timeout_s: float = 3600.0) -> None:
+    def run_silver(self, gen: int | None = None, timeout_s: float | None = None) -> None:
         """Flatten the bronze stream through the named view and append to silver."""
         self._declare("silver", "Streaming silver table: one flattened row per change", SILVER_PROPERTIES)
         cdc.flatten_changes(self.bronze_stream(gen), with_log_position=True).createOrReplaceTempView(TRANSFORM_VIEW)
@@ -170,7 +170,7 @@ def latest_state_stream(
     checkpoint: str,
     keys: list[str] | None = None,
     value_cols: list[str] | None = None,
-    timeout_s: float = 3600.0,
+    timeout_s: float | None = None,
 ) -> DataFrame:
     """Streaming SCD type 1 over a stream of silver rows (with log position).
 
