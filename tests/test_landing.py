@@ -46,6 +46,13 @@ def test_binding_quoting_and_rescue(spark):
     assert (b3.OBJECTID, b3.FLD_ZONE, b3._rescued_data) == (8, None, None)
 
 
+def test_repeated_header_names_keep_every_value(spark):
+    files = {"landing/r.csv": ["OBJECTID,NOTE,NOTE,objectid,GlobalID,OBJECTID", "1,a,b,2,{A},3"]}
+    got = landing.parse_landed(lines_frame(spark, files)).collect()[0]
+    assert (got.OBJECTID, got.GlobalID) == (1, "{A}")
+    assert json.loads(got._rescued_data) == {"NOTE": "a", "_c2": "b", "objectid": "2", "_c5": "3"}
+
+
 def test_flow_spec_check_codes(spark, scratch):
     import os
 

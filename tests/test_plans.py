@@ -29,5 +29,14 @@ def test_flow_group_pushes_folder_prefixes(spark, sf001):
 
     specs = flow_jobs.load_specs(spark, sf001, "A1")
     lines = spark.read.parquet(f"{sf001}/flood_landing.parquet")
-    plan = plan_text(flow_jobs.owned_lines(spark, lines, specs))
+    plan = plan_text(flow_jobs.owned_lines(lines, specs))
     assert "StringStartsWith(file_path," in plan
+
+
+def test_bronze_scans_the_lines_twice_and_never_loops(spark, sf001):
+    from sluice.plans import flow_jobs
+
+    specs = flow_jobs.load_specs(spark, sf001)
+    plan = plan_text(flow_jobs.bronze_rows(spark, sf001, specs))
+    assert plan.count("FileScan parquet") == 2
+    assert "NestedLoop" not in plan

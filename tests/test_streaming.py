@@ -131,3 +131,18 @@ def test_flows_over_many_appends(spark, sf001, scratch):
     assert silver.exceptAll(batch).count() == 0 and batch.exceptAll(silver).count() == 0
     again = incremental.flow_silver_build(spark, base, "A1", root=root, max_files_per_trigger=1)
     assert again.count() == batch.count()
+
+
+def test_bronze_keeps_records_that_land_before_or_after_their_header(spark, sf001, scratch):
+    from sluice.plans import flow_jobs
+    from sluice.streaming import incremental
+
+    base = os.path.join(scratch, "tables")
+    lines = spark.read.parquet(os.path.join(sf001, "flood_landing.parquet"))
+    # Every file is spread over all part files, so most records arrive without their header.
+    lines.repartition(4, "line_id").write.parquet(os.path.join(base, "flood_landing.parquet"))
+    spark.read.parquet(os.path.join(sf001, "flow_specs.parquet")).write.parquet(os.path.join(base, "flow_specs.parquet"))
+    streamed = incremental.flow_bronze_load(spark, base, root=os.path.join(scratch, "flows"), max_files_per_trigger=1)
+    batch = flow_jobs.flow_bronze_rows(spark, base)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
