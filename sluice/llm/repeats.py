@@ -1,16 +1,25 @@
 """Remove later copies of long strings, byte by byte, across a whole corpus.
 
-Every position starts a suffix. Suffixes are dealt out by a hash of their first
-:data:`LENGTH` bytes, so those whose longest previous factor can reach that
-length meet in one part. There they are put in order; within a run of equal
-prefixes the nearest smaller position exists for all but the first suffix, and
-so a bit per suffix says whether the string stands earlier. The bits return to
-the documents, which drop the bytes they cover.
+Every position starts a suffix, and what matters of its longest previous factor
+is whether it reaches :data:`LENGTH` bytes. Sending every suffix to be ordered
+would multiply the corpus, so runs of neighbouring suffixes travel as one: in
+each window of :data:`LENGTH` bytes the smallest hash of :data:`SEED` bytes is
+its *anchor*, and windows that share an anchor form a *run*. Equal windows have
+equal anchors, hence:
+
+1. runs meet by anchor. An anchor that stands once repeats nothing; a run whose
+   whole text stands earlier repeats it all;
+2. where runs on one anchor differ (at the edges of repeated passages), the
+   first of each kind sends its single suffixes. These are put in order, and
+   within equal prefixes the nearest smaller position exists for all but the first.
+
+The answers return to the documents, which drop the bytes they cover.
 """
 
 from __future__ import annotations
 
-import zlib
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +28,134 @@ from pyspark.sql import functions as F
 
 from sluice.llm import wordshuffle
 from sluice.llm.shingles import _BYTES, _mixed, _power_tables
-from sluice.tables import read_table, ship_package
+from sluice.tables import read_table, ship_package, stored
 
 LENGTH = 100
+SEED = 50
 CHUNK_BYTES = 2 << 20
+_PIECES = "chunk string, part int, payload binary"
+_ONCE, _EARLIER, _EDGE = 0, 1, 2
 
 
-def _suffixes(texts: list[bytes], parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, prefix hash and part of every suffix that is long enough, by part and then by place."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    ends = np.cumsum([len(t) for t in texts])
-    if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    power, inverse = _power_tables(len(data) + 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[data] * power[:len(data)], dtype=np.uint64)])
-    hashes = _mixed((sums[LENGTH:] - sums[:-LENGTH]) * inverse[:len(data) - LENGTH + 1])
-    starts = np.flatnonzero(np.arange(LENGTH, len(data) + 1) <= np.repeat(ends, np.diff(ends, prepend=0))[:len(hashes)])
-    part = (hashes[starts] % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    return starts[order], hashes[starts[order]], part[order]
+class Runs(NamedTuple):
+    """Runs of one chunk (first window, windows, anchor hash and text hash of each), all windows' starts, running byte sums."""
+
+    first: np.ndarray
+    size: np.ndarray
+    anchor: np.ndarray
+    text: np.ndarray
+    starts: np.ndarray
+    sums: np.ndarray
+
+
+def _hashed(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return _mixed((sums[end] - sums[start]) * _power_tables(len(sums))[1][start] + (end - start).astype(np.uint64))
+
+
+def _leftmost_smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """For every full window of ``width`` values, the place of its smallest one."""
+    place, span = np.arange(len(values), dtype=np.int32), 1
+    while span < width:
+        step = min(span, width - span)
+        left, right = place[:-step], place[step:]
+        place = np.where(values[left] <= values[right], left, right)
+        span += step
+    return place
+
+
+def _runs(data: list[bytes]) -> Runs:
+    joined = np.frombuffer(b"".join(data), np.uint8)
+    sizes = np.array([len(t) for t in data], np.int64)
+    power, inverse = _power_tables(len(joined) + 1)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[joined] * power[:len(joined)], dtype=np.uint64)])
+    starts = np.flatnonzero(np.arange(len(joined)) + LENGTH <= np.repeat(np.cumsum(sizes), sizes))
+    if not len(starts):
+        none, hashes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return Runs(none, none, hashes, hashes, none, sums)
+    seeds = _mixed((sums[SEED:] - sums[:-SEED]) * inverse[:len(joined) - SEED + 1])
+    anchors = _leftmost_smallest(seeds, LENGTH - SEED + 1)[starts]
+    first = np.flatnonzero(np.diff(anchors, prepend=-1))
+    size = np.diff(first, append=len(starts))
+    begin, end = starts[first], starts[first + size - 1] + LENGTH
+    text = _hashed(sums, begin, end) ^ _mixed((anchors[first] - begin + 1).astype(np.uint64))
+    return Runs(first, size, seeds[anchors[first]], text, starts, sums)
+
+
+def _windows(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All window numbers of the given runs."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stable order by ``keys`` (most important first), and where a new value of all but the last key begins in it."""
+    order = np.lexsort(keys[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[order[1:]] != k[order[:-1]] for k in keys[:-1]], axis=0)
+    return order, new
+
+
+class Dealt(NamedTuple):
+    """What a chunk asks of the parts: rows of its arrays in the order sent, their parts, and rows known to be later copies."""
+
+    rows: np.ndarray
+    part: np.ndarray
+    later: np.ndarray
+
+
+def _deal(keys: list[np.ndarray], ranks: np.ndarray, parts: int) -> Dealt:
+    """The first row of each key in this chunk, by part; other rows have an earlier copy here and need not travel."""
+    order, new = _groups(*keys, ranks)
+    rows = np.sort(order[new])
+    part = (keys[0][rows] % np.uint64(parts)).astype(np.int64)
+    by_part = np.argsort(part, kind="stable")
+    return Dealt(rows[by_part], part[by_part], order[~new])
+
+
+def _pieces(chunk: str, dealt: Dealt, parts: int, **columns: np.ndarray) -> pa.RecordBatch:
+    edges = np.flatnonzero(np.diff(dealt.part, prepend=-1, append=parts))
+    spans = list(zip(edges[:-1], edges[1:]))
+    packed = [wordshuffle.pack(**{n: pa.array(c[dealt.rows[a:b]]) for n, c in columns.items()}) for a, b in spans]
+    return pa.record_batch([pa.array([chunk] * len(spans), pa.string()), pa.array([int(dealt.part[a]) for a, _ in spans], pa.int32()),
+                            pa.array(packed, pa.binary())], names=["chunk", "part", "payload"])
+
+
+def _answered(judge: Callable[..., np.ndarray], *names: str) -> Callable[[pa.Table], pa.Table]:
+    """Answer what all chunks sent to one part: ``judge`` gets the named columns in chunk order and returns a code per row."""
+
+    def answer(table: pa.Table) -> pa.Table:
+        table = table.sort_by("chunk")
+        sent = [wordshuffle.unpack(p.as_py()) for p in table.column("payload")]
+        codes = judge(*(np.concatenate([t.column(c).to_numpy() for t in sent]) for c in names)).astype(np.uint8)
+        ends = np.cumsum([t.num_rows for t in sent])
+        back = [wordshuffle.pack(code=pa.array(codes[end - t.num_rows:end])) for end, t in zip(ends, sent)]
+        return table.set_column(2, "payload", pa.array(back, pa.binary()))
+
+    return answer
+
+
+def _judge_runs(anchor: np.ndarray, text: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    order, new = _groups(anchor, text, ids)
+    group = np.cumsum(np.diff(anchor[order], prepend=anchor[order[:1]]) != 0)
+    kinds = np.bincount(group, weights=new)
+    codes = np.empty(len(order), np.uint8)
+    codes[order] = np.where(~new, _EARLIER, np.where(kinds[group] > 1, _EDGE, _ONCE))
+    return codes
+
+
+def _judge_windows(window: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    order, new = _groups(window, ids)
+    codes = np.empty(len(order), np.uint8)
+    codes[order] = ~new
+    return codes
+
+
+def _codes(payloads: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint8), *(wordshuffle.unpack(p).column("code").to_numpy() for p in payloads)])
 
 
 def _covered(starts: np.ndarray, size: int) -> np.ndarray:
-    steps = np.bincount(starts, minlength=size + 1)[:size + 1] - np.bincount(starts + LENGTH, minlength=size + 1)[:size + 1]
+    """Which of ``size`` bytes lie in a window that begins at one of ``starts``."""
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(starts + LENGTH, minlength=size + 1)
     return np.cumsum(steps)[:size] > 0
 
 
@@ -56,55 +170,69 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ship_package(docs.sparkSession)
     own = wordshuffle.id_and_text(docs, id_col, text_col).withColumn("id", F.col("id").cast("long"))
     parts = 4 * wordshuffle.default_parts(docs)
-    pieces = "chunk string, part int, payload binary"
 
-    def dealt(batches):
+    def run_ranks(runs: Runs, ids: pa.Array, data: list[bytes]) -> np.ndarray:
+        owner = np.searchsorted(np.cumsum([len(d) for d in data]), runs.starts[runs.first], side="right")
+        return ids.fill_null(-2**63).to_numpy(zero_copy_only=False)[owner]
+
+    def dealt_runs(runs: Runs, ranks: np.ndarray) -> Dealt:
+        return _deal([runs.anchor, runs.text], ranks, parts)
+
+    def send_runs(batches):
         for chunk, ids, texts in wordshuffle.text_chunks(batches, CHUNK_BYTES):
             data = [t.encode() for t in texts]
-            starts, hashes, part = _suffixes(data, parts)
-            owner = np.searchsorted(np.cumsum([len(d) for d in data]), starts, side="right")
-            ranks = ids.fill_null(-2**63).to_numpy()[owner]
-            edges = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
-            rows = [(int(part[a]), wordshuffle.pack(hash=pa.array(hashes[a:b]), id=pa.array(ranks[a:b]))) for a, b in zip(edges[:-1], edges[1:])]
-            yield pa.record_batch([pa.array([chunk] * len(rows), pa.string()), pa.array([r[0] for r in rows], pa.int32()),
-                                   pa.array([r[1] for r in rows], pa.binary())], names=["chunk", "part", "payload"])
-
-    def earlier(table: pa.Table) -> pa.Table:
-        table = table.sort_by("chunk")
-        sent = [wordshuffle.unpack(p.as_py()) for p in table.column("payload")]
-        hashes, ids = (np.concatenate([t.column(c).to_numpy() for t in sent]) for c in ("hash", "id"))
-        order = np.lexsort((ids, hashes))
-        later = np.zeros(len(order), bool)
-        later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
-        ends = np.cumsum([t.num_rows for t in sent])
-        bits = [zlib.compress(np.packbits(later[end - t.num_rows:end]).tobytes(), 1) for end, t in zip(ends, sent)]
-        return table.set_column(2, "payload", pa.array(bits, pa.binary()))
+            runs = _runs(data)
+            ranks = run_ranks(runs, ids, data)
+            yield _pieces(chunk, dealt_runs(runs, ranks), parts, anchor=runs.anchor, text=runs.text, id=ranks)
 
-    def texts_of(batches):
+    def send_texts(batches):
         for chunk, ids, texts in wordshuffle.text_chunks(batches, CHUNK_BYTES):
             yield pa.record_batch([pa.array([chunk]), pa.array([-1], pa.int32()), pa.array([wordshuffle.pack(id=ids, text=pa.array(texts, pa.string()))])],
                                   names=["chunk", "part", "payload"])
 
-    def whole(table: pa.Table) -> pa.Table:
+    def judged(table: pa.Table):
+        """Ids and texts of a chunk, starts of windows known to repeat, then start, hash and id of those that its runs leave open."""
         table = table.sort_by("part")
-        sent = wordshuffle.unpack(table.column("payload")[0].as_py())
-        data = [t.encode() for t in sent.column("text").to_pylist()]
-        starts, _, part = _suffixes(data, parts)
-        sizes = np.bincount(part, minlength=parts)
-        flags = [np.unpackbits(np.frombuffer(zlib.decompress(b.as_py()), np.uint8))[:sizes[p.as_py()]]
-                 for p, b in zip(table.column("part")[1:], table.column("payload")[1:])]
-        gone = _covered(starts[np.concatenate(flags).astype(bool)] if flags else starts, sum(map(len, data)))
+        payloads, order = table.column("payload").to_pylist(), table.column("part").to_numpy()
+        sent = wordshuffle.unpack(payloads[0])
+        ids, data = sent.column("id").combine_chunks(), [t.encode() for t in sent.column("text").to_pylist()]
+        runs = _runs(data)
+        ranks = run_ranks(runs, ids, data)
+        dealt = dealt_runs(runs, ranks)
+        codes = _codes([p for p, k in zip(payloads, order) if 0 <= k < parts])
+        if len(codes) != len(dealt.rows):
+            raise RuntimeError("the documents changed between two scans; store them before this step")
+        later = np.concatenate([dealt.later, dealt.rows[codes == _EARLIER]])
+        edge = np.sort(dealt.rows[codes == _EDGE])
+        settled = runs.starts[_windows(runs.first[later], runs.size[later])]
+        unsettled = runs.starts[_windows(runs.first[edge], runs.size[edge])]
+        hashes, owners = _hashed(runs.sums, unsettled, unsettled + LENGTH), np.repeat(ranks[edge], runs.size[edge])
+        rest = _codes([p for p, k in zip(payloads, order) if k >= parts])
+        return ids, data, settled, unsettled, hashes, owners, _deal([hashes], owners, parts), rest
+
+    def send_windows(table: pa.Table) -> pa.Table:
+        *_, hashes, ranks, asked, _ = judged(table)
+        return pa.Table.from_batches([_pieces(table.column("chunk")[0].as_py(), asked, parts, window=hashes, id=ranks)])
+
+    def whole(table: pa.Table) -> pa.Table:
+        ids, data, settled, starts, _, _, asked, codes = judged(table)
+        again = np.concatenate([asked.later, asked.rows[codes.astype(bool)]])
+        gone = _covered(np.concatenate([settled, starts[again]]), sum(map(len, data)))
         rows, at = [], 0
         for text in data:
             own = gone[at:at + len(text)]
             at += len(text)
             rows.append((len(text), int(own.sum()), int((np.diff(own.astype(np.int8), prepend=0) == 1).sum()), np.frombuffer(text, np.uint8)[~own].tobytes()))
-        return pa.table([sent.column("id"), *(pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
+        return pa.table([ids, *(pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
                         names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    bits = own.mapInArrow(dealt, pieces).groupBy("part").applyInArrow(earlier, pieces)
-    both = bits.unionByName(own.mapInArrow(texts_of, pieces))
-    return both.groupBy("chunk").applyInArrow(whole, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumnRenamed("id", id_col)
+    texts = own.mapInArrow(send_texts, _PIECES)
+    about_runs = own.mapInArrow(send_runs, _PIECES).groupBy("part").applyInArrow(_answered(_judge_runs, "anchor", "text", "id"), _PIECES)
+    known = stored(about_runs, "repeated_runs").unionByName(texts)
+    windows = known.groupBy("chunk").applyInArrow(send_windows, _PIECES)
+    about_windows = windows.groupBy("part").applyInArrow(_answered(_judge_windows, "window", "id"), _PIECES).withColumn("part", F.col("part") + parts)
+    found = known.unionByName(about_windows).groupBy("chunk").applyInArrow(whole, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return found.withColumnRenamed("id", id_col)
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
