@@ -33,23 +33,20 @@ from sluice.tables import read_table, ship_package, stored
 LENGTH = 100
 SEED = 50
 CHUNK_BYTES = 2 << 20
+# Windows hashed at a time, few enough for their arrays to stay in the processor's cache.
+BLOCK = 1 << 15
 _PIECES = "chunk string, part int, payload binary"
 _ONCE, _EARLIER, _EDGE = 0, 1, 2
 
 
 class Runs(NamedTuple):
-    """Runs of one chunk (first window, windows, anchor hash and text hash of each), all windows' starts, running byte sums."""
+    """Runs of one chunk: start byte, number of windows, anchor hash and text hash of each, and the hash of every window by start."""
 
-    first: np.ndarray
+    begin: np.ndarray
     size: np.ndarray
     anchor: np.ndarray
     text: np.ndarray
-    starts: np.ndarray
-    sums: np.ndarray
-
-
-def _hashed(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    return _mixed((sums[end] - sums[start]) * _power_tables(len(sums))[1][start] + (end - start).astype(np.uint64))
+    windows: np.ndarray
 
 
 def _leftmost_smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -63,27 +60,39 @@ def _leftmost_smallest(values: np.ndarray, width: int) -> np.ndarray:
     return place
 
 
+def _block_runs(data: np.ndarray, whole: np.ndarray) -> Runs:
+    """Runs among the windows of ``data`` that ``whole`` marks as lying in one document."""
+    power, inverse = _power_tables(len(data) + 1)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[data] * power[:len(data)], dtype=np.uint64)])
+    seeds = _mixed((sums[SEED:] - sums[:-SEED]) * inverse[:len(data) - SEED + 1])
+    windows = _mixed((sums[LENGTH:] - sums[:-LENGTH]) * inverse[:len(data) - LENGTH + 1])
+    anchors = np.where(whole, _leftmost_smallest(seeds, LENGTH - SEED + 1), -1)
+    begin = np.flatnonzero(np.diff(anchors, prepend=-1))
+    size = np.diff(begin, append=len(anchors))
+    begin, size = begin[whole[begin]], size[whole[begin]]
+    end, place = begin + size - 1 + LENGTH, anchors[begin]
+    text = _mixed((sums[end] - sums[begin]) * inverse[begin] + size.astype(np.uint64)) ^ _mixed((place - begin + 1).astype(np.uint64))
+    return Runs(begin, size, seeds[place], text, windows)
+
+
 def _runs(data: list[bytes]) -> Runs:
     joined = np.frombuffer(b"".join(data), np.uint8)
-    sizes = np.array([len(t) for t in data], np.int64)
-    power, inverse = _power_tables(len(joined) + 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[joined] * power[:len(joined)], dtype=np.uint64)])
-    starts = np.flatnonzero(np.arange(len(joined)) + LENGTH <= np.repeat(np.cumsum(sizes), sizes))
-    if not len(starts):
-        none, hashes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        return Runs(none, none, hashes, hashes, none, sums)
-    seeds = _mixed((sums[SEED:] - sums[:-SEED]) * inverse[:len(joined) - SEED + 1])
-    anchors = _leftmost_smallest(seeds, LENGTH - SEED + 1)[starts]
-    first = np.flatnonzero(np.diff(anchors, prepend=-1))
-    size = np.diff(first, append=len(starts))
-    begin, end = starts[first], starts[first + size - 1] + LENGTH
-    text = _hashed(sums, begin, end) ^ _mixed((anchors[first] - begin + 1).astype(np.uint64))
-    return Runs(first, size, seeds[anchors[first]], text, starts, sums)
-
-
-def _windows(first: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """All window numbers of the given runs."""
-    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+    whole, at = np.ones(len(joined), bool), 0
+    for text in data:
+        whole[max(at, at + len(text) - LENGTH + 1):at + len(text)] = False
+        at += len(text)
+    none, hashes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    found = [Runs(none, none, hashes, hashes, hashes)]
+    for start in range(0, len(joined) - LENGTH + 1, BLOCK):
+        block = joined[start:start + BLOCK + LENGTH - 1]
+        runs = _block_runs(block, whole[start:start + len(block) - LENGTH + 1])
+        found.append(runs._replace(begin=runs.begin + start))
+    return Runs(*map(np.concatenate, zip(*found)))
+
+
+def _windows(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Start bytes of all windows of the given runs."""
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
 def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,23 +120,25 @@ def _deal(keys: list[np.ndarray], ranks: np.ndarray, parts: int) -> Dealt:
     return Dealt(rows[by_part], part[by_part], order[~new])
 
 
-def _pieces(chunk: str, dealt: Dealt, parts: int, **columns: np.ndarray) -> pa.RecordBatch:
+def _pieces(chunk: str, dealt: Dealt, parts: int, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row per part with the dealt rows of ``columns`` (64 bits each), one column after the other."""
     edges = np.flatnonzero(np.diff(dealt.part, prepend=-1, append=parts))
     spans = list(zip(edges[:-1], edges[1:]))
-    packed = [wordshuffle.pack(**{n: pa.array(c[dealt.rows[a:b]]) for n, c in columns.items()}) for a, b in spans]
+    table = np.stack([c[dealt.rows].view(np.int64) for c in columns])
     return pa.record_batch([pa.array([chunk] * len(spans), pa.string()), pa.array([int(dealt.part[a]) for a, _ in spans], pa.int32()),
-                            pa.array(packed, pa.binary())], names=["chunk", "part", "payload"])
+                            pa.array([table[:, a:b].tobytes() for a, b in spans], pa.binary())], names=["chunk", "part", "payload"])
 
 
-def _answered(judge: Callable[..., np.ndarray], *names: str) -> Callable[[pa.Table], pa.Table]:
-    """Answer what all chunks sent to one part: ``judge`` gets the named columns in chunk order and returns a code per row."""
+def _answered(judge: Callable[..., np.ndarray], columns: int) -> Callable[[pa.Table], pa.Table]:
+    """Answer what all chunks sent to one part: ``judge`` gets the columns in chunk order and returns a code per row."""
 
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
-        sent = [wordshuffle.unpack(p.as_py()) for p in table.column("payload")]
-        codes = judge(*(np.concatenate([t.column(c).to_numpy() for t in sent]) for c in names)).astype(np.uint8)
-        ends = np.cumsum([t.num_rows for t in sent])
-        back = [wordshuffle.pack(code=pa.array(codes[end - t.num_rows:end])) for end, t in zip(ends, sent)]
+        sent = [np.frombuffer(p, np.int64).reshape(columns, -1) for p in table.column("payload").to_pylist()]
+        *hashes, ids = np.concatenate(sent, axis=1)
+        codes = judge(*(h.view(np.uint64) for h in hashes), ids).astype(np.uint8)
+        ends = np.cumsum([t.shape[1] for t in sent])
+        back = [codes[end - t.shape[1]:end].tobytes() for end, t in zip(ends, sent)]
         return table.set_column(2, "payload", pa.array(back, pa.binary()))
 
     return answer
@@ -149,14 +160,10 @@ def _judge_windows(window: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return codes
 
 
-def _codes(payloads: list[bytes]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint8), *(wordshuffle.unpack(p).column("code").to_numpy() for p in payloads)])
-
-
-def _covered(starts: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` bytes lie in a window that begins at one of ``starts``."""
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(starts + LENGTH, minlength=size + 1)
-    return np.cumsum(steps)[:size] > 0
+def _covered(begin: np.ndarray, size: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` bytes lie in one of ``size`` windows from ``begin`` on."""
+    steps = np.bincount(begin, minlength=length + 1) - np.bincount(begin + size - 1 + LENGTH, minlength=length + 1)
+    return np.cumsum(steps)[:length] > 0
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,10 +176,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     ship_package(docs.sparkSession)
     own = wordshuffle.id_and_text(docs, id_col, text_col).withColumn("id", F.col("id").cast("long"))
-    parts = 4 * wordshuffle.default_parts(docs)
+    parts = wordshuffle.default_parts(docs)
 
     def run_ranks(runs: Runs, ids: pa.Array, data: list[bytes]) -> np.ndarray:
-        owner = np.searchsorted(np.cumsum([len(d) for d in data]), runs.starts[runs.first], side="right")
+        owner = np.searchsorted(np.cumsum([len(d) for d in data]), runs.begin, side="right")
         return ids.fill_null(-2**63).to_numpy(zero_copy_only=False)[owner]
 
     def dealt_runs(runs: Runs, ranks: np.ndarray) -> Dealt:
@@ -183,7 +190,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             data = [t.encode() for t in texts]
             runs = _runs(data)
             ranks = run_ranks(runs, ids, data)
-            yield _pieces(chunk, dealt_runs(runs, ranks), parts, anchor=runs.anchor, text=runs.text, id=ranks)
+            yield _pieces(chunk, dealt_runs(runs, ranks), parts, runs.anchor, runs.text, ranks)
 
     def send_texts(batches):
         for chunk, ids, texts in wordshuffle.text_chunks(batches, CHUNK_BYTES):
@@ -191,7 +198,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                   names=["chunk", "part", "payload"])
 
     def judged(table: pa.Table):
-        """Ids and texts of a chunk, starts of windows known to repeat, then start, hash and id of those that its runs leave open."""
+        """Ids and texts of a chunk, runs known to repeat, then start, hash and id of the windows that its runs leave open."""
         table = table.sort_by("part")
         payloads, order = table.column("payload").to_pylist(), table.column("part").to_numpy()
         sent = wordshuffle.unpack(payloads[0])
@@ -199,25 +206,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         runs = _runs(data)
         ranks = run_ranks(runs, ids, data)
         dealt = dealt_runs(runs, ranks)
-        codes = _codes([p for p, k in zip(payloads, order) if 0 <= k < parts])
+        codes = np.frombuffer(b"".join(p for p, k in zip(payloads, order) if 0 <= k < parts), np.uint8)
         if len(codes) != len(dealt.rows):
             raise RuntimeError("the documents changed between two scans; store them before this step")
         later = np.concatenate([dealt.later, dealt.rows[codes == _EARLIER]])
         edge = np.sort(dealt.rows[codes == _EDGE])
-        settled = runs.starts[_windows(runs.first[later], runs.size[later])]
-        unsettled = runs.starts[_windows(runs.first[edge], runs.size[edge])]
-        hashes, owners = _hashed(runs.sums, unsettled, unsettled + LENGTH), np.repeat(ranks[edge], runs.size[edge])
-        rest = _codes([p for p, k in zip(payloads, order) if k >= parts])
-        return ids, data, settled, unsettled, hashes, owners, _deal([hashes], owners, parts), rest
+        unsettled = _windows(runs.begin[edge], runs.size[edge])
+        hashes, owners = runs.windows[unsettled], np.repeat(ranks[edge], runs.size[edge])
+        rest = np.frombuffer(b"".join(p for p, k in zip(payloads, order) if k >= parts), np.uint8)
+        return ids, data, (runs.begin[later], runs.size[later]), unsettled, hashes, owners, _deal([hashes], owners, parts), rest
 
     def send_windows(table: pa.Table) -> pa.Table:
         *_, hashes, ranks, asked, _ = judged(table)
-        return pa.Table.from_batches([_pieces(table.column("chunk")[0].as_py(), asked, parts, window=hashes, id=ranks)])
+        return pa.Table.from_batches([_pieces(table.column("chunk")[0].as_py(), asked, parts, hashes, ranks)])
 
     def whole(table: pa.Table) -> pa.Table:
-        ids, data, settled, starts, _, _, asked, codes = judged(table)
-        again = np.concatenate([asked.later, asked.rows[codes.astype(bool)]])
-        gone = _covered(np.concatenate([settled, starts[again]]), sum(map(len, data)))
+        ids, data, (begin, size), starts, _, _, asked, codes = judged(table)
+        again = starts[np.concatenate([asked.later, asked.rows[codes.astype(bool)]])]
+        gone = _covered(np.concatenate([begin, again]), np.concatenate([size, np.ones_like(again)]), sum(map(len, data)))
         rows, at = [], 0
         for text in data:
             own = gone[at:at + len(text)]
@@ -227,10 +233,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     texts = own.mapInArrow(send_texts, _PIECES)
-    about_runs = own.mapInArrow(send_runs, _PIECES).groupBy("part").applyInArrow(_answered(_judge_runs, "anchor", "text", "id"), _PIECES)
+    about_runs = own.mapInArrow(send_runs, _PIECES).groupBy("part").applyInArrow(_answered(_judge_runs, 3), _PIECES)
     known = stored(about_runs, "repeated_runs").unionByName(texts)
     windows = known.groupBy("chunk").applyInArrow(send_windows, _PIECES)
-    about_windows = windows.groupBy("part").applyInArrow(_answered(_judge_windows, "window", "id"), _PIECES).withColumn("part", F.col("part") + parts)
+    about_windows = windows.groupBy("part").applyInArrow(_answered(_judge_windows, 2), _PIECES).withColumn("part", F.col("part") + parts)
     found = known.unionByName(about_windows).groupBy("chunk").applyInArrow(whole, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return found.withColumnRenamed("id", id_col)
 
