@@ -50,14 +50,14 @@ class Runs(NamedTuple):
 
 
 def _leftmost_smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """For every full window of ``width`` values, the place of its smallest one."""
-    place, span = np.arange(len(values), dtype=np.int32), 1
+    """For every full window of ``width`` values, the place of its smallest one by the upper 48 bits; the lower 16 carry the place."""
+    low = np.uint64(0xFFFF)
+    best, span = (values & ~low) | np.arange(len(values), dtype=np.uint64), 1
     while span < width:
         step = min(span, width - span)
-        left, right = place[:-step], place[step:]
-        place = np.where(values[left] <= values[right], left, right)
+        best = np.minimum(best[:-step], best[step:])
         span += step
-    return place
+    return (best & low).astype(np.int64)
 
 
 def _block_runs(data: np.ndarray, whole: np.ndarray) -> Runs:
