@@ -53,6 +53,16 @@ def test_repeated_header_names_keep_every_value(spark):
     assert json.loads(got._rescued_data) == {"NOTE": "a", "_c2": "b", "objectid": "2", "_c5": "3"}
 
 
+def test_select_list_is_that_of_the_silver_table():
+    from sluice.plans import flow_jobs
+
+    # A made-up flow spec for the test.
+    lists = [{"target_table": "other", "select_exp": ["DEPTH"]}, {"target_table": "s", "select_exp": ["OBJECTID"]}]
+    row = {"data_flow_id": "1", "data_flow_group": "A", "onboarding": json.dumps({"silver_table": "s"}),
+           "silver_transformations": json.dumps(lists), "silver_expectations": None, "bronze_expectations": None}
+    assert flow_jobs.parse_spec(row).select_exp == ["OBJECTID"]
+
+
 def test_flow_spec_check_codes(spark, scratch):
     import os
 
