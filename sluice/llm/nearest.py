@@ -45,14 +45,16 @@ def _clusters(rows: np.ndarray, k: int) -> np.ndarray:
 
 def fit_tree(sample: np.ndarray, total: int) -> tuple[Node, int]:
     """A tree with a leaf size and a number of leaves that both grow with the root of ``total``, and that number."""
-    leaves, size = 0, 4 * total**0.5
+    leaves, size = 0, max(BRANCHES, 4 * len(sample) / max(1, total) ** 0.5)
 
     def grow(rows: np.ndarray) -> Node:
         nonlocal leaves
         node = Node(rows.mean(axis=0))
-        if len(rows) > max(BRANCHES, size * len(sample) / total):
-            near = _clusters(rows, BRANCHES)
-            groups = [rows[near == i] for i in range(BRANCHES) if (near == i).any()]
+        # No more branches than fill a leaf each: leaves would otherwise multiply by BRANCHES at certain sizes.
+        branches = min(BRANCHES, int(np.ceil(len(rows) / size)))
+        if branches > 1:
+            near = _clusters(rows, branches)
+            groups = [rows[near == i] for i in range(branches) if (near == i).any()]
             if len(groups) > 1:
                 node.children = [grow(g) for g in groups]
                 return node
