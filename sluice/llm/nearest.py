@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample; every vector is placed in a leaf. A
 query opens leaves best first through a priority queue. How many it opens is
 calibrated: for sample queries the true neighbours are found by comparing with
 every vector, and visits are widened until enough of them lie in opened leaves.
-Leaves are compared in blocks, so a crowded leaf is spread over many tasks.
+Neighbouring small leaves share a block, so that a query is sent, and answers,
+once per block; a crowded leaf is spread over many blocks.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ SAMPLE, CALIBRATION = 20_000, 200
 BRANCHES = 8
 #: Share of true neighbours that opened leaves must hold on the calibration queries.
 RECALL = 0.97
-#: Vectors or queries of one leaf that meet in one task, about.
-BLOCK = 4000
+#: Vectors or queries that meet in one task, about.
+BLOCK = 8000
 
 
 @dataclass
@@ -142,38 +143,72 @@ def _search(usable: DataFrame, asked: DataFrame, total: int, k: int, recall: flo
     asked = asked.dropDuplicates(["id"])
     visits = _calibrated(items, asked, tree, leaves, k, recall)
 
+    # One row per leaf: the tree was fitted on a bounded sample, so their number is bounded too.
+    shelf_of, parts = _shelves(dict(items.groupBy("leaf").count().toPandas().itertuples(index=False)), leaves)
+
     def opened(batches):
         for batch in batches:
-            found = [open_leaves(shared.value, q, visits) for q in _matrix(batch.column(1))]
-            yield pa.record_batch([*batch.columns, pa.array(found, pa.list_(pa.int32()))], names=["id", "vector", "leaves"])
-
-    visiting = asked.mapInArrow(opened, "id bigint, vector array<double>, leaves array<int>").withColumn("leaf", F.explode("leaves")).drop("leaves")
-    blocks = lambda df, name: df.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    grid = blocks(items, "v").join(blocks(visiting, "q"), "leaf")
+            at, shelves, found = [], [], []
+            for row, query in enumerate(_matrix(batch.column(1))):
+                chosen = np.sort(open_leaves(shared.value, query, visits))
+                for group in np.split(chosen, np.flatnonzero(np.diff(shelf_of[chosen])) + 1):
+                    at.append(row)
+                    shelves.append(shelf_of[group[0]])
+                    found.append(group)
+            yield pa.record_batch([*(c.take(pa.array(at, pa.int64())) for c in batch.columns), pa.array(shelves, pa.int32()), pa.array(found, pa.list_(pa.int32()))],
+                                  names=["id", "vector", "shelf", "leaves"])
+
+    sizes = spark.createDataFrame(list(enumerate(parts)), "shelf int, v int")
+    visiting = asked.mapInArrow(opened, "id bigint, vector array<double>, shelf int, leaves array<int>")
+    grid = visiting.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("q")).join(sizes, "shelf")
     block = lambda own, other, key: [F.pmod(F.xxhash64(key), own).cast("int").alias(f"{own}_at"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_at")]
-    left = visiting.join(grid, "leaf").select("leaf", "id", "vector", *block("q", "v", "id"))
-    right = items.join(grid, "leaf").select("leaf", "ids", "vector", *block("v", "q", "vector"))
+    left = visiting.join(grid, "shelf").select("shelf", "id", "vector", "leaves", *block("q", "v", "id"))
+    shelved = items.join(spark.createDataFrame(list(enumerate(shelf_of.tolist())), "leaf int, shelf int"), "leaf")
+    right = shelved.join(grid, "shelf").select("shelf", "leaf", "ids", "vector", *block("v", "q", "vector"))
 
     def compared(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        if not queries.num_rows or not vectors.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        owners, ids, rows = queries.column("id").to_pylist(), vectors.column("ids").to_pylist(), []
-        matrix, against = _matrix(queries.column("vector")), _matrix(vectors.column("vector"))
-        for at in range(0, len(matrix), 256):
-            for q, v, s in zip(*_best(matrix[at:at + 256], against, k + 1)):
-                rows += [(owners[at + q], i, s) for i in ids[v] if i != owners[at + q]]
-        own, other, score = (np.array(c) for c in zip(*rows)) if rows else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if queries.num_rows and vectors.num_rows:
+            owners, matrix, against = queries.column("id").to_numpy(), _matrix(queries.column("vector")), _matrix(vectors.column("vector"))
+            lists, opens = vectors.column("ids").combine_chunks(), queries.column("leaves").combine_chunks()
+            ids, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            starts, leaf = np.cumsum(lengths) - lengths, vectors.column("leaf").to_numpy()
+            asking, wanted = np.repeat(np.arange(len(matrix)), opens.value_lengths().to_numpy()), opens.flatten().to_numpy()
+            for one in np.unique(leaf):
+                members, visitors = np.flatnonzero(leaf == one), asking[wanted == one]
+                for at in range(0, len(visitors), 256):
+                    some = visitors[at:at + 256]
+                    q, v, score = _best(matrix[some], against[members], k + 1)
+                    many = lengths[members[v]]
+                    step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                    hits.append((np.repeat(owners[some[q]], many), ids[np.repeat(starts[members[v]], many) + step], np.repeat(score, many)))
+        own, other, score = (np.concatenate(c) for c in zip(*hits))
         order = np.lexsort((other, -score, own))
-        own = own[order]
-        rank = np.arange(len(own)) - np.searchsorted(own, own)
-        keep = order[rank < k]
-        return pa.table({"query_id": own[rank < k], "vec_id": other[keep], "score": score[keep]})
+        order = order[own[order] != other[order]]
+        sorted_own = own[order]
+        keep = order[np.arange(len(order)) - np.searchsorted(sorted_own, sorted_own) < k]
+        return pa.table({"query_id": own[keep], "vec_id": other[keep], "score": score[keep]})
 
-    keys = ["leaf", "q_at", "v_at"]
+    keys = ["shelf", "q_at", "v_at"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compared, "query_id bigint, vec_id bigint, score double")
     return _ranked(found, k)
 
 
+def _shelves(sizes: dict[int, int], leaves: int) -> tuple[np.ndarray, list[int]]:
+    """The shelf of each leaf, and into how many blocks each shelf is split.
+
+    Neighbouring leaves share a shelf while they fit a block together.
+    """
+    shelf_of, held = np.zeros(leaves, np.int32), [0]
+    for leaf in range(leaves):
+        size = sizes.get(leaf, 0)
+        if held[-1] and held[-1] + size > BLOCK:
+            held.append(0)
+        held[-1] += size
+        shelf_of[leaf] = len(held) - 1
+    return shelf_of, [max(1, -(-n // BLOCK)) for n in held]
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     from pyspark.sql import Window
 
