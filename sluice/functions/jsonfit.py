@@ -29,6 +29,16 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def only_value(text: Column, ddl: str) -> Column:
+    """Text that holds exactly one JSON value, read as type ``ddl``; null for anything else.
+
+    ``from_json`` ignores what follows the first value, so the text is read as
+    the sole element of an array inside an object that has to end properly.
+    """
+    whole = F.from_json(F.concat(F.lit('{"only":['), text, F.lit('],"end":true}')), f"only ARRAY<{ddl}>, end BOOLEAN", STRICT_JSON)
+    return F.when(whole.getField("end") & (F.size(whole.getField("only")) == 1), F.get(whole.getField("only"), F.lit(0)))
+
+
 def member(v: Column, name: str) -> Column:
     """Object member ``name`` (exact case) as VARIANT, null if absent."""
     return F.try_variant_get(v, f"$.{name}", "variant")

@@ -88,7 +88,7 @@ def envelope_leaves_ddl() -> str:
     JSON type), numeric leaves typed by the reader."""
     img = J.leaves_ddl(IMAGE_FIELDS)
     src = J.leaves_ddl(SOURCE_FIELDS)
-    return f"payload STRUCT<after: {img}, before: {img}, op: VARIANT, source: {src}, ts_ms: BIGINT>"
+    return f"STRUCT<payload: STRUCT<after: {img}, before: {img}, op: VARIANT, source: {src}, ts_ms: BIGINT>>"
 
 
 _ENVELOPE_LEAVES = envelope_leaves_ddl()
@@ -107,14 +107,9 @@ def parse_changes(df: DataFrame, value_col: str = "value", keep: list[str] | Non
     JSON type can be checked, numeric leaves are typed by the reader (which is
     strict for integers), and NaN or infinity from quoted text become null.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.isStreaming is False and df.rdd.getNumPartitions() < cores:
-        # Parsing is CPU-bound: spread a small input over every core.
-        df = df.repartition(cores)
     parsed = df.select(
         *(keep or []),
-        F.from_json(F.col(value_col), _ENVELOPE_LEAVES, J.STRICT_JSON).getField("payload").alias("_p"),
+        J.only_value(F.col(value_col), _ENVELOPE_LEAVES).getField("payload").alias("_p"),
     )
     p = F.col("_p")
     flag = [p.isNotNull().alias("_payload_object")] if with_payload_flag else []
@@ -214,8 +209,8 @@ def next_in_order(df: DataFrame, keys: list[str], value: str, out: str, bucket:
     b = df.withColumn("_bucket", bucket)
     order = [F.col("updated_ts").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in LOG_POSITION]]
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    b = b.withColumn("_next_in", F.lead(F.col(value)).over(within))
-    firsts = b.groupBy(*keys, "_bucket").agg(F.min_by(F.col(value), order_key()).alias("_first"))
+    b = b.withColumn("_next_in", F.lead(F.struct(value)).over(within))
+    firsts = b.groupBy(*keys, "_bucket").agg(F.min_by(F.struct(value), order_key()).alias("_first"))
     across = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc_nulls_first())
     firsts = firsts.withColumn("_next_bucket_first", F.lead("_first").over(across)).drop("_first")
     firsts = firsts.select(*[F.col(k).alias(f"_f_{k}") for k in keys], F.col("_bucket").alias("_f_bucket"),
@@ -223,7 +218,8 @@ def next_in_order(df: DataFrame, keys: list[str], value: str, out: str, bucket:
     # Null-safe on the bucket: the null bucket holds rows without a timestamp.
     cond = [b[k] == firsts[f"_f_{k}"] for k in keys] + [b["_bucket"].eqNullSafe(firsts["_f_bucket"])]
     joined = b.join(firsts, on=cond, how="left").drop(*[f"_f_{k}" for k in keys], "_f_bucket")
-    return joined.withColumn(out, F.coalesce(F.col("_next_in"), F.col("_next_bucket_first"))).drop(
+    # Structs tell "no next row" from a next row whose value is null.
+    return joined.withColumn(out, F.coalesce("_next_in", "_next_bucket_first").getField(value)).drop(
         "_bucket", "_next_in", "_next_bucket_first"
     )
 

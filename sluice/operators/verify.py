@@ -12,10 +12,10 @@ verdict is a mapping with ``document_id``, ``similarity_score``,
 over tasks, each task calls the model in sub-batches with bounded concurrency,
 and every verdict is validated (missing, malformed, wrong document id or a
 confidence outside [0, 1] gives ``valid = false`` with null confidence and
-reason).  When ``store_dir`` is given, each input batch's verdicts (thousands
-of pairs) are written to shared storage under a key derived from its pairs
-before they are returned, so a retried task reads them back instead of
-calling the model again.
+reason).  When ``store_dir`` is given, the verdicts of each call are written to
+shared storage under a key derived from its pairs, so a retried task reads them
+back instead of calling the model again.  A verifier that keeps failing fails
+the task; an outage is never stored as a verdict.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import time
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Iterator
 
@@ -129,16 +130,25 @@ def validate(verdict, resolved_id: int) -> tuple[float | None, str | None, bool]
         return None, None, False
 
 
+#: Calls of the verifier for one group of pairs before its error fails the task.
+CALL_ATTEMPTS = 3
+
+
 def _batch_key(batch: pd.DataFrame) -> str:
     ids = sorted(zip(batch["unresolved_id"].tolist(), batch["resolved_id"].tolist()))
     return hashlib.sha1(json.dumps(ids).encode()).hexdigest()
 
 
 def _judge(verifier: Verifier, batch: pd.DataFrame) -> pd.DataFrame:
-    try:
-        raw = list(verifier(batch))
-    except Exception:
-        raw = []
+    for attempt in range(1, CALL_ATTEMPTS + 1):
+        try:
+            raw = list(verifier(batch))
+            break
+        except Exception:
+            # An outage is no verdict: the task fails and repeats only the calls that are not stored.
+            if attempt == CALL_ATTEMPTS:
+                raise
+            time.sleep(attempt)
     raw += [None] * (len(batch) - len(raw))
     checked = [validate(v, rid) for v, rid in zip(raw, batch["resolved_id"].tolist())]
     return pd.DataFrame(
@@ -154,8 +164,8 @@ def _judge(verifier: Verifier, batch: pd.DataFrame) -> pd.DataFrame:
 
 
 def _stored(store_dir: str | None, judge_batch):
-    """Wrap ``judge_batch`` so each input batch's verdicts are stored before use
-    and read back when the same batch is judged again (a retried task)."""
+    """Wrap ``judge_batch`` so the verdicts of each call are stored before use
+    and read back when the same pairs are judged again (a retried task)."""
     if not store_dir:
         return judge_batch
 
@@ -198,6 +208,9 @@ def verify_pairs(
     )
     n = staged.count()
     staged = staged.repartition(max(1, math.ceil(n / pairs_per_task)), "unresolved_id", "resolved_id")
+    # A retried task must form the same groups of pairs to find their stored verdicts.
+    staged = staged.sortWithinPartitions("unresolved_id", "resolved_id")
+    judge_call = _stored(store_dir, lambda c: _judge(verifier, c))
 
     def judge_all(b: pd.DataFrame) -> pd.DataFrame:
         b = b.sort_values(["unresolved_id", "resolved_id"]).reset_index(drop=True)
@@ -209,14 +222,12 @@ def verify_pairs(
         ]
         chunks = [b.iloc[i : i + call_batch] for i in range(0, len(b), call_batch)]
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            parts = list(pool.map(lambda c: _judge(verifier, c), chunks))
+            parts = list(pool.map(judge_call, chunks))
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=VERDICT_COLUMNS)
 
-    judge = _stored(store_dir, judge_all)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if len(b):
-                yield judge(b)
+                yield judge_all(b)
 
     return staged.mapInPandas(run, VERDICT_SCHEMA)

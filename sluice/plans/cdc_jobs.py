@@ -170,7 +170,7 @@ def message_reason(parsed_value: str = "value") -> F.Column:
     standard JSON object" test reads the text again.
     """
     text = F.col(parsed_value)
-    standard_object = F.try_parse_json(text).isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
+    standard_object = J.only_value(text, "MAP<STRING, STRING>").isNotNull()
     op = F.col("op")
     image = F.when(op == "d", F.col("before")).otherwise(F.col("after"))
     keyed = image.isNotNull() & image.getField("sinMachID").isNotNull() & image.getField("sinAnalogID").isNotNull()
@@ -196,13 +196,13 @@ def cdc_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Image members read with their JSON type kept, for drift checks.
-_IMAGE_MEMBERS = "payload STRUCT<before: MAP<STRING, VARIANT>, after: MAP<STRING, VARIANT>>"
+_IMAGE_MEMBERS = "STRUCT<payload: STRUCT<before: MAP<STRING, VARIANT>, after: MAP<STRING, VARIANT>>>"
 
 
 def cdc_field_type_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Schema drift: image members with unknown names or values not fitting their type."""
     feed = read_table(spark, base_dir, FEED)
-    p = F.from_json(F.col("value"), _IMAGE_MEMBERS, J.STRICT_JSON).getField("payload")
+    p = J.only_value(F.col("value"), _IMAGE_MEMBERS).getField("payload")
     staged = feed.select(p.alias("p")).where(F.col("p").isNotNull())
     members = staged.select(
         F.inline(F.array(*[F.struct(F.lit(img).alias("image"), F.col("p").getField(img).alias("m")) for img in ("before", "after")]))

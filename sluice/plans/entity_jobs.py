@@ -362,11 +362,12 @@ def match_classifier_train(spark: SparkSession, base_dir: str, model_dir: str |
     root = model_dir or work_dir(spark, "match_classifier")
     cands = candidates(spark, base_dir)
     feats = _pair_features(spark, base_dir, cands)
-    answers = clean_labels(spark, base_dir).select("unresolved_id", F.col("resolved_id").alias("answer"))
+    answers = clean_labels(spark, base_dir).select("unresolved_id", F.col("resolved_id").alias("answer"), F.lit(True).alias("labelled"))
     data = feats.join(answers, "unresolved_id", "left").select(
         "*",
-        F.when(F.col("answer").isNotNull(), (F.col("resolved_id") == F.col("answer")).cast("double")).alias("label"),
-        (F.col("answer").isNotNull() & (F.pmod("unresolved_id", F.lit(5)) == 0)).alias("held_out"),
+        # A clean answer of null says that no record matches, which makes every pair a negative.
+        F.when(F.col("labelled"), F.col("resolved_id").eqNullSafe(F.col("answer")).cast("double")).alias("label"),
+        (F.col("labelled").isNotNull() & (F.pmod("unresolved_id", F.lit(5)) == 0)).alias("held_out"),
     )
     data.write.parquet(f"{root}/pairs")
     data = spark.read.parquet(f"{root}/pairs")

@@ -148,7 +148,7 @@ def rest_response_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed product columns from JSON bodies whose shape drifts between replies."""
     resp = responses(spark, base_dir).where(F.col("status") == 200)
     v = J.parse(F.col("body"))
-    staged = resp.select("url", F.when(J.is_object(v), v).alias("v")).where(F.col("v").isNotNull())
+    staged = resp.select("url", F.when(J.only_value(F.col("body"), "MAP<STRING, STRING>").isNotNull(), v).alias("v")).where(F.col("v").isNotNull())
     doc = F.col("v")
     price = J.member(doc, "price")
     price_kind = J.kind(price)
@@ -227,12 +227,13 @@ def url_file_ingest(spark: SparkSession, base_dir: str, landing_root: str | None
     req = requests_with_url(spark, base_dir).where((F.col("purpose") == "download") & F.col("call_url").isNotNull())
     wanted = req.select(F.col("call_url").alias("url"), "target_name").distinct()
     resp = stored_responses(spark, base_dir, wanted.select("url"), name="downloads")
+    outside = F.array_contains(F.split("target_name", r"[/\\]"), "..")
     joined = wanted.join(resp, "url", "left").select(
         "url",
-        F.when(F.col("target_name").isNotNull(), F.concat(F.lit("landing/downloads/"), F.col("target_name"))).alias("path"),
+        F.when(~outside, F.concat(F.lit("landing/downloads/"), F.col("target_name"))).alias("path"),
         "status",
         "body",
-        "error",
+        F.when(outside, F.lit("target outside the landing folder")).otherwise(F.col("error")).alias("error"),
     )
 
     def write(batches):

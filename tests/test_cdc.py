@@ -141,3 +141,25 @@ def test_dates_ignore_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     utc = {(r.sinMachID, r.event_date, r.op): r.changes for r in cdc_jobs.cdc_change_activity(spark, sf001).collect()}
     assert shifted == utc
+
+
+def test_only_one_json_object_is_a_message(spark):
+    # Made-up messages for the test: text after the object, two objects, a repeated name.
+    good = message("c", after=image(1, 2))
+    repeated = good.replace('"op": "c"', '"op": "u", "op": "c"')
+    texts = [good, repeated, f" {good}\n", f"{good} xyz", good + good, f"{good},{good}", f"{good}]", f"[{good}]"]
+    df = spark.createDataFrame(list(enumerate(texts)), "msg_offset long, value string")
+    ops = {r.msg_offset: r.op for r in cdc.parse_changes(df, keep=["msg_offset"]).collect()}
+    assert [ops[i] for i in range(len(texts))] == ["c"] * 3 + [None] * 5
+    reasons = {r.msg_offset: r.reason for r in cdc_jobs.classify_messages(df).collect()}
+    assert [reasons.get(i) for i in range(3, len(texts))] == ["not_json"] * 5
+    assert not {reasons.get(i) for i in range(3)} & {"not_json"}
+
+
+def test_next_value_may_be_null(spark):
+    rows = [(1, 60, "a"), (1, 61, None), (1, 200, "c")]
+    df = spark.createDataFrame(rows, "k int, at long, v string").select(
+        "k", "v", F.timestamp_seconds("at").alias("updated_ts"),
+        *[F.lit("0").alias(c) for c in cdc.LOG_POSITION])
+    got = cdc.next_in_order(df, ["k"], "v", "after", cdc.time_bucket()).orderBy("updated_ts").collect()
+    assert [r.after for r in got] == [None, "c", None]

@@ -113,6 +113,56 @@ def test_verdicts_are_judged_once(spark, scratch):
     assert [r[3] for r in fresh] != [r[3] for r in first]
 
 
+def test_outage_is_no_verdict_and_stored_calls_are_not_repeated(spark, scratch):
+    import pytest
+
+    from sluice.operators import verify
+
+    calls = os.path.join(scratch, "calls")
+    os.makedirs(calls)
+
+    def flaky(broken):
+        def judge(batch):
+            import uuid
+
+            ids = batch["unresolved_id"].tolist()
+            if broken and 5 in ids:
+                raise ConnectionError("model is away")
+            open(os.path.join(calls, f"{'_'.join(map(str, ids))}-{uuid.uuid4().hex}"), "w").close()
+            return [{"document_id": str(r), "similarity_score": 0.0, "confidence_score": 1.0, "reason": "r"} for r in batch["resolved_id"]]
+        return judge
+
+    # Made-up pairs for the test.
+    pairs = spark.createDataFrame([(i, 10, 0.9, {"brand": "x"}, {"brand": "x"}) for i in range(6)],
+                                  "unresolved_id long, resolved_id long, similarity double, "
+                                  "unresolved_attrs struct<brand:string>, resolved_attrs struct<brand:string>")
+    options = {"store_dir": os.path.join(scratch, "flaky_verdicts"), "call_batch": 2, "concurrency": 1}
+    with pytest.raises(Exception, match="model is away"):
+        verify.verify_pairs(pairs, flaky(True), **options).collect()
+    assert all(r.valid for r in verify.verify_pairs(pairs, flaky(False), **options).collect())
+    assert sorted(name.split("-")[0] for name in os.listdir(calls)) == ["0_1", "2_3", "4_5"]
+
+
+def test_malformed_verdicts_are_invalid():
+    from sluice.operators import verify
+
+    good = {"document_id": "7", "confidence_score": 0.5, "reason": "r"}
+    assert verify.validate(good, 7) == (0.5, "r", True)
+    for wrong in ({"document_id": "8"}, {"confidence_score": 1.5}, {"confidence_score": "high"}, {"confidence_score": None}, {"reason": None}):
+        assert verify.validate(good | wrong, 7) == (None, None, False)
+    assert verify.validate(None, 7) == verify.validate("text", 7) == (None, None, False)
+
+
+def test_no_match_answers_are_negatives(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from sluice.plans import entity_jobs
+
+    labelled = {r.unresolved_id for r in entity_jobs.clean_labels(spark, sf001).select("unresolved_id").collect()}
+    rows = entity_jobs.match_classifier_train(spark, sf001).select("unresolved_id", F.col("held_out")).distinct().collect()
+    assert rows and all(r.held_out == (r.unresolved_id in labelled and r.unresolved_id % 5 == 0) for r in rows)
+
+
 def test_save_fails_if_table_exists(spark, sf001):
     import pytest as _pytest
 
