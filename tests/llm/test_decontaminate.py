@@ -24,6 +24,26 @@ def test_changed_slots_must_be_consistent(spark):
     assert found[0].changed_slots == 0 and found[12].changed_slots == 5
 
 
+def test_values_of_another_length(spark):
+    # Made up for the test.
+    item = "Anna Lee takes the bus from Boston at 9 and pays 4 dollars. When she comes back to Boston she has 12 dollars left, how many had she?"
+    swapped = item.replace("Anna Lee", "Maria Mar Ruiz").replace("Boston", "New York").replace("at 9", "at 10:30")
+    mixed = swapped.replace("New York", "Los Angeles", 1)
+    before = ["so " * n for n in range(7)]
+    docs = [(n, f"{b}on. {swapped} more") for n, b in enumerate(before)] + [(20, f"so on. {mixed}")]
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in got.collect()) == list(range(7))
+
+
+def test_short_items_at_every_offset(spark):
+    # Made up for the test.
+    items = [(n, " ".join("which river runs through the old town of glass".split()[:n])) for n in (6, 8, 9)]
+    docs = [(10 * n + k, "so " * k + text + " and more") for n, text in items for k in range(7)]
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in got.collect()}
+    assert {(10 * n + k, n) for n, _ in items for k in range(7)} <= found
+
+
 def test_planted_items(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     squeeze = lambda text: " ".join((text or "").split())
