@@ -2,7 +2,7 @@
 
 Texts become hashed counts of runs of one to three letters. Document
 frequencies are counted over every labelled text; the weights are learned from
-a bounded sample with follow-the-regularised-leader steps under an elastic-net
+a bounded sample of distinct texts of each language with follow-the-regularised-leader steps under an elastic-net
 penalty, and a temperature fitted on texts kept out of training turns the
 scores into calibrated probabilities.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,8 @@ from sluice.llm.sums import summed
 from sluice.tables import read_table, ship_package
 
 BITS = 15
-#: Labelled texts that the weights are learned from, at most.
-MAX_TRAINING_TEXTS = 4000
+#: Distinct labelled texts of each language that the weights are learned from, at most.
+MAX_TRAINING_TEXTS = 2500
 UNDETERMINED = "und"
 
 
@@ -92,9 +93,9 @@ def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndar
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_texts: int = MAX_TRAINING_TEXTS) -> LanguageModel:
     """Learn from the rows of ``labelled`` that have a language.
 
-    All of them count towards the document frequencies; the ``max_texts`` with
-    the smallest hash of their text and label train the weights, a fifth of
-    them the temperature. Without labelled rows the model knows no language.
+    All of them count towards the document frequencies. Of each language, the
+    ``max_texts`` distinct texts with the smallest hash train the weights, a
+    fifth of them the temperature. Without labelled rows the model knows no language.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
 
@@ -111,26 +112,32 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
         return LanguageModel([], np.ones(1 << BITS), np.zeros(((1 << BITS) + 1, 0)))
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
     keyed = known.withColumn("draw", F.xxhash64("text", "lang"))
-    last = keyed.select("draw").orderBy("draw").limit(max_texts).agg(F.max("draw")).first()[0]
-    drawn = keyed.where(F.col("draw") <= last).dropDuplicates(["draw"])
+    # Hashes are spread evenly, so a share of their range holds that share of the distinct texts; the surplus is cut off below.
+    share = (1.25 * max_texts + 20) / F.approx_count_distinct("draw")
+    last = F.when(share < 1, (share * 2.0**64 - 2.0**63).cast("long")).otherwise(F.lit(2**63 - 1))
+    limits = F.broadcast(keyed.groupBy("lang").agg(last.alias("last")))
+    drawn = keyed.join(limits, "lang").where(F.col("draw") <= F.col("last")).dropDuplicates(["draw"])
 
     def sampled(batches):
         for batch in batches:
             rows = [_features(t.as_py(), idf) for t in batch.column(0)]
             yield pa.record_batch([pa.array([r[0].astype(np.int32).tobytes() for r in rows], pa.binary()),
-                                   pa.array([r[1].astype(np.float32).tobytes() for r in rows], pa.binary()), batch.column(1)],
-                                  names=["at", "value", "lang"])
+                                   pa.array([r[1].astype(np.float32).tobytes() for r in rows], pa.binary()), batch.column(1), batch.column(2)],
+                                  names=["at", "value", "lang", "draw"])
 
     ship_package(labelled.sparkSession)
-    sample = [r for r in drawn.select("text", "lang", "draw").mapInArrow(sampled, "at binary, value binary, lang string").collect() if r.at]
-    sample.sort(key=lambda r: (r.value, r.lang))
-    languages = sorted({r.lang for r in sample})
+    found = drawn.select("text", "lang", "draw").mapInArrow(sampled, "at binary, value binary, lang string, draw long").collect()
+    by_language = groupby(sorted((r for r in found if r.at), key=lambda r: (r.lang, r.draw)), key=lambda r: r.lang)
+    sample = [(r, n % 5 == 4) for _, rows in by_language for n, r in enumerate(islice(rows, max_texts))]
+    languages = sorted({r.lang for r, _ in sample})
     if not languages:
         return LanguageModel([], idf, np.zeros(((1 << BITS) + 1, 0)))
-    rows = [(np.frombuffer(r.at, np.int32), np.frombuffer(r.value, np.float32).astype(np.float64)) for r in sample]
-    labels = np.array([languages.index(r.lang) for r in sample])
-    held = np.arange(len(rows)) % 5 == 0
+    rows = [(np.frombuffer(r.at, np.int32), np.frombuffer(r.value, np.float32)) for r, _ in sample]
+    labels = np.array([languages.index(r.lang) for r, _ in sample])
+    held = np.array([kept_out for _, kept_out in sample])
     weights = follow_the_leader([r for r, h in zip(rows, held) if not h], labels[~held], 1 << BITS, len(languages))
+    if not held.any():
+        return LanguageModel(languages, idf, weights)
     scores = np.array([v @ weights[at] + weights[-1] for (at, v), h in zip(rows, held) if h])
     grid = np.geomspace(0.02, 5, 60)
     losses = [-np.log(_softmax(scores / t)[np.arange(len(scores)), labels[held]] + 1e-12).mean() for t in grid]

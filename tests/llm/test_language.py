@@ -30,6 +30,16 @@ def test_odd_texts(spark):
     assert got[4].lang in ("de", "en")
 
 
+def test_copies_and_rare_languages(spark):
+    # Made up for the test.
+    rows = [(f"the cat number {'x' * n} and the dog", "en") for n in range(400) for _ in range(1 + 300 * (n % 40 == 0))]
+    rows += [(f"der hund {'x' * n} und die katze", "de") for n in range(4)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), max_texts=20)
+    assert model.languages == ["de", "en"]
+    texts = spark.createDataFrame([("die katze und der hund",), ("the dog and the cat",)], "text string")
+    assert [r.f.lang for r in texts.select(language.language_of(spark, F.col("text"), model).alias("f")).collect()] == ["de", "en"]
+
+
 def test_no_labels(spark):
     model = language.train(spark.createDataFrame([("a", None)], "text string, lang string"))
     got = spark.createDataFrame([("a",)], "text string").select(language.language_of(spark, F.col("text"), model).alias("f")).first()
