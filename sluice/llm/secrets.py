@@ -2,9 +2,9 @@
 
 Patterns find candidate credentials with their places in the text. A hash of
 every candidate is counted over the whole corpus by distinct repositories and
-owners: a value that many owners share is a documentation example, one that a
-single owner has and that looks random is likely live. Everything is built
-from DataFrame functions.
+owners, each distinct text once: a value that many owners put into many
+repositories is a documentation example, one that few have and that looks
+random is likely live. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ BASE_KINDS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 ]
-#: Long mixed tokens without a telling name; they count only if one owner has them.
+#: Long mixed tokens without a telling name; they count only if they are live.
 OPAQUE = ("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])[A-Za-z0-9_-]{24,}", 0, 24)
 PLACEHOLDER = r"(?i)example|change.?me|placeholder|your|dummy|x{4}|12345|(.)\1{5}"
-#: Owners that may share a value before it counts as widely copied.
-MAX_OWNERS = 1
+#: A value counts as widely copied if more owners and more repositories than these have it.
+MAX_OWNERS, MAX_REPOS = 5, 5
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,hash:string,random:boolean>>"
 
@@ -50,20 +50,24 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int, rank:
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """``hash``, ``n_repos``, ``n_owners`` from rows of ``hash``, ``owner`` and ``repo`` (a repository belongs to an owner)."""
-    return (candidates.groupBy("hash", "owner", "repo").agg(F.lit(1).alias("one"))
+    """``hash``, ``n_repos``, ``n_owners`` from rows of ``hash``, ``text_hash``, ``owner`` and ``repo`` (a repository belongs to an owner).
+
+    Copies of a text say nothing about who uses its values, so each distinct text counts for one of its repositories only.
+    """
+    texts = candidates.groupBy("hash", "text_hash").agg(F.min(F.struct("owner", "repo")).alias("first")).select("hash", "first.*")
+    return (texts.groupBy("hash", "owner", "repo").agg(F.lit(1).alias("one"))
             .groupBy("hash", "owner").agg(F.count("*").alias("repos"))
             .groupBy("hash").agg(F.sum("repos").alias("n_repos"), F.count("*").alias("n_owners")))
 
 
 def find_secrets(docs: DataFrame, owner_col: str, repo_col: str, id_col: str = "doc_id", text_col: str = "text",
-                 max_owners: int = MAX_OWNERS) -> DataFrame:
+                 max_owners: int = MAX_OWNERS, max_repos: int = MAX_REPOS) -> DataFrame:
     """``id_col``, ``text_hash`` and ``secrets`` for every row of ``docs``, in no particular order.
 
     ``secrets`` lists spans (code points from 0, end exclusive) by place: kind,
-    repositories and owners that have the value, and ``live``: at most
-    ``max_owners`` owners have it and it looks random. Opaque tokens are listed
-    only if live. Null and empty texts have none; a null owner or repository
+    repositories and owners that have the value in a text of their own, and
+    ``live``: at most ``max_owners`` owners or ``max_repos`` repositories have
+    it and it looks random. Opaque tokens are listed only if live. Null and empty texts have none; a null owner or repository
     counts as one of its own; repeated rows each give a row.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -78,7 +82,7 @@ def find_secrets(docs: DataFrame, owner_col: str, repo_col: str, id_col: str = "
     each = marked.where(F.size("spans") > 0).select("id", "text_hash", "owner", "repo", "row", F.explode("spans").alias("span"))
     each = each.withColumn("hash", F.col("span.hash"))
     counts = stored(ownership(each), "secret_ownership")
-    live = (F.col("n_owners") <= max_owners) & F.col("span.random")
+    live = ((F.col("n_owners") <= max_owners) | (F.col("n_repos") <= max_repos)) & F.col("span.random")
     judged = each.join(counts, "hash").withColumn("live", live).where(F.col("live") | (F.col("span.kind") != OPAQUE[0]))
     span = F.struct("span.start", "span.rank", "span.end", "span.kind", "n_repos", "n_owners", "live")
     found = judged.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("secrets"))
