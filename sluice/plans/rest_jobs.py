@@ -217,25 +217,18 @@ def rest_response_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return exploded.groupBy("path", "json_type").agg(F.count(F.lit(1)).alias("bodies"))
 
 
-def url_file_ingest(spark: SparkSession, base_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Download every requested export to ``landing_root``/landing/downloads/<name>.
+def download_path(target: F.Column) -> F.Column:
+    """Path of a download below the incoming folder; null where the name would lead out of it."""
+    return F.when(~F.array_contains(F.split(target, r"[/\\]"), ".."), F.concat(F.lit("landing/downloads/"), target))
 
-    Files are written by the executors (overwriting on rerun); the result
-    reports what landed: ``url, path, bytes, error``.
-    """
-    root = landing_root or work_dir(spark, "incoming", fresh=False)
-    req = requests_with_url(spark, base_dir).where((F.col("purpose") == "download") & F.col("call_url").isNotNull())
-    wanted = req.select(F.col("call_url").alias("url"), "target_name").distinct()
-    resp = stored_responses(spark, base_dir, wanted.select("url"), name="downloads")
-    outside = F.array_contains(F.split("target_name", r"[/\\]"), "..")
-    joined = wanted.join(resp, "url", "left").select(
-        "url",
-        F.when(~outside, F.concat(F.lit("landing/downloads/"), F.col("target_name"))).alias("path"),
-        "status",
-        "body",
-        F.when(outside, F.lit("target outside the landing folder")).otherwise(F.col("error")).alias("error"),
-    )
 
+def write_downloads(answers: DataFrame, root: str) -> DataFrame:
+    """Write each ``body`` answered with status 200 at its ``path`` below ``root``, from the executors.
+
+    ``answers`` has ``url, path, status, body, error``; the result reports
+    ``url, path, bytes, error`` and is computed (and files written) when used.
+    A repeated run overwrites the same files.
+    """
     def write(batches):
         fs, base = arrow_fs(root)
         for b in batches:
@@ -254,11 +247,26 @@ def url_file_ingest(spark: SparkSession, base_dir: str, landing_root: str | None
                     rows.append((url, path, None, error or (f"http {int(status)}" if has_status else "unreachable")))
             yield pd.DataFrame(rows, columns=["url", "path", "bytes", "error"]).astype({"bytes": "Int64"})
 
-    ship_package(spark)
-    report = joined.mapInPandas(write, "url string, path string, bytes long, error string")
-    path = f"{work_dir(spark, 'url_file_ingest')}/report"
-    report.write.parquet(path)
-    return spark.read.parquet(path)
+    ship_package(answers.sparkSession)
+    return answers.select("url", "path", "status", "body", "error").mapInPandas(write, "url string, path string, bytes long, error string")
+
+
+def url_file_ingest(spark: SparkSession, base_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Download every requested export to ``landing_root``/landing/downloads/<name>.
+
+    Files are written by the executors (overwriting on rerun); the result
+    reports what landed: ``url, path, bytes, error``.
+    """
+    root = landing_root or work_dir(spark, "incoming", fresh=False)
+    req = requests_with_url(spark, base_dir).where((F.col("purpose") == "download") & F.col("call_url").isNotNull())
+    wanted = req.select(F.col("call_url").alias("url"), "target_name").distinct()
+    resp = stored_responses(spark, base_dir, wanted.select("url"), name="downloads")
+    path = download_path(F.col("target_name"))
+    outside = F.col("target_name").isNotNull() & path.isNull()
+    joined = wanted.join(resp, "url", "left").select(
+        "url", path.alias("path"), "status", "body",
+        F.when(outside, F.lit("target outside the landing folder")).otherwise(F.col("error")).alias("error"))
+    return stored(write_downloads(joined, root), "url_file_ingest")
 
 
 # Plain SQL statements of the retry policy over recorded replies, used by the
