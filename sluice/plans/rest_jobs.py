@@ -21,7 +21,7 @@ from sluice.functions import jsonfit as J
 from sluice.functions.text import as_decimal_number, strip_ws
 from sluice.operators import http
 from sluice.sources import rest_source
-from sluice.tables import arrow_fs, read_table, ship_package, table_path, work_dir
+from sluice.tables import arrow_fs, read_table, ship_package, stored, table_path, work_dir
 
 REQUESTS = "api_requests"
 REPLIES = "endpoint_replies"

@@ -10,6 +10,9 @@ per micro-batch and replace it when the batch is repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,6 +59,26 @@ def landed_lines(spark: SparkSession, root: str, after: int = -1) -> DataFrame:
     return numbered.select("batch_id", "file_path", "landed_at", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
+@dataclass
+class NewLines:
+    """Lines that a dataset has not loaded yet; ``done`` notes that it has."""
+
+    lines: DataFrame
+    done: Callable[[], None]
+
+
+def new_lines(spark: SparkSession, root: str, name: str) -> NewLines | None:
+    """What has landed since the dataset ``name`` last called ``done``; None if nothing has."""
+    mark, newest = f"{root}/loaded/{name}.json", max(batch_ids(spark, f"{root}/lines"), default=-1)
+    loaded = (read_json(spark, mark) or {"through": -1})["through"]
+    return NewLines(landed_lines(spark, root, loaded), lambda: write_json(spark, mark, {"through": newest})) if loaded < newest else None
+
+
+def write_batches(rows: DataFrame, table: str) -> None:
+    """Store ``rows`` in one folder per ``batch_id``, in place of what an interrupted run left there."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table)
+
+
 def saved_schema(spark: SparkSession, root: str, name: str) -> StructType | None:
     ddl = read_text(spark, f"{root}/schemas/{name}.ddl")
     return StructType.fromDDL(ddl) if ddl else None
@@ -98,13 +121,11 @@ def load_datasets(spark: SparkSession, folder: str, root: str, datasets: dict[st
     it was loaded.
     """
     land_new_files(spark, folder, root, max_files_per_trigger)
-    newest = max(batch_ids(spark, f"{root}/lines"), default=-1)
     out = {}
     for name, prefix in datasets.items():
-        mark, table = f"{root}/loaded/{name}.json", f"{root}/tables/{name}"
-        loaded = (read_json(spark, mark) or {"through": -1})["through"]
-        if loaded < newest:
-            lines = landed_lines(spark, root, loaded).where(F.col("file_path").startswith(prefix))
+        table = f"{root}/tables/{name}"
+        if new := new_lines(spark, root, name):
+            lines = new.lines.where(F.col("file_path").startswith(prefix))
             schema = saved_schema(spark, root, name)
             if schema is None:
                 columns = landing.inferred_columns(lines.withColumn("dataset", F.lit(name)), "dataset")
@@ -112,8 +133,8 @@ def load_datasets(spark: SparkSession, folder: str, root: str, datasets: dict[st
                     continue
                 write_text(spark, f"{root}/schemas/{name}.ddl", ddl.ddl)
                 schema = saved_schema(spark, root, name)
-            typed_records(lines, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table)
-            write_json(spark, mark, {"through": newest})
+            write_batches(typed_records(lines, schema), table)
+            new.done()
         if batch_ids(spark, table):
             out[name] = spark.read.parquet(table).drop("batch_id")
     return out
