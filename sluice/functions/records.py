@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column
@@ -36,6 +37,11 @@ def normalized_upc(c: Column) -> Column:
     return F.when(digits != "", digits)
 
 
+@lru_cache(1 << 20)
+def trigram_bucket(trigram: str, buckets: int) -> int:
+    return int(hashlib.md5(trigram.encode("utf-8")).hexdigest()[:8], 16) % buckets
+
+
 def trigram_vectors(texts: list[str], buckets: int = 256) -> list[np.ndarray]:
     """Hashed character-trigram vectors of unit length, one per text.
 
@@ -47,7 +53,7 @@ def trigram_vectors(texts: list[str], buckets: int = 256) -> list[np.ndarray]:
     out = []
     for text in texts:
         t = f" {(text or '').lower()} "
-        idx = [int(hashlib.md5(t[i : i + 3].encode("utf-8")).hexdigest()[:8], 16) % buckets for i in range(len(t) - 2)]
+        idx = [trigram_bucket(t[i : i + 3], buckets) for i in range(len(t) - 2)]
         counts = np.bincount(np.asarray(idx, dtype=np.int64), minlength=buckets).astype(np.float64)
         norm = np.sqrt((counts * counts).sum())
         out.append((counts / norm if norm > 0 else counts).astype(np.float32))

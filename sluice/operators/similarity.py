@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from sluice.tables import ship_package
 
 RESULT_SCHEMA = "q_id long, i_id long, similarity double"
+# Scores that a task holds at once.
+SCORES = 1 << 22
 
 
 def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -61,26 +63,28 @@ def _local_topk(k: int, rounding: int):
 
 
 def _topk_block(q: pd.DataFrame, it: pd.DataFrame, k: int, rounding: int) -> pd.DataFrame:
+    """Local top k of every query, some queries at a time so that at most ``SCORES`` scores are held."""
     qm = np.vstack(q["vec"].to_numpy()).astype(np.float64)
     im = np.vstack(it["vec"].to_numpy()).astype(np.float64)
-    qn = np.linalg.norm(qm, axis=1)
-    inn = np.linalg.norm(im, axis=1)
-    sim = (qm @ im.T) / np.outer(qn, inn)
-    key = np.round(sim, rounding)
-    ids = it["id"].to_numpy()
-    kk = min(k, im.shape[0])
+    qn, inn = np.linalg.norm(qm, axis=1), np.linalg.norm(im, axis=1)
+    q_ids, ids, step = q["id"].to_numpy(), it["id"].to_numpy(), max(1, SCORES // len(it))
+    out = []
+    for at in range(0, len(qm), step):
+        sim = (qm[at : at + step] @ im.T) / np.outer(qn[at : at + step], inn)
+        rows, cols = _topk_cells(np.round(sim, rounding), ids, min(k, len(im)))
+        out.append(pd.DataFrame({"q_id": q_ids[at + rows], "i_id": ids[cols], "similarity": sim[rows, cols]}))
+    return pd.concat(out, ignore_index=True)
+
+
+def _topk_cells(key: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` highest scores of each row, ties to the smaller id."""
     # k-th best rounded score per query; keep everything at or above it (all ties).
-    kth = -np.partition(-key, kk - 1, axis=1)[:, kk - 1]
+    kth = -np.partition(-key, k - 1, axis=1)[:, k - 1]
     rows, cols = np.nonzero(key >= kth[:, None])
     order = np.lexsort((ids[cols], -key[rows, cols], rows))
     rows, cols = rows[order], cols[order]
-    first = np.searchsorted(rows, rows, side="left")
-    rank_in_row = np.arange(rows.size) - first
-    keep = rank_in_row < kk
-    rows, cols = rows[keep], cols[keep]
-    return pd.DataFrame(
-        {"q_id": q["id"].to_numpy()[rows], "i_id": ids[cols], "similarity": sim[rows, cols]}
-    )
+    keep = np.arange(rows.size) - np.searchsorted(rows, rows, side="left") < k
+    return rows[keep], cols[keep]
 
 
 def _blocks(n: int, block_rows: int) -> int:
@@ -98,7 +102,7 @@ def topk_similar(
     queries: DataFrame,
     items: DataFrame,
     k: int = 3,
-    block_rows: int = 2048,
+    block_rows: int = 8192,
     rounding: int = 12,
 ) -> DataFrame:
     """Exact top-k cosine join of ``queries (id, vec)`` against ``items (id, vec)``.
@@ -126,7 +130,8 @@ def topk_similar(
         "id",
         "vec",
     )
-    both = q.unionByName(i).repartition(bq * bi, "qb", "ib")
+    # Pairs of blocks share the session's shuffle partitions: their number does not grow with both sides.
+    both = q.unionByName(i)
     local = both.groupBy("qb", "ib").applyInPandas(_local_topk(k, rounding), RESULT_SCHEMA)
     return _rank(local, k, rounding).select("q_id", F.col("rank").cast("int"), "i_id", "similarity")
 

@@ -47,15 +47,15 @@ def load_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_records_csv(spark: SparkSession, path: str, side: str) -> DataFrame:
-    """A record set delivered as CSV files with a header: every value read as text,
-    then shaped like :func:`load_records` (``record_id`` must be a column)."""
-    df = spark.read.option("header", True).csv(path)
-    return df.select(
-        F.lit(side).alias("side"),
-        F.col("record_id").cast("bigint").alias("record_id"),
-        record_text().alias("text"),
-        attrs_struct().alias("attrs"),
-    )
+    """A record set delivered as CSV files with a header, shaped like :func:`load_records`.
+
+    Every value is read as text and kept as written, with its white space, quotes
+    and line breaks; an empty value is null. ``record_id`` must be a column, and
+    all files of a folder have their columns in the same order.
+    """
+    df = spark.read.csv(path, header=True, multiLine=True, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    df = df.select(F.trim("record_id").cast("bigint").alias("record_id"), *(F.when(F.col(a) != "", F.col(a)).alias(a) for a in ATTRIBUTES))
+    return df.select(F.lit(side).alias("side"), "record_id", record_text().alias("text"), attrs_struct().alias("attrs"))
 
 
 def entity_record_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,22 +128,25 @@ def candidate_topk_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- verification
 
 
-def _pairs_with_attrs(spark: SparkSession, base_dir: str, cands: DataFrame) -> DataFrame:
-    recs = load_records(spark, base_dir)
+def _pairs_with_attrs(recs: DataFrame, cands: DataFrame) -> DataFrame:
     u = recs.where(F.col("side") == UNRESOLVED).select(F.col("record_id").alias("unresolved_id"), F.col("attrs").alias("unresolved_attrs"))
     r = recs.where(F.col("side") == RESOLVED).select(F.col("record_id").alias("resolved_id"), F.col("attrs").alias("resolved_attrs"))
     return cands.join(u, "unresolved_id", "left").join(r, "resolved_id", "left")
 
 
-def judge_candidates(spark: SparkSession, base_dir: str, cands: DataFrame, verifier=verify.attribute_verifier,
-                     store_dir: str | None = None) -> DataFrame:
-    """Verdicts for candidate pairs, stored once per pair under ``store_dir``."""
-    store = store_dir or work_dir(spark, "verdicts")
-    pairs = _pairs_with_attrs(spark, base_dir, cands)
-    verdicts = verify.verify_pairs(pairs, verifier, store_dir=store)
+def judge_pairs(recs: DataFrame, cands: DataFrame, verifier=verify.attribute_verifier, store_dir: str | None = None) -> DataFrame:
+    """Verdicts for candidate pairs of the records ``recs``, stored once per pair under ``store_dir``."""
+    store = store_dir or work_dir(recs.sparkSession, "verdicts")
+    verdicts = verify.verify_pairs(_pairs_with_attrs(recs, cands), verifier, store_dir=store)
     path = f"{store}/table"
     verdicts.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return recs.sparkSession.read.parquet(path)
+
+
+def judge_candidates(spark: SparkSession, base_dir: str, cands: DataFrame, verifier=verify.attribute_verifier,
+                     store_dir: str | None = None) -> DataFrame:
+    """:func:`judge_pairs` over the record tables."""
+    return judge_pairs(load_records(spark, base_dir), cands, verifier, store_dir)
 
 
 def pair_verification(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,6 +156,11 @@ def pair_verification(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_matches(spark: SparkSession, base_dir: str, cands: DataFrame, verdicts: DataFrame,
                  min_confidence: float | None = None) -> DataFrame:
+    """:func:`best_of` over the record tables."""
+    return best_of(load_records(spark, base_dir), cands, verdicts, min_confidence)
+
+
+def best_of(recs: DataFrame, cands: DataFrame, verdicts: DataFrame, min_confidence: float | None = None) -> DataFrame:
     """One row per unresolved record: the most confident valid verdict (ties to the
     better rank), with both records' texts."""
     scored = verdicts.where(F.col("valid")).join(cands.select("unresolved_id", "resolved_id", "rank"),
@@ -163,7 +171,6 @@ def best_matches(spark: SparkSession, base_dir: str, cands: DataFrame, verdicts:
     best = scored.groupBy("unresolved_id").agg(
         F.max_by(row, F.struct(F.col("confidence"), (-F.col("rank")).alias("r"))).alias("b")
     )
-    recs = load_records(spark, base_dir)
     u = recs.where(F.col("side") == UNRESOLVED).select(F.col("record_id").alias("unresolved_id"), F.col("text").alias("from"))
     r = recs.where(F.col("side") == RESOLVED).select(F.col("record_id").alias("_rid"), F.col("text").alias("to"))
     out = u.join(best, "unresolved_id", "left")
@@ -195,28 +202,59 @@ def entity_resolve(spark: SparkSession, base_dir: str, verifier=verify.attribute
     return matches
 
 
-def export_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as one CSV file with a header at ``path``.
+def resolve_record_files(spark: SparkSession, resolved_csv: str, unresolved_csv: str, verifier=verify.attribute_verifier,
+                         root: str | None = None) -> DataFrame:
+    """The whole job from files to file: records read from CSV, embedded afresh, matched and verified.
 
-    Parts are written in parallel, then concatenated as a byte stream (constant
-    memory) into the single file; returns the file path.
+    Gives one row per unresolved record, also exported as ``root``/matches.csv.
     """
-    import pyarrow.fs as pafs
+    root = root or work_dir(spark, "record_files")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    recs = kept(read_records_csv(spark, resolved_csv, RESOLVED).unionByName(read_records_csv(spark, unresolved_csv, UNRESOLVED)), "records")
+    embedded = kept(embed_records(recs, ["side", "record_id"]), "vectors")
+    of = lambda side: similarity.usable_vectors(embedded.where(F.col("side") == side), "record_id", "embedding")
+    pairs = similarity.topk_similar(of(UNRESOLVED), of(RESOLVED), 3)
+    cands = kept(pairs.select(F.col("q_id").alias("unresolved_id"), "rank", F.col("i_id").alias("resolved_id"), "similarity"), "candidates")
+    matches = kept(best_of(recs, cands, judge_pairs(recs, cands, verifier, f"{root}/verdicts")), "matches")
+    export_csv(matches, f"{root}/matches.csv")
+    return matches
 
+
+def export_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as one CSV file with a header at ``path``; returns the path.
+
+    Parts are written in parallel. One executor then joins them as a stream of
+    bytes and moves the whole file into place, so a lost executor leaves no half
+    file and the driver sees no row.
+    """
+    ship_package(df.sparkSession)
     parts_dir = f"{path}.parts"
-    df.write.mode("overwrite").option("header", False).option("escape", '"').csv(parts_dir)
-    fs, root = arrow_fs(parts_dir)
-    _, target = arrow_fs(path)
-    header = ",".join(f'"{c}"' if ("," in c or '"' in c) else c for c in df.columns) + "\n"
-    parts = sorted(
-        i.path for i in fs.get_file_info(pafs.FileSelector(root)) if i.base_name.startswith("part-")
-    )
-    with fs.open_output_stream(target) as out:
-        out.write(header.encode())
-        for p in parts:
-            with fs.open_input_stream(p) as src:
-                while chunk := src.read(1 << 20):
-                    out.write(chunk)
+    df.write.mode("overwrite").csv(parts_dir, header=False, quoteAll=True, escape='"', emptyValue="", lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns) + "\n"
+
+    def join(batches):
+        import uuid
+
+        import pyarrow.fs as pafs
+
+        for batch in batches:
+            fs, root = arrow_fs(parts_dir)
+            _, target = arrow_fs(path)
+            whole = f"{target}.{uuid.uuid4().hex}.tmp"
+            with fs.open_output_stream(whole) as out:
+                out.write(header.encode())
+                for part in sorted(i.path for i in fs.get_file_info(pafs.FileSelector(root)) if i.base_name.startswith("part-")):
+                    with fs.open_input_stream(part) as source:
+                        while chunk := source.read(1 << 20):
+                            out.write(chunk)
+            fs.move(whole, target)
+            yield batch
+
+    df.sparkSession.range(1).coalesce(1).mapInArrow(join, "id long").write.format("noop").mode("overwrite").save()
     return path
 
 
@@ -333,7 +371,7 @@ def unresolved_duplicate_groups(spark: SparkSession, base_dir: str, min_similari
 
 def _pair_features(spark: SparkSession, base_dir: str, cands: DataFrame) -> DataFrame:
     """Numeric features of candidate pairs, all JVM expressions."""
-    pairs = _pairs_with_attrs(spark, base_dir, cands)
+    pairs = _pairs_with_attrs(load_records(spark, base_dir), cands)
     feats = [F.col("similarity"), F.col("rank").cast("double").alias("rank_f")]
     for a in ATTRIBUTES:
         x = F.lower(F.trim(F.coalesce(F.col(f"unresolved_attrs.{a}"), F.lit(""))))

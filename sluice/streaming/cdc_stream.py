@@ -18,18 +18,21 @@ checkpoint together give exactly-once output.
 
 :func:`latest_state_stream` keeps the latest row per key as changes stream in
 (SCD type 1): a stateful ``max_by`` aggregation in update mode holds one row
-per key, and each micro-batch rewrites the current-state snapshot by merging
-its changed keys into the previous snapshot.  No watermark is used, so a late
-event is never dropped; it simply loses to a higher one.
+per key, and each micro-batch writes the keys that it changed.  Reading merges
+these changes; once they outweigh the last merged table, they are merged into a
+new one.  No watermark is used, so a late event is never dropped; it simply
+loses to a higher one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import cdc
-from sluice.streaming.common import batch_ids, read_json, run_to_end, table_stream, write_json
+from sluice.streaming.common import batch_ids, folder_bytes, read_json, run_to_end, table_stream, write_json
 from sluice.tables import path_exists, read_table, work_dir
 
 BRONZE_PROPERTIES = {"quality": "bronze", "pipelines.reset.allowed": "true"}
@@ -143,11 +146,22 @@ class CdcPipeline:
     def silver(self, gen: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.data_dir("silver", gen))
 
+    def run_state(self, table: str, keys: list[str], gen: int | None = None) -> DataFrame:
+        """Keep ``table``, the latest silver row per ``keys``, up to date with silver; a full refresh rebuilds it too."""
+        self._declare(table, f"Latest change per {', '.join(keys)}", {"quality": "gold"})
+        states = read_json(self.spark, f"{self.root}/_states.json") or {}
+        if states.get(table) != keys:
+            write_json(self.spark, f"{self.root}/_states.json", {**states, table: keys})
+        silver = self.data_dir("silver", gen)
+        changes = self.spark.readStream.schema(self.spark.read.parquet(silver).schema).parquet(silver)
+        return latest_state_stream(self.spark, changes, self.data_dir(table, gen), self.checkpoint_dir(table, gen), keys)
+
     def full_refresh(self, source: DataFrame) -> int:
-        """Rebuild bronze and silver from ``source`` into a new generation.
+        """Rebuild bronze, silver and every state table from ``source`` into a new generation.
 
-        Refuses unless both tables allow a reset.  Downstream tables keyed by
-        generation are rebuilt by rerunning them against the new one.
+        Refuses unless bronze and silver allow a reset. Readers see the earlier
+        generation until all tables of the new one are complete; then one
+        pointer switches them together.
         """
         for t in ("bronze", "silver"):
             props = self.properties(t)
@@ -155,6 +169,8 @@ class CdcPipeline:
                 raise PermissionError(f"table {t} does not allow a full refresh")
         gen = self.generation() + (1 if path_exists(self.spark, self.root) else 0)
         self.run(source, gen)
+        for table, keys in (read_json(self.spark, f"{self.root}/_states.json") or {}).items():
+            self.run_state(table, keys, gen)
         write_json(self.spark, f"{self.root}/_current.json", {"gen": gen})
         return gen
 
@@ -187,20 +203,15 @@ def latest_state_stream(
     row = F.struct(*[F.col(c) for c in value_cols])
     winners = kept.groupBy(*keys).agg(F.max_by(row, cdc.order_key()).alias("_w"))
     flat = [*keys, *[F.col(f"_w.{c}").alias(c) for c in value_cols if c not in keys]]
-    marker = f"{state_dir}/_latest.json"
+    schema = winners.select(*flat).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*flat)
-        # The newest snapshot before this batch; a replayed batch recomputes its own.
-        earlier = [i for i in batch_ids(spark, state_dir) if i < batch_id]
-        prev_id = earlier[-1] if earlier else None
-        if prev_id is not None:
-            prev = spark.read.parquet(f"{state_dir}/batch_id={prev_id}")
-            snapshot = prev.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-        else:
-            snapshot = changed
-        snapshot.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
-        write_json(spark, marker, {"batch_id": batch_id})
+        batch.select(*flat).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+        merged = (read_json(spark, f"{state_dir}/_merged.json") or {"through": -1})["through"]
+        newer = [i for i in batch_ids(spark, state_dir) if merged < i <= batch_id]
+        if len(newer) > 1 and sum(folder_bytes(spark, f"{state_dir}/batch_id={i}") for i in newer) > folder_bytes(spark, f"{state_dir}/merged/through={merged}"):
+            state_table(spark, state_dir, keys, schema, batch_id).write.mode("overwrite").parquet(f"{state_dir}/merged/through={batch_id}")
+            write_json(spark, f"{state_dir}/_merged.json", {"through": batch_id})
 
     q = (
         winners.writeStream.outputMode("update")
@@ -210,10 +221,21 @@ def latest_state_stream(
         .start()
     )
     run_to_end(q, timeout_s)
-    done = read_json(spark, marker)
-    if not done:
-        return spark.createDataFrame([], winners.select(*flat).schema)
-    return spark.read.parquet(f"{state_dir}/batch_id={done['batch_id']}")
+    return state_table(spark, state_dir, keys, schema)
+
+
+def state_table(spark: SparkSession, state_dir: str, keys: list[str], schema, through: int | None = None) -> DataFrame:
+    """The current row per key: the last merged table, overlaid with the changes of later micro-batches."""
+    merged = (read_json(spark, f"{state_dir}/_merged.json") or {"through": -1})["through"]
+    newer = [i for i in batch_ids(spark, state_dir) if i > merged and (through is None or i <= through)]
+    parts = [(i, f"{state_dir}/batch_id={i}") for i in newer] + ([(merged, f"{state_dir}/merged/through={merged}")] if merged >= 0 else [])
+    if len(parts) < 2:
+        return spark.read.schema(schema).parquet(parts[0][1]) if parts else spark.createDataFrame([], schema)
+    # Each micro-batch holds the whole current row of the keys it changed, so the latest one counts.
+    rows = reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(path).withColumn("_at", F.lit(i)) for i, path in parts])
+    others = [c for c in schema.names if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "_at").alias("_w"))
+    return latest.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others])
 
 
 # --------------------------------------------------------------------------- jobs
@@ -229,7 +251,7 @@ def cdc_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> D
 def cdc_full_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """A first run over the older half of the feed, then a full refresh over all of it."""
     pipeline = CdcPipeline(spark, root or work_dir(spark, "cdc_refresh"))
-    median = read_table(spark, base_dir, "change_feed").agg(F.percentile("msg_offset", 0.5)).first()[0]
+    median = read_table(spark, base_dir, "change_feed").agg(F.percentile_approx("msg_offset", 0.5)).first()[0]
     pipeline.run(feed_stream(spark, base_dir).where(F.col("msg_offset") < F.lit(median)))
     pipeline.full_refresh(feed_stream(spark, base_dir))
     return silver_columns(pipeline.silver())
@@ -240,7 +262,4 @@ def machine_latest_state_stream(spark: SparkSession, base_dir: str, root: str |
     root = root or work_dir(spark, "cdc_scd1")
     pipeline = CdcPipeline(spark, root)
     pipeline.run(feed_stream(spark, base_dir))
-    silver_path = pipeline.data_dir("silver")
-    changes = spark.readStream.schema(spark.read.parquet(silver_path).schema).parquet(silver_path)
-    state = latest_state_stream(spark, changes, f"{root}/machine_state", f"{root}/machine_state_checkpoint")
-    return state.select(*cdc.SILVER_COLUMNS)
+    return pipeline.run_state("machine_state", ["sinMachID"]).select(*cdc.SILVER_COLUMNS)
