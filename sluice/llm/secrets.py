@@ -92,18 +92,20 @@ def find_secrets(docs: DataFrame, owner_col: str, repo_col: str, id_col: str = "
 
 def mask_live(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with the live values of ``secrets`` (from :func:`find_secrets`) replaced by ``mask``; overlaps are masked once."""
-    live = secrets.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.filter("secrets", lambda s: s["live"]).alias("_live"))
-    live = live.where(F.size("_live") > 0).dropDuplicates(["_id", "_hash"])
-    text = F.col(text_col)
+    live = secrets.select(F.col(id_col).alias("id"), "text_hash", F.filter("secrets", lambda s: s["live"]).alias("live"))
+    live = live.where(F.size("live") > 0).dropDuplicates(["id", "text_hash"])
+    # The documents travel as one column, so their names clash with none of these.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    text = F.col("doc")[text_col]
 
     def step(state: Column, span: Column) -> Column:
         gap = F.when(span["start"] >= state["at"], F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mask)))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], F.coalesce(gap, F.lit(""))).alias("text"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate("_live", start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    joined = docs.join(live, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash")), "left")
-    return joined.withColumn(text_col, F.when(F.col("_live").isNotNull(), masked).otherwise(text)).select(docs.columns)
+    masked = F.aggregate("live", start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.char_length(text))))
+    joined = rows.join(live, F.col("doc")[id_col].eqNullSafe(F.col("id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("text_hash")), "left")
+    return joined.select(*(F.when(F.col("live").isNotNull(), masked).otherwise(text).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
