@@ -279,6 +279,27 @@ def label_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_labels(spark, base_dir).select("unresolved_id", "resolved_id", "labels", "answers", "conflicting")
 
 
+def threshold_report(matches: DataFrame, labels: DataFrame) -> DataFrame:
+    """How many matches each confidence threshold (0, 10, ... 100 %) accepts, and how many of them stewards confirm.
+
+    ``matches`` is the result of a resolution, ``labels`` has one answer per
+    record (null for no match). All thresholds are counted in one pass.
+    """
+    answer = labels.select("unresolved_id", F.col("resolved_id").alias("answer"))
+    judged = matches.select("unresolved_id", "resolved_id", "confidence_score").join(answer, "unresolved_id")
+    accepted = lambda pct: F.col("resolved_id").isNotNull() & (F.col("confidence_score") >= pct / 100)
+    counts = F.array(*(F.struct(F.lit(pct).alias("threshold_pct"), F.count("*").alias("labelled"), F.count("answer").alias("matchable"),
+                                F.count_if(accepted(pct)).alias("accepted"), F.count_if(accepted(pct) & (F.col("resolved_id") == F.col("answer"))).alias("correct"))
+                       for pct in range(0, 101, 10)))
+    return judged.agg(counts.alias("counts")).select(F.inline("counts")).withColumns({
+        "precision": F.try_divide("correct", "accepted"), "recall": F.try_divide("correct", "matchable")})
+
+
+def match_threshold_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision and recall of the finished entity resolution at each confidence threshold."""
+    return threshold_report(entity_resolve(spark, base_dir), clean_labels(spark, base_dir))
+
+
 def candidate_recall_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recall of the top-k candidates against clean steward labels, k = 1, 2, 3."""
     answers = clean_labels(spark, base_dir).where(F.col("resolved_id").isNotNull()).select(
