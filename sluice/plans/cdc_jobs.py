@@ -184,15 +184,10 @@ def message_reason(parsed_value: str = "value") -> F.Column:
     )
 
 
-def classify_messages(feed: DataFrame) -> DataFrame:
-    """``msg_offset, value, reason`` for raw messages (reason null when fine)."""
-    parsed = cdc.parse_changes(feed, keep=["msg_offset", "value"], with_payload_flag=True)
-    return parsed.select("msg_offset", "value", message_reason().alias("reason"))
-
-
-def cdc_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Classify every message as ok (null) or by its first defect."""
-    return classify_messages(read_table(spark, base_dir, FEED)).select("msg_offset", "reason")
+def classify_messages(feed: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
+    """Parsed messages with their raw ``value``, the ``keep`` columns and ``reason`` (null when fine)."""
+    parsed = cdc.parse_changes(feed, keep=[*keep, "value"], with_payload_flag=True)
+    return parsed.withColumn("reason", message_reason()).drop("_payload_object")
 
 
 # Image members read with their JSON type kept, for drift checks.

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import cdc
@@ -152,9 +152,12 @@ class CdcPipeline:
         states = read_json(self.spark, f"{self.root}/_states.json") or {}
         if states.get(table) != keys:
             write_json(self.spark, f"{self.root}/_states.json", {**states, table: keys})
+        return self._latest(keys, self.data_dir(table, gen), self.checkpoint_dir(table, gen), gen)
+
+    def _latest(self, keys: list[str], state_dir: str, checkpoint: str, gen: int | None) -> DataFrame:
         silver = self.data_dir("silver", gen)
         changes = self.spark.readStream.schema(self.spark.read.parquet(silver).schema).parquet(silver)
-        return latest_state_stream(self.spark, changes, self.data_dir(table, gen), self.checkpoint_dir(table, gen), keys)
+        return latest_state_stream(self.spark, changes, state_dir, checkpoint, keys)
 
     def full_refresh(self, source: DataFrame) -> int:
         """Rebuild bronze, silver and every state table from ``source`` into a new generation.
@@ -187,9 +190,11 @@ def latest_state_stream(
     keys: list[str] | None = None,
     value_cols: list[str] | None = None,
     timeout_s: float | None = None,
+    order: Column | None = None,
 ) -> DataFrame:
     """Streaming SCD type 1 over a stream of silver rows (with log position).
 
+    The row with the highest ``order`` wins, by default the change order.
     Returns the current-state table after all available input is consumed.
     State holds one row per key; with many keys, run the session with the
     RocksDB state store (``spark.sql.streaming.stateStore.providerClass =
@@ -201,7 +206,7 @@ def latest_state_stream(
     for k in keys:
         kept = kept.where(F.col(k).isNotNull())
     row = F.struct(*[F.col(c) for c in value_cols])
-    winners = kept.groupBy(*keys).agg(F.max_by(row, cdc.order_key()).alias("_w"))
+    winners = kept.groupBy(*keys).agg(F.max_by(row, cdc.order_key() if order is None else order).alias("_w"))
     flat = [*keys, *[F.col(f"_w.{c}").alias(c) for c in value_cols if c not in keys]]
     schema = winners.select(*flat).schema
 

@@ -10,6 +10,7 @@ import pytest
 
 from sluice.operators import cdc
 from sluice.plans import cdc_jobs
+from sluice.streaming import checked_feed
 
 
 def _reject(x):
@@ -92,7 +93,7 @@ def test_parse_matches_plain_reading(spark, data_dir, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_quarantine_matches_plain_reading(spark, data_dir, scale):
-    got = cdc_jobs.cdc_message_quarantine(spark, os.path.join(data_dir, scale)).collect()
+    got = checked_feed.cdc_message_quarantine(spark, os.path.join(data_dir, scale)).collect()
     feed = spark.read.parquet(os.path.join(data_dir, scale, "change_feed.parquet")).select("msg_offset", "value").collect()
     expected = sorted((r.msg_offset, plain_reason(r.value) or "") for r in feed)
     assert sorted((r.msg_offset, r.reason or "") for r in got) == expected
