@@ -66,7 +66,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                item_text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item found in it: ids, ``matched_words``, ``item_words``, ``changed_slots``.
 
-    Items below :data:`WINDOW` words are too short to tell and never match.
+    Items below :data:`WINDOW` words are too short to tell and never match, nor
+    do items that hold nothing but numbers, names and units.
     Where only the merged form matches, or matches more, a merged slot counts
     as one word. Null and empty texts match nothing; repeated rows count once;
     a null id is an id of its own; other columns are not read.
@@ -76,6 +77,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = _in_form(items).select("item", "merged", F.col("template").alias("item_template"), F.col("plain").alias("item_plain"))
     starts = items.where(F.size("item_template") >= WINDOW).select(
         "item", "merged", "item_template", F.explode(F.sequence(F.lit(0), F.size("item_template") - WINDOW)).alias("item_at"))
+    # Placeholders alone would meet every table of numbers; the merged form finds what stands around them.
+    starts = starts.where(F.exists(F.slice("item_template", F.col("item_at") + 1, WINDOW), lambda word: ~word.isin(*SLOTS)))
     windows = starts.select("item", "merged", "item_at", (F.size("item_template") < 2 * WINDOW - 1).alias("short"),
                             F.xxhash64(F.array_join(F.slice("item_template", F.col("item_at") + 1, WINDOW), " ")).alias("window"))
     n_windows, n_short = windows.agg(F.count("*"), F.count_if("short")).first()

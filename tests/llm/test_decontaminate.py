@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from sluice.llm import decontaminate
 
@@ -44,6 +45,17 @@ def test_short_items_at_every_offset(spark):
     assert {(10 * n + k, n) for n, _ in items for k in range(7)} <= found
 
 
+def test_long_table_of_numbers(spark):
+    # Made up for the test.
+    item = "Add the numbers 4 8 15 16 23 42 7 9 11 and tell which of them are prime"
+    table = " ".join(str(n) for n in range(100_000))
+    docs = [(0, table), *[(1 + k, f"{table} {'so ' * k}{item.replace('15', '99')} {table}") for k in range(6)]]
+    start = time.monotonic()
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in got.collect()) == list(range(1, 7))
+    assert time.monotonic() - start < 120
+
+
 def test_planted_items(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     squeeze = lambda text: " ".join((text or "").split())
