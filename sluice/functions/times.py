@@ -17,10 +17,14 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def utc_instant(text: str) -> Column:
-    """A timestamp literal for ``YYYY-MM-DD[ HH:MM:SS]`` read as UTC."""
+def utc_micros(text: str) -> int:
+    """Microseconds since 1970 of ``YYYY-MM-DD[ HH:MM:SS]`` read as UTC."""
     t = dt.datetime.fromisoformat(text)
     if t.tzinfo is None:
         t = t.replace(tzinfo=dt.timezone.utc)
-    us = int(t.timestamp() * 1_000_000)
-    return F.timestamp_micros(F.lit(us))
+    return (t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for ``YYYY-MM-DD[ HH:MM:SS]`` read as UTC."""
+    return F.timestamp_micros(F.lit(utc_micros(text)))

@@ -173,13 +173,15 @@ def latest_per_key(df: DataFrame, keys: list[str], value_cols: list[str]) -> Dat
     return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in value_cols if c not in keys])
 
 
-def change_events(parsed: DataFrame, ops: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
+def change_events(parsed: DataFrame, ops: list[str] | None = None, extra: list | None = None, replays: bool = False) -> DataFrame:
     """Keyed change events from parsed messages, replays counted once.
 
     The key (sinMachID, sinAnalogID) comes from ``after``, or from ``before``
     for a delete; keyless events are skipped.  Two events equal in key,
     ``updated_ts`` and log position are one event.  Output: key, op,
     ``updated_ts``, log position, ``after`` and ``before`` plus ``extra``.
+    ``replays`` keeps repeated events, which saves a shuffle where only the
+    latest event of a key matters.
     """
     key_image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     ev = parsed.select(
@@ -194,7 +196,7 @@ def change_events(parsed: DataFrame, ops: list[str] | None = None, extra: list[s
     ).where(F.col("sinMachID").isNotNull() & F.col("sinAnalogID").isNotNull())
     if ops is not None:
         ev = ev.where(F.col("op").isin(*ops))
-    return ev.dropDuplicates([*KEY, "updated_ts", *LOG_POSITION])
+    return ev if replays else ev.dropDuplicates([*KEY, "updated_ts", *LOG_POSITION])
 
 
 def next_in_order(df: DataFrame, keys: list[str], value: str, out: str, bucket: Column) -> DataFrame:

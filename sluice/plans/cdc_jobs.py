@@ -31,8 +31,8 @@ def silver_rows(spark: SparkSession, base_dir: str, with_log_position: bool = Tr
     return cdc.flatten_changes(cdc.stamp_ingest(parsed_feed(spark, base_dir)), with_log_position)
 
 
-def events(spark: SparkSession, base_dir: str, ops: list[str] | None = None) -> DataFrame:
-    return cdc.change_events(parsed_feed(spark, base_dir), ops=ops)
+def events(spark: SparkSession, base_dir: str, ops: list[str] | None = None, replays: bool = False) -> DataFrame:
+    return cdc.change_events(parsed_feed(spark, base_dir), ops=ops, replays=replays)
 
 
 # --------------------------------------------------------------------------- state
@@ -64,14 +64,14 @@ def _winner(ev: DataFrame) -> DataFrame:
 def point_current_state_with_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delete-aware current state: a key whose latest event is a delete has no row,
     and older late updates cannot revive it."""
-    win = _winner(events(spark, base_dir, cdc.CHANGE_OPS)).where(F.col("w.op") != "d")
+    win = _winner(events(spark, base_dir, cdc.CHANGE_OPS, replays=True)).where(F.col("w.op") != "d")
     return win.select(*[F.col(f"w.after.{n}").alias(n) for n in cdc.IMAGE_NAMES], F.col("w.updated_ts"))
 
 
 def point_state_as_of(spark: SparkSession, base_dir: str, instant: str = "2026-03-16 00:00:00") -> DataFrame:
     """Each point as it stood at ``instant`` (UTC): the winning event at or before it."""
     t = utc_instant(instant)
-    ev = events(spark, base_dir, cdc.CHANGE_OPS).where(F.col("updated_ts") <= t)
+    ev = events(spark, base_dir, cdc.CHANGE_OPS, replays=True).where(F.col("updated_ts") <= t)
     win = _winner(ev).where(F.col("w.op") != "d")
     return win.select(
         *cdc.KEY,
@@ -100,16 +100,16 @@ def point_daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     Reduces events to one row per (key, day) first, so the per-key ordering
     runs over days, not events; days without changes repeat the last state.
     """
-    ev = events(spark, base_dir, cdc.CHANGE_OPS).where(F.col("updated_ts").isNotNull())
-    ev = checkpointed(ev.withColumn("day", utc_date(F.col("updated_ts"))))
+    ev = events(spark, base_dir, cdc.CHANGE_OPS, replays=True).where(F.col("updated_ts").isNotNull())
+    ev = ev.withColumn("day", utc_date(F.col("updated_ts")))
     row = F.struct(
         "op",
         F.col("after.reaLastWriteValue").alias("reaLastWriteValue"),
         F.col("after.vchAnalogName").alias("vchAnalogName"),
         "updated_ts",
     )
-    daily = ev.groupBy(*cdc.KEY, "day").agg(F.max_by(row, cdc.order_key()).alias("w"))
-    last_day = ev.agg(F.max("day")).first()[0]
+    daily = checkpointed(ev.groupBy(*cdc.KEY, "day").agg(F.max_by(row, cdc.order_key()).alias("w")))
+    last_day = daily.agg(F.max("day")).first()[0]
     if last_day is None:
         return daily.select(
             F.col("day").alias("snapshot_date"), *cdc.KEY,
@@ -131,7 +131,7 @@ def point_daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def machine_point_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per machine: live and deleted points (by each point's last event) and last change."""
-    ev = events(spark, base_dir, cdc.CHANGE_OPS)
+    ev = events(spark, base_dir, cdc.CHANGE_OPS, replays=True)
     per_key = ev.groupBy(*cdc.KEY).agg(
         F.max_by(F.col("op"), cdc.order_key()).alias("last_op"),
         F.max("updated_ts").alias("last_ts"),

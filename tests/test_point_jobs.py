@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import random
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
 
@@ -66,3 +69,117 @@ def test_daily_time_average(spark, data_dir, name):
     assert set(got) == set(want) and want
     for key, (held, total) in want.items():
         assert got[key] == (pytest.approx(held), pytest.approx(total / held, rel=1e-9, abs=1e-9)) and got[key][0] <= 86400
+
+
+def limit(text):
+    """The number that a limit holds, or None."""
+    text = (text or "").strip()
+    return float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text, re.ASCII) else None
+
+
+def plain_alarms(points):
+    found = []
+    for key, chain in points.items():
+        last = "ok"
+        for e in chain:
+            value, state = e["after"].get("reaLastWriteValue") if e["op"] != "d" else None, "ok"
+            if value is not None:
+                lo, hi = limit(e["after"].get("reaLimitLo")), limit(e["after"].get("reaLimitHi"))
+                state = "high" if hi is not None and value > hi else "low" if lo is not None and value < lo else "ok"
+            if state != last and last != "ok":
+                found[-1][3] = at(e["ts"])
+            if state != "ok":
+                if state != last:
+                    found.append([key, state, at(e["ts"]), None, 0, value])
+                found[-1][4] += 1
+                found[-1][5] = (max if state == "high" else min)(found[-1][5], value)
+            last = state
+    return found
+
+
+def logged(df):
+    utc = lambda t: t and t.astimezone(timezone.utc).replace(tzinfo=None)
+    return [[(r.sinMachID, r.sinAnalogID), r.breach, utc(r.started_at), utc(r.ended_at), r.readings, r.peak_value] for r in df.collect()]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_alarm_log(spark, data_dir, name):
+    want = plain_alarms(chains(spark, f"{data_dir}/{name}"))
+    got = logged(point_jobs.point_alarm_log(spark, f"{data_dir}/{name}"))
+    assert sorted(got, key=repr) == sorted(want, key=repr) and want
+
+
+def write_feed(spark, base, changes):
+    """A change feed made up for tests from (arrival day, op, key, event ms, fields of the image)."""
+    rows = []
+    for n, (day, op, key, ms, fields) in enumerate(changes):
+        image = {"sinMachID": key[0], "sinAnalogID": key[1], **fields}
+        payload = {"op": op, "ts_ms": ms, "source": {"event_serial_no": ms}, "before" if op == "d" else "after": image}
+        rows.append((n, datetime(2026, 3, day, tzinfo=timezone.utc), json.dumps({"payload": payload})))
+    spark.createDataFrame(rows, "msg_offset long, arrival_ts timestamp, value string").write.parquet(f"{base}/change_feed.parquet")
+
+
+def test_alarms_across_and_within_minutes(spark, scratch):
+    rnd, changes = random.Random(3), []
+    for key, step in (((1, 1), 500), ((1, 2), 20_000), ((2, 1), 90_000)):
+        value = 5
+        for n in range(300):
+            value = rnd.choice([value, value, 0, 5, 20, None])
+            changes.append((1, "d" if rnd.random() < 0.03 else "u", key, n * step, {"reaLastWriteValue": value, "reaLimitHi": "10", "reaLimitLo": " 1.5"}))
+    rnd.shuffle(changes)
+    write_feed(spark, scratch, changes)
+    want = plain_alarms(chains(spark, scratch))
+    assert sorted(logged(point_jobs.point_alarm_log(spark, scratch)), key=repr) == sorted(want, key=repr) and len(want) > 100
+
+
+def known(spark, base, until):
+    """Fields of every live point by the messages that arrived up to ``until``."""
+    feed = read_table(spark, base, "change_feed").select("arrival_ts", "value").collect()
+    points = defaultdict(list)
+    low = lambda v, least: (v is not None, v if v is not None else least)
+    for e in plain_events([r.value for r in feed if r.arrival_ts.astimezone(timezone.utc) <= until]):
+        if e["op"] in ("c", "u", "r", "d"):
+            points[e["key"]].append(((low(e["ts"], 0), low(e["commit"], ""), low(e["change"], ""), low(e["serial"], 0)), e))
+    last = {key: max(found, key=lambda f: f[0])[1] for key, found in points.items()}
+    return {key: {n: e["after"].get(n) for n in cdc.IMAGE_NAMES} for key, e in last.items() if e["op"] != "d"}
+
+
+def applied(state, rows):
+    """``state`` after the exported rows; each must fit what is there."""
+    state = dict(state)
+    for r in rows:
+        key = (r.sinMachID, r.sinAnalogID)
+        assert (key in state) == (r.change != "insert")
+        fields = {n: r[n] for n in cdc.IMAGE_NAMES}
+        if r.change == "delete":
+            assert not any(fields[n] is not None for n in cdc.IMAGE_NAMES if n not in cdc.KEY)
+            del state[key]
+        else:
+            assert state.get(key) != fields
+            state[key] = fields
+    return state
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_delta_export(spark, data_dir, scratch, name):
+    base, day = f"{data_dir}/{name}", lambda d: datetime(2026, 3, d, tzinfo=timezone.utc)
+    first = point_jobs.point_delta_export(spark, base, root=scratch).collect()
+    assert applied(known(spark, base, day(15)), first) == known(spark, base, day(22)) and first
+    again = point_jobs.point_delta_export(spark, base, root=scratch).collect()
+    assert sorted(again, key=repr) == sorted(first, key=repr)
+    later = point_jobs.point_delta_export(spark, base, until="2026-03-28", root=scratch).collect()
+    assert applied(known(spark, base, day(22)), later) == known(spark, base, day(28))
+    with pytest.raises(ValueError):
+        point_jobs.point_delta_export(spark, base, until="2026-03-20", root=scratch)
+
+
+def test_late_reverted_and_short_lived_points(spark, scratch):
+    name = lambda n: {"vchAnalogName": n}
+    write_feed(spark, scratch, [
+        (10, "c", (1, 1), 10, name("a")), (16, "u", (1, 1), 20, name("b")), (17, "u", (1, 1), 30, name("a")),  # changed back
+        (16, "c", (1, 2), 10, name("a")), (17, "d", (1, 2), 20, name("a")),  # came and went
+        (10, "c", (1, 3), 10, name("a")), (16, "d", (1, 3), 20, name("a")), (17, "u", (1, 3), 15, name("z")),  # deleted, then a late update
+        (10, "u", (1, 4), 20, name("b")), (16, "c", (1, 4), 10, name("a")),  # only the older change is late
+        (16, "c", (1, 5), 5, name("late")), (10, "c", (1, 6), 5, name("a")), (18, "u", (1, 6), 6, name(None)), (25, "d", (1, 6), 7, {})])
+    rows = point_jobs.point_delta_export(spark, scratch).collect()
+    assert {(r.sinAnalogID, r.change, r.vchAnalogName) for r in rows} == {(3, "delete", None), (5, "insert", "late"), (6, "update", None)}
