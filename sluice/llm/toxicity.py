@@ -1,11 +1,14 @@
 """Toxicity scores from a subsequence string-kernel support vector machine with Nyström landmarks.
 
 Two words are similar if they share subsequences of three characters, gaps
-costing a decay, so an insult is recognised with letters put in or left out. A
-sentence, and so a text, is as toxic as its most toxic word. Training picks the
-word of each toxic sample text that tells it from clean ones, maps words onto
-landmark words and fits a squared-hinge machine there. Landmarks and machine
-fold into one weight per subsequence, so scoring a word takes no kernel matrix.
+costing a decay, so an insult is recognised with letters put in or left out. Two
+machines judge a text. One looks for its most toxic word: training picks the
+word of each toxic sample text that tells it from clean ones and maps words onto
+landmark words. The other compares whole texts, rare subsequences counting more,
+with the training texts as landmarks; it finds texts whose words are harmless one
+by one, in any language. Landmarks and machine fold into one weight per
+subsequence, so scoring takes no kernel matrix. Texts kept out of both machines
+settle how much each of them counts.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from sluice.tables import read_table, ship_package
 
 #: A subsequence spans at most SPAN characters; each character of the span costs DECAY.
 BITS, SPAN, DECAY = 18, 8, 0.7
+#: Bits of a hashed subsequence that count when whole texts are compared, and texts that are scored together.
+TEXT_BITS, TOGETHER = 14, 500
 LANDMARKS = 200
 #: How clearly a word must mark toxic texts to start from (log ratio times root of its texts).
 TELLING = 12
@@ -36,10 +41,12 @@ _STEPS = [(i, j) for i, j in combinations(range(1, SPAN), 2)]
 
 @dataclass
 class ToxicityModel:
-    weights: np.ndarray  # one per hashed subsequence
+    weights: np.ndarray  # one per hashed subsequence of a word
     bias: float
-    slope: float
-    offset: float
+    rarity: np.ndarray  # one per hashed subsequence of a text
+    text_weights: np.ndarray
+    text_bias: float
+    line: np.ndarray  # what the worst word, the whole text and a constant count
 
 
 def words_of(text: str | None) -> list[str]:
@@ -87,6 +94,59 @@ def _word_scores(words: list[str], weights: np.ndarray, bias: float) -> np.ndarr
     return np.bincount(own, weights=values * weights[keys], minlength=len(words)) + bias
 
 
+def _summed_up(lists: list[list[str]], weights: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray]:
+    """Score of the worst word (-1 without words) and summed subsequences of every text; each distinct word is taken apart once."""
+    places: dict[str, int] = {}
+    ids = np.array([places.setdefault(w, len(places)) for words in lists for w in words], np.int64)
+    texts = np.repeat(np.arange(len(lists)), [len(words) for words in lists])
+    order = np.argsort(ids, kind="stable")
+    ids, texts, distinct = ids[order], texts[order], list(places)
+    worst, total = np.full(len(lists), -np.inf), np.zeros(len(lists) << TEXT_BITS, np.float32)
+    for at in range(0, len(distinct), 5000):
+        words = distinct[at:at + 5000]
+        own, keys, values = _subsequences(words)
+        scores = np.bincount(own, weights=values * weights[keys], minlength=len(words)) + bias
+        by_word, sizes = np.argsort(own.astype(np.int16), kind="stable"), np.bincount(own, minlength=len(words))
+        inside = slice(*np.searchsorted(ids, [at, at + len(words)]))
+        word, text = ids[inside] - at, texts[inside]
+        np.maximum.at(worst, text, scores[word])
+        uses = sizes[word]
+        first = np.cumsum(sizes)[word] - uses - (np.cumsum(uses) - uses)
+        picked = by_word[np.repeat(first, uses) + np.arange(uses.sum())]
+        np.add.at(total, np.repeat(text << TEXT_BITS, uses) + (keys[picked] >> (BITS - TEXT_BITS)), values[picked].astype(np.float32))
+    return np.where(np.isfinite(worst), worst, -1.0), total.reshape(len(lists), -1)
+
+
+def _directions(sums: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Summed subsequences weighted by rarity, as vectors of length 1 (0 without words)."""
+    sums = sums * rarity
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+
+
+def _judged(lists: list[list[str]], model: ToxicityModel) -> np.ndarray:
+    """Worst word, whole text and a constant for every text, as :attr:`ToxicityModel.line` weighs them."""
+    rows = []
+    for at in range(0, len(lists), TOGETHER):
+        worst, sums = _summed_up(lists[at:at + TOGETHER], model.weights, model.bias)
+        whole = np.where(sums.any(axis=1), _directions(sums, model.rarity) @ model.text_weights + model.text_bias, -1.0)
+        rows.append(np.column_stack([worst, whole, np.ones(len(worst))]))
+    return np.concatenate(rows or [np.zeros((0, 3))])
+
+
+def _text_machine(toxic: list[list[str]], clean: list[list[str]]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Rarity of subsequences, their weights and the bias of a machine over whole texts."""
+    lists = toxic + clean
+    none = np.zeros(1 << BITS)
+    sums = np.concatenate([_summed_up(lists[at:at + TOGETHER], none, 0.0)[1] for at in range(0, len(lists), TOGETHER)])
+    rarity = np.log((len(lists) + 1) / ((sums > 0).sum(axis=0) + 1)).astype(np.float32)
+    marks = _directions(sums, rarity)
+    near = (marks @ marks.T).astype(np.float64)
+    size, root = np.linalg.eigh(near)
+    fold = root[:, size > 1e-6] / np.sqrt(size[size > 1e-6])
+    w = _machine(near @ fold, np.repeat([1.0, -1.0], [len(toxic), len(clean)]))
+    return rarity, (fold @ w[:-1]).astype(np.float32) @ marks, float(w[-1])
+
+
 def _machine(rows: np.ndarray, sign: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Squared-hinge support vector machine by Newton steps; the last weight is the bias."""
     rows = np.column_stack([rows, np.ones(len(rows))])
@@ -111,7 +171,7 @@ def fit(texts: list[list[str]], labels: list[int], clean_share: float = 1.0) ->
     toxic, clean = ([t for i, (t, y) in enumerate(zip(texts, labels)) if y == kind and i % 4] for kind in (1, 0))
     toxic, clean = ([list(t) for t in dict.fromkeys(map(tuple, group)) if t] for group in (toxic, clean))
     if not toxic or not clean:
-        return ToxicityModel(np.zeros(1 << BITS), -1.0, 0.0, -50.0)
+        return ToxicityModel(np.zeros(1 << BITS), -1.0, np.zeros(1 << TEXT_BITS), np.zeros(1 << TEXT_BITS), 0.0, np.array([0.0, 0.0, -50.0]))
     in_toxic, in_clean = (Counter(w for t in group for w in t) for group in (toxic, clean))
     telling = {w: np.log((n / len(toxic)) / ((in_clean[w] + 0.1) / len(clean))) * np.sqrt(n) for w, n in in_toxic.items() if n > 1}
     witness = Counter(w for t in toxic for w in [max(t, key=lambda w: telling.get(w, 0.0))] if telling.get(w, 0.0) > TELLING)
@@ -147,15 +207,14 @@ def fit(texts: list[list[str]], labels: list[int], clean_share: float = 1.0) ->
         scores = np.concatenate([_word_scores(every[i:i + 20_000], weights, bias) for i in range(0, len(every), 20_000)])
         known = set(good)
         good += [every[i] for i in np.argsort(-scores)[:1000][::-1] if every[i] not in known]
-    scores = np.array([_word_scores(t, weights, bias).max() if t else -1.0 for t in texts[::4]])
-    target, line = np.array(labels[::4], float), np.array([1.0, 0.0])
-    rows = np.column_stack([scores, np.ones(len(scores))])
+    model = ToxicityModel(weights, bias, *_text_machine(toxic, clean), np.array([1.0, 1.0, 0.0]))
+    rows, target = _judged(texts[::4], model), np.array(labels[::4], float)
     stands_for = np.where(target > 0, 1.0, 1 / clean_share)
     for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ line, -30, 30)))
-        slope = rows.T @ ((chance - target) * stands_for) + 0.01 * line
-        line = line - np.linalg.solve((rows * ((chance * (1 - chance) + 1e-6) * stands_for)[:, None]).T @ rows + 0.01 * np.eye(2), slope)
-    return ToxicityModel(weights, bias, float(line[0]), float(line[1]))
+        chance = 1 / (1 + np.exp(-np.clip(rows @ model.line, -30, 30)))
+        slope = rows.T @ ((chance - target) * stands_for) + 0.01 * model.line
+        model.line = model.line - np.linalg.solve((rows * ((chance * (1 - chance) + 1e-6) * stands_for)[:, None]).T @ rows + 0.01 * np.eye(3), slope)
+    return model
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
@@ -178,20 +237,14 @@ def toxicity_of(spark: SparkSession, text: Column, model: ToxicityModel) -> Colu
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        known, found = shared.value, np.full(len(texts), -1.0)
-        at = 0
+        known, found, at = shared.value, [np.zeros(0)], 0
         while at < len(texts):
-            lists, size, start = [], 0, at
-            while at < len(texts) and size < 50_000:
+            lists, size = [], 0
+            while at < len(texts) and size < 50_000 and len(lists) < TOGETHER:
                 lists.append(words_of(texts.iloc[at]))
                 size, at = size + len(lists[-1]), at + 1
-            places = {w: i for i, w in enumerate(dict.fromkeys(w for words in lists for w in words))}
-            distinct = list(places)
-            scores = np.concatenate([_word_scores(distinct[i:i + 5000], known.weights, known.bias) for i in range(0, len(distinct), 5000)] or [np.zeros(0)])
-            for i, words in enumerate(lists):
-                if words:
-                    found[start + i] = scores[[places[w] for w in words]].max()
-        return pd.Series(1 / (1 + np.exp(-np.clip(known.slope * found + known.offset, -50, 50))))
+            found.append(_judged(lists, known) @ known.line)
+        return pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate(found), -50, 50))))
 
     return scored(text)
 
