@@ -118,9 +118,10 @@ def _summed_up(lists: list[list[str]], weights: np.ndarray, bias: float) -> tupl
 
 
 def _directions(sums: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """Summed subsequences weighted by rarity, as vectors of length 1 (0 without words)."""
-    sums = sums * rarity
-    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    """``sums`` weighted by rarity and brought to length 1 (0 without words), in place."""
+    sums *= rarity
+    sums /= np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1e-9)[:, None]
+    return sums
 
 
 def _judged(lists: list[list[str]], model: ToxicityModel) -> np.ndarray:
@@ -128,7 +129,8 @@ def _judged(lists: list[list[str]], model: ToxicityModel) -> np.ndarray:
     rows = []
     for at in range(0, len(lists), TOGETHER):
         worst, sums = _summed_up(lists[at:at + TOGETHER], model.weights, model.bias)
-        whole = np.where(sums.any(axis=1), _directions(sums, model.rarity) @ model.text_weights + model.text_bias, -1.0)
+        known = sums.any(axis=1)
+        whole = np.where(known, _directions(sums, model.rarity) @ model.text_weights + model.text_bias, -1.0)
         rows.append(np.column_stack([worst, whole, np.ones(len(worst))]))
     return np.concatenate(rows or [np.zeros((0, 3))])
 
@@ -171,7 +173,8 @@ def fit(texts: list[list[str]], labels: list[int], clean_share: float = 1.0) ->
     toxic, clean = ([t for i, (t, y) in enumerate(zip(texts, labels)) if y == kind and i % 4] for kind in (1, 0))
     toxic, clean = ([list(t) for t in dict.fromkeys(map(tuple, group)) if t] for group in (toxic, clean))
     if not toxic or not clean:
-        return ToxicityModel(np.zeros(1 << BITS), -1.0, np.zeros(1 << TEXT_BITS), np.zeros(1 << TEXT_BITS), 0.0, np.array([0.0, 0.0, -50.0]))
+        return ToxicityModel(np.zeros(1 << BITS), -1.0, np.zeros(1 << TEXT_BITS, np.float32), np.zeros(1 << TEXT_BITS, np.float32), 0.0, np.array([0.0, 0.0, -50.0]))
+    whole_texts = _text_machine(toxic, clean)
     in_toxic, in_clean = (Counter(w for t in group for w in t) for group in (toxic, clean))
     telling = {w: np.log((n / len(toxic)) / ((in_clean[w] + 0.1) / len(clean))) * np.sqrt(n) for w, n in in_toxic.items() if n > 1}
     witness = Counter(w for t in toxic for w in [max(t, key=lambda w: telling.get(w, 0.0))] if telling.get(w, 0.0) > TELLING)
@@ -207,7 +210,7 @@ def fit(texts: list[list[str]], labels: list[int], clean_share: float = 1.0) ->
         scores = np.concatenate([_word_scores(every[i:i + 20_000], weights, bias) for i in range(0, len(every), 20_000)])
         known = set(good)
         good += [every[i] for i in np.argsort(-scores)[:1000][::-1] if every[i] not in known]
-    model = ToxicityModel(weights, bias, *_text_machine(toxic, clean), np.array([1.0, 1.0, 0.0]))
+    model = ToxicityModel(weights, bias, *whole_texts, np.array([1.0, 1.0, 0.0]))
     rows, target = _judged(texts[::4], model), np.array(labels[::4], float)
     stands_for = np.where(target > 0, 1.0, 1 / clean_share)
     for _ in range(50):
