@@ -1,17 +1,20 @@
 """Similarity join: the k most similar items for every query vector.
 
 Exact search compares every query with every item.  Spark does this as a
-blocked matrix product: both sides are hashed into blocks of at most
+blocked matrix product: both sides are hashed into blocks of about
 ``block_rows`` vectors, every (query block, item block) pair becomes one group
-of ``applyInPandas``, which multiplies the two matrices with NumPy and keeps
-only the local top k per query; a final ranking per query merges the local
-winners.  No task ever holds more than two blocks, no pair is emitted beyond
-the top k, and nothing is collected to the driver.
+of ``applyInArrow``, which multiplies the two matrices with NumPy, at most
+``SCORES`` products at a time, and keeps only the local top k per query; a
+final ranking per query merges the local winners.  No task ever holds more than
+two blocks, no pair is emitted beyond the top k, and nothing is collected to
+the driver.
 
 The approximate join (:func:`approx_topk_similar`) clusters the items with
 Spark ML k-means and compares each query only with the items of its
 ``n_probe`` nearest clusters (an inverted-file index), trading recall for
-work.  Similarities it returns are still exact cosines.
+work.  Blocks of items are made of whole clusters where these are small enough,
+so a query travels once to a block, however many clusters it visits there.
+Similarities it returns are still exact cosines.
 
 Cosine similarity is computed in double precision.  Ranking ties (equal to 12
 decimal places, which absorbs floating-point summation order) go to the
@@ -22,17 +25,21 @@ vectors of different lengths are never compared.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.tables import ship_package
 
 RESULT_SCHEMA = "q_id long, i_id long, similarity double"
+PAIR_SCHEMA = "a long, b long, similarity double"
 # Scores that a task holds at once.
-SCORES = 1 << 22
+SCORES = 1 << 19
 
 
 def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -42,49 +49,95 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     return out.where(F.col("id").isNotNull() & (F.size("vec") > 0) & F.coalesce(nonzero, F.lit(False)))
 
 
-def _local_topk(k: int, rounding: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["side"] == 0]
-        it = pdf[pdf["side"] == 1]
-        if q.empty or it.empty:
-            return pd.DataFrame({"q_id": [], "i_id": [], "similarity": []})
-        out = []
-        q_len = q["vec"].map(len)
-        i_len = it["vec"].map(len)
-        for dim in sorted(set(q_len) & set(i_len)):
-            qs = q[q_len == dim]
-            its = it[i_len == dim].sort_values("id")
-            out.append(_topk_block(qs, its, k, rounding))
-        if not out:
-            return pd.DataFrame({"q_id": [], "i_id": [], "similarity": []})
-        return pd.concat(out, ignore_index=True)
+def _unit_rows(vecs: pa.ChunkedArray, size: int) -> np.ndarray:
+    """Vectors of ``size`` entries as a matrix of unit rows."""
+    found = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in vecs.chunks] or [np.zeros(0)]).reshape(-1, size)
+    return found / np.linalg.norm(found, axis=1, keepdims=True)
 
-    return run
+
+def _by_length(table: pa.Table) -> Iterator[tuple[pa.Table, pa.Table, int]]:
+    """Both sides of a group, for each length of vector that both have."""
+    lengths = pc.list_value_length(table.column("vec"))
+    for size in sorted(pc.unique(lengths).drop_null().to_pylist()):
+        sides = [table.filter(pc.and_(pc.equal(lengths, size), pc.equal(table.column("side"), s))) for s in (0, 1)]
+        if all(len(s) for s in sides):
+            yield *sides, size
 
 
-def _topk_block(q: pd.DataFrame, it: pd.DataFrame, k: int, rounding: int) -> pd.DataFrame:
-    """Local top k of every query, some queries at a time so that at most ``SCORES`` scores are held."""
-    qm = np.vstack(q["vec"].to_numpy()).astype(np.float64)
-    im = np.vstack(it["vec"].to_numpy()).astype(np.float64)
-    qn, inn = np.linalg.norm(qm, axis=1), np.linalg.norm(im, axis=1)
-    q_ids, ids, step = q["id"].to_numpy(), it["id"].to_numpy(), max(1, SCORES // len(it))
-    out = []
-    for at in range(0, len(qm), step):
-        sim = (qm[at : at + step] @ im.T) / np.outer(qn[at : at + step], inn)
-        rows, cols = _topk_cells(np.round(sim, rounding), ids, min(k, len(im)))
-        out.append(pd.DataFrame({"q_id": q_ids[at + rows], "i_id": ids[cols], "similarity": sim[rows, cols]}))
-    return pd.concat(out, ignore_index=True)
+def _products(left: np.ndarray, right: np.ndarray, who: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows ``who`` of ``left`` times rows ``at`` of ``right``, at most ``SCORES`` products at a time."""
+    other = right[at].T
+    for start in range(0, len(who), step := max(1, SCORES // len(at))):
+        some = who[start : start + step]
+        yield some, left[some] @ other
 
 
-def _topk_cells(key: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _first_k(rows: np.ndarray, ids: np.ndarray, sims: np.ndarray, k: int, rounding: int) -> np.ndarray:
+    """Positions of the ``k`` best scores of each row, ties to the smaller id."""
+    order = np.lexsort((ids, -np.round(sims, rounding), rows))
+    ranked = rows[order]
+    return order[np.arange(len(order)) - np.searchsorted(ranked, ranked, side="left") < k]
+
+
+def _merged(found: list[tuple[np.ndarray, ...]], k: int, rounding: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best of each row among all ``(rows, ids, scores)`` found."""
+    rows, ids, sims = (np.concatenate(c) for c in zip(*found))
+    best = _first_k(rows, ids, sims, k, rounding)
+    return rows[best], ids[best], sims[best]
+
+
+def _topk_cells(sim: np.ndarray, ids: np.ndarray, k: int, rounding: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of the ``k`` highest scores of each row, ties to the smaller id."""
-    # k-th best rounded score per query; keep everything at or above it (all ties).
-    kth = -np.partition(-key, k - 1, axis=1)[:, k - 1]
-    rows, cols = np.nonzero(key >= kth[:, None])
-    order = np.lexsort((ids[cols], -key[rows, cols], rows))
-    rows, cols = rows[order], cols[order]
-    keep = np.arange(rows.size) - np.searchsorted(rows, rows, side="left") < k
-    return rows[keep], cols[keep]
+    # The k-th best score per row; what equals it after rounding is looked at too.
+    least = np.partition(sim, sim.shape[1] - k, axis=1)[:, sim.shape[1] - k] - 2 * 10.0**-rounding
+    rows, cols = np.nonzero(sim >= least[:, None])
+    kept = _first_k(rows, ids[cols], sim[rows, cols], k, rounding)
+    return rows[kept], cols[kept]
+
+
+def _visited(queries: np.ndarray, centers: np.ndarray, n_probe: int, clusters: np.ndarray) -> np.ndarray:
+    """Whether each query visits each of ``clusters``, that is, has it among its ``n_probe`` most similar centroids."""
+    found = np.zeros((len(queries), len(clusters)), bool)
+    for some, scores in _products(queries, centers, np.arange(len(queries)), np.arange(len(centers))):
+        least = np.partition(scores, len(centers) - n_probe, axis=1)[:, len(centers) - n_probe]
+        found[some] = scores[:, clusters] >= least[:, None]
+    return found
+
+
+def _local_topk(k: int, rounding: int, centers: np.ndarray | None = None, n_probe: int = 0):
+    """The top k of each query of a group; with ``centers``, only among the clusters that the query visits."""
+
+    def run(table: pa.Table) -> pa.Table:
+        out = []
+        for q, it, size in _by_length(table):
+            if centers is not None and size != centers.shape[1]:
+                continue
+            left, right = _unit_rows(q.column("vec"), size), _unit_rows(it.column("vec"), size)
+            q_ids, ids = q.column("id").to_numpy(), it.column("id").to_numpy()
+            fit, every = np.isfinite(right).all(axis=1), np.flatnonzero(np.isfinite(left).all(axis=1))
+            if centers is None:
+                meetings: Iterable = [(every, np.flatnonzero(fit))]
+            else:
+                own = it.column("cluster").to_numpy()
+                clusters = np.unique(own)
+                visits = _visited(left[every], centers, n_probe, clusters)
+                meetings = ((every[visits[:, n]], np.flatnonzero(fit & (own == c))) for n, c in enumerate(clusters))
+            found, held = [], 0
+            for who, at in meetings:
+                if len(who) and len(at):
+                    for some, sim in _products(left, right, who, at):
+                        rows, cols = _topk_cells(sim, ids[at], min(k, len(at)), rounding)
+                        found.append((some[rows], ids[at[cols]], sim[rows, cols]))
+                        held += len(rows)
+                    if held > SCORES:
+                        found, held = [_merged(found, k, rounding)], 0
+            if found:
+                rows, i_ids, sims = _merged(found, k, rounding)
+                out.append((q_ids[rows], i_ids, sims))
+        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        return pa.table(columns, names=["q_id", "i_id", "similarity"])
+
+    return run
 
 
 def _blocks(n: int, block_rows: int) -> int:
@@ -95,7 +148,28 @@ def _rank(pairs: DataFrame, k: int, rounding: int) -> DataFrame:
     """Merge local winners: global rank per query, ties to the smaller item id."""
     w = Window.partitionBy("q_id").orderBy(F.round("similarity", rounding).desc(), F.col("i_id").asc())
     ranked = pairs.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k)
+    return ranked.where(F.col("rank") <= k).select("q_id", F.col("rank").cast("int"), "i_id", "similarity")
+
+
+def _meeting(queries: DataFrame, items: DataFrame, bq: int, bi: int, item_block: Column, *more: Column) -> DataFrame:
+    """Every block of queries beside every block of items, as groups ``qb, ib``; ``more`` are further columns of the items."""
+    q = queries.select(
+        F.lit(0).alias("side"),
+        F.pmod(F.xxhash64("id"), F.lit(bq)).cast("int").alias("qb"),
+        F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"),
+        "id",
+        "vec",
+    )
+    i = items.select(
+        F.lit(1).alias("side"),
+        F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
+        item_block.cast("int").alias("ib"),
+        "id",
+        "vec",
+        *more,
+    )
+    # Pairs of blocks share the session's shuffle partitions: their number does not grow with both sides.
+    return q.unionByName(i, allowMissingColumns=True)
 
 
 def topk_similar(
@@ -116,24 +190,34 @@ def topk_similar(
     if nq == 0 or ni == 0:
         return queries.sparkSession.createDataFrame([], "q_id long, rank int, i_id long, similarity double")
     bq, bi = _blocks(nq, block_rows), _blocks(ni, block_rows)
-    q = queries.select(
-        F.lit(0).alias("side"),
-        F.pmod(F.xxhash64("id"), F.lit(bq)).cast("int").alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"),
-        "id",
-        "vec",
-    )
-    i = items.select(
-        F.lit(1).alias("side"),
-        F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
-        F.pmod(F.xxhash64("id"), F.lit(bi)).cast("int").alias("ib"),
-        "id",
-        "vec",
-    )
-    # Pairs of blocks share the session's shuffle partitions: their number does not grow with both sides.
-    both = q.unionByName(i)
-    local = both.groupBy("qb", "ib").applyInPandas(_local_topk(k, rounding), RESULT_SCHEMA)
-    return _rank(local, k, rounding).select("q_id", F.col("rank").cast("int"), "i_id", "similarity")
+    both = _meeting(queries, items, bq, bi, F.pmod(F.xxhash64("id"), F.lit(bi)))
+    return _rank(both.groupBy("qb", "ib").applyInArrow(_local_topk(k, rounding), RESULT_SCHEMA), k, rounding)
+
+
+def _unit_centers(vecs: DataFrame, n: int, n_clusters: int, seed: int, train_rows: int):
+    """A k-means model of ``vecs`` by cosine, fitted on about ``train_rows`` of them, and its centroids as unit rows."""
+    from pyspark.ml.clustering import KMeans
+
+    train = vecs if n <= train_rows else vecs.sample(fraction=train_rows / n, seed=seed)
+    model = KMeans(k=n_clusters, seed=seed, maxIter=20, distanceMeasure="cosine",
+                   featuresCol="features", predictionCol="cluster").fit(train)
+    # Centroids: n_clusters vectors, bounded by the parameter, shipped with the task.
+    centers = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    return model, centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
+
+
+def _cluster_blocks(sizes: dict[int, int], block_rows: int) -> tuple[int, list[tuple[int, int, int]]]:
+    """The number of blocks and ``(cluster, first block, blocks)``: small clusters share a block, large ones fill several."""
+    placed, block, room = [], -1, 0
+    for cluster, n in sorted(sizes.items()):
+        if n > room:
+            placed.append((cluster, block + 1, _blocks(n, block_rows)))
+            block += placed[-1][2]
+            room = block_rows - n if n < block_rows else 0
+        else:
+            placed.append((cluster, block, 1))
+            room -= n
+    return block + 1, placed
 
 
 def approx_topk_similar(
@@ -142,7 +226,7 @@ def approx_topk_similar(
     k: int = 3,
     n_clusters: int | None = None,
     n_probe: int | None = None,
-    block_rows: int = 2048,
+    block_rows: int = 8192,
     rounding: int = 12,
     seed: int = 7,
     train_rows: int = 200_000,
@@ -159,63 +243,21 @@ def approx_topk_similar(
     searched.
     """
     ship_package(queries.sparkSession)
-    from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     spark = queries.sparkSession
-    ni = items.count()
-    if ni == 0 or queries.isEmpty():
+    ni, nq = items.count(), queries.count()
+    if ni == 0 or nq == 0:
         return spark.createDataFrame([], "q_id long, rank int, i_id long, similarity double")
     n_clusters = n_clusters or max(1, int(round(math.sqrt(ni))))
-    n_probe = min(n_clusters, n_probe or max(4, math.ceil(0.3 * n_clusters)))
-
     iu = items.withColumn("features", array_to_vector("vec"))
-    train = iu if ni <= train_rows else iu.sample(fraction=train_rows / ni, seed=seed)
-    model = KMeans(k=n_clusters, seed=seed, maxIter=20, distanceMeasure="cosine",
-                   featuresCol="features", predictionCol="cluster").fit(train)
+    model, centers = _unit_centers(iu, ni, n_clusters, seed, train_rows)
+    n_probe = min(len(centers), n_probe or max(4, math.ceil(0.3 * n_clusters)))
     assigned = model.transform(iu).select("id", "vec", F.col("cluster").cast("int"))
-    # Centroids: n_clusters vectors, bounded by the parameter, shipped with the task.
-    centers = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
-    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    sub = sizes.select("cluster", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows))).cast("int").alias("subs"))
-    sub = F.broadcast(sub)
-
-    def nearest_centroids(batches):
-        for b in batches:
-            if b.empty:
-                continue
-            dims = b["vec"].map(len)
-            ok = b[dims == centers.shape[1]]
-            if ok.empty:
-                continue
-            m = np.vstack(ok["vec"].to_numpy())
-            scores = m @ centers.T
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :n_probe]
-            yield pd.DataFrame({
-                "id": np.repeat(ok["id"].to_numpy(), top.shape[1]),
-                "vec": np.repeat(ok["vec"].to_numpy(), top.shape[1]),
-                "cluster": top.reshape(-1).astype(np.int32),
-            })
-
-    probes = queries.mapInPandas(nearest_centroids, "id long, vec array<double>, cluster int")
-    q = probes.join(sub, "cluster").select(
-        F.lit(0).alias("side"),
-        "cluster",
-        F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sb"),
-        "id",
-        "vec",
-    )
-    i = assigned.join(sub, "cluster").select(
-        F.lit(1).alias("side"),
-        "cluster",
-        F.pmod(F.xxhash64("id"), F.col("subs")).cast("int").alias("sb"),
-        "id",
-        "vec",
-    )
-    both = q.unionByName(i).repartition("cluster", "sb")
-    local = both.groupBy("cluster", "sb").applyInPandas(_local_topk(k, rounding), RESULT_SCHEMA)
-    return _rank(local, k, rounding).select("q_id", F.col("rank").cast("int"), "i_id", "similarity")
+    bi, placed = _cluster_blocks({r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}, block_rows)
+    assigned = assigned.join(F.broadcast(spark.createDataFrame(placed, "cluster int, first int, blocks int")), "cluster")
+    both = _meeting(queries, assigned, _blocks(nq, block_rows), bi, F.col("first") + F.pmod(F.xxhash64("id"), "blocks"), F.col("cluster"))
+    return _rank(both.groupBy("qb", "ib").applyInArrow(_local_topk(k, rounding, centers, n_probe), RESULT_SCHEMA), k, rounding)
 
 
 def _local_pairs(min_sim: float, rounding: int):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
 from sluice.operators import similarity
 
@@ -81,3 +84,30 @@ def test_pruned_pairs_equal_all_pairs(spark):
     full = {(r.a, r.b) for r in similarity.pairs_above(df, 0.98, block_rows=16).collect()}
     pruned = {(r.a, r.b) for r in similarity.pairs_above_pruned(df, 0.98, n_clusters=7, block_rows=16).collect()}
     assert pruned == full and len(full) >= 20
+
+
+def group(queries, items, **more):
+    """A block of queries beside a block of items, as a task gets them."""
+    sides = np.repeat([0, 1], [len(queries), len(items)])
+    vecs = pa.array([*queries, *items], pa.list_(pa.float64()))
+    return pa.table({"side": sides, "id": np.arange(len(sides)), "vec": vecs} | more)
+
+
+def peak_mb(run, table):
+    tracemalloc.start()
+    try:
+        return run(table), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_approx_task_stays_small_with_many_clusters_and_ties(spark):
+    rng = np.random.default_rng(4)
+    centers = rng.normal(size=(400, 4))
+    centers /= np.linalg.norm(centers, axis=1, keepdims=True)
+    clusters = pa.array([None] * 4000 + [n % 400 for n in range(4000)], pa.int32())
+    table = group(np.ones((4000, 4)), np.ones((4000, 4)), cluster=clusters)
+    found, mb = peak_mb(similarity._local_topk(3, 12, centers, 120), table)
+    assert mb < 100
+    visited = np.sort(np.argsort(-(centers @ np.ones(4)))[:120])
+    assert found.num_rows == 3 * 4000 and found["i_id"].to_pylist()[:3] == [4000 + int(n) for n in visited[:3]]
