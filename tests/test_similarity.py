@@ -111,3 +111,9 @@ def test_approx_task_stays_small_with_many_clusters_and_ties(spark):
     assert mb < 100
     visited = np.sort(np.argsort(-(centers @ np.ones(4)))[:120])
     assert found.num_rows == 3 * 4000 and found["i_id"].to_pylist()[:3] == [4000 + int(n) for n in visited[:3]]
+
+
+def test_exact_task_stays_small_with_ties(spark):
+    found, mb = peak_mb(similarity._local_topk(3, 12), group(np.ones((4000, 4)), np.ones((4000, 4))))
+    assert mb < 100
+    assert found["i_id"].to_pylist() == [4000, 4001, 4002] * 4000
