@@ -28,7 +28,6 @@ import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -260,132 +259,145 @@ def approx_topk_similar(
     return _rank(both.groupBy("qb", "ib").applyInArrow(_local_topk(k, rounding, centers, n_probe), RESULT_SCHEMA), k, rounding)
 
 
-def _local_pairs(min_sim: float, rounding: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        a = pdf[pdf["side"] == 0]
-        b = pdf[pdf["side"] == 1]
-        same_block = bool((pdf["xb"] == pdf["yb"]).all())
-        out = []
-        for dim in sorted(set(a["vec"].map(len)) & set(b["vec"].map(len))):
-            aa = a[a["vec"].map(len) == dim]
-            bb = b[b["vec"].map(len) == dim]
-            am = np.vstack(aa["vec"].to_numpy()).astype(np.float64)
-            bm = np.vstack(bb["vec"].to_numpy()).astype(np.float64)
-            sim = (am @ bm.T) / np.outer(np.linalg.norm(am, axis=1), np.linalg.norm(bm, axis=1))
-            r, c = np.nonzero(np.round(sim, rounding) >= min_sim)
-            ia, ib = aa["id"].to_numpy()[r], bb["id"].to_numpy()[c]
-            keep = ia < ib if same_block else ia != ib
-            out.append(pd.DataFrame({"a": np.minimum(ia, ib)[keep], "b": np.maximum(ia, ib)[keep],
-                                     "similarity": sim[r, c][keep]}))
-        if not out:
-            return pd.DataFrame({"a": [], "b": [], "similarity": []})
-        return pd.concat(out, ignore_index=True)
+def _joining(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Positions of the links ``a - b`` that join two groups; ``root`` names each member's group and is kept up to date."""
+    kept, left = [np.zeros(0, np.int64)], np.arange(len(a))
+    while True:
+        left = left[root[a[left]] != root[b[left]]]
+        if not len(left):
+            return np.concatenate(kept)
+        x, y = root[a[left]], root[b[left]]
+        # Every group but the smallest of its neighbours joins one with a smaller name, so no circle can close.
+        high, first = np.unique(np.maximum(x, y), return_index=True)
+        root[high] = np.minimum(x, y)[first]
+        kept.append(left[first])
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def _local_pairs(min_sim: float, rounding: int, forest: bool, centers: np.ndarray | None = None, reach: np.ndarray | None = None):
+    """Close pairs of a piece: of one block with itself, or of two blocks with each other.
+
+    With ``centers``, a vector meets only clusters whose centroid is within ``reach``.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        lengths, out = pc.list_value_length(table.column("vec")), []
+        for size in sorted(pc.unique(lengths).drop_null().to_pylist()):
+            rows = table.filter(pc.equal(lengths, size))
+            ids, own, unit = rows.column("id").to_numpy(), rows.column("own").to_numpy(), _unit_rows(rows.column("vec"), size)
+            alone, fit = rows.column("xb")[0] == rows.column("yb")[0], np.isfinite(unit).all(axis=1)
+            who = np.flatnonzero(fit & (own == rows.column("xb")[0].as_py()))
+            others = np.flatnonzero(fit & (own == rows.column("yb")[0].as_py()))
+            root = np.arange(len(ids))
+            for some, at in [(who, others)] if centers is None else _within(unit, who, others, rows.column("cluster").to_numpy(), centers, reach):
+                if not len(some) or not len(at):
+                    continue
+                for part, sim in _products(unit, unit, some, at):
+                    r, c = np.nonzero(sim >= min_sim - 2 * 10.0**-rounding)
+                    sims, r, c = sim[r, c], part[r], at[c]
+                    keep = (np.round(sims, rounding) >= min_sim) & ((ids[r] < ids[c]) if alone else (ids[r] != ids[c]))
+                    sims, r, c = sims[keep], r[keep], c[keep]
+                    if forest:
+                        joining = _joining(root, r, c)
+                        sims, r, c = sims[joining], r[joining], c[joining]
+                    out.append((np.minimum(ids[r], ids[c]), np.maximum(ids[r], ids[c]), sims))
+        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        return pa.table(columns, names=["a", "b", "similarity"])
 
     return run
 
 
-def pairs_above(vecs: DataFrame, min_sim: float, block_rows: int = 2048, rounding: int = 12) -> DataFrame:
+def _within(unit: np.ndarray, who: np.ndarray, others: np.ndarray, own: np.ndarray, centers: np.ndarray, reach: np.ndarray):
+    """For each cluster of ``others``: the rows ``who`` within reach of its centroid, and its members."""
+    clusters = np.unique(own[others])
+    near = np.zeros((len(who), len(clusters)), bool)
+    for start in range(0, len(who), step := max(1, SCORES // max(1, len(clusters)))):
+        near[start : start + step] = _distances(unit[who[start : start + step]], centers[clusters]) <= reach[clusters]
+    for n, cluster in enumerate(clusters):
+        yield who[near[:, n]], others[own[others] == cluster]
+
+
+def _distances(unit: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (unit @ centers.T)))
+
+
+def _pieces(vecs: DataFrame, nb: int) -> DataFrame:
+    """``vecs``, dealt into ``nb`` blocks ``own``, once for each pair of blocks ``xb <= yb`` that its own is part of."""
+    other = vecs.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
+    return other.withColumns({"xb": F.least("own", "other"), "yb": F.greatest("own", "other")}).drop("other")
+
+
+def pairs_above(vecs: DataFrame, min_sim: float, block_rows: int = 2048, rounding: int = 12, forest: bool = False) -> DataFrame:
     """All pairs ``(a < b)`` of ``vecs (id, vec)`` with cosine >= ``min_sim``.
 
     Blocked self-join: block x meets block y once (x <= y); output grows with
-    the number of close pairs only.
+    the number of close pairs only.  With ``forest``, each pair of blocks gives
+    only as many of its close pairs as connect what all of them connect, fewer
+    than it has vectors.
     """
     ship_package(vecs.sparkSession)
     n = vecs.count()
     if n == 0:
-        return vecs.sparkSession.createDataFrame([], "a long, b long, similarity double")
+        return vecs.sparkSession.createDataFrame([], PAIR_SCHEMA)
     nb = _blocks(n, block_rows)
-    blk = vecs.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int"))
-    left = blk.select(F.lit(0).alias("side"), F.col("blk").alias("xb"),
-                      F.explode(F.sequence(F.col("blk"), F.lit(nb - 1))).alias("yb"), "id", "vec")
-    right = blk.select(F.lit(1).alias("side"), F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("xb"),
-                       F.col("blk").alias("yb"), "id", "vec")
-    both = left.unionByName(right)
-    return both.groupBy("xb", "yb").applyInPandas(_local_pairs(min_sim, rounding), "a long, b long, similarity double")
+    placed = vecs.select("id", "vec", F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int").alias("own"))
+    return _pieces(placed, nb).groupBy("xb", "yb").applyInArrow(_local_pairs(min_sim, rounding, forest), PAIR_SCHEMA)
 
 
 def pairs_above_pruned(
     vecs: DataFrame,
     min_sim: float,
     n_clusters: int | None = None,
-    block_rows: int = 2048,
+    block_rows: int = 8192,
     rounding: int = 12,
     seed: int = 7,
     train_rows: int = 200_000,
+    forest: bool = False,
 ) -> DataFrame:
     """All pairs ``(a < b)`` with cosine >= ``min_sim``, without comparing all pairs.
 
     Vectors are clustered (Spark ML k-means, cosine).  Two unit vectors with
     cosine >= ``min_sim`` are at most ``eps = sqrt(2 - 2 min_sim)`` apart, so by
     the triangle inequality a vector's partners lie only in clusters whose
-    centroid is within ``eps`` plus that cluster's radius.  Each vector probes
-    exactly those clusters: the result equals :func:`pairs_above`.
+    centroid is within ``eps`` plus that cluster's radius.  Each vector is
+    compared with exactly those clusters: the result equals :func:`pairs_above`,
+    also in what ``forest`` means.
     """
-    from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     spark = vecs.sparkSession
     ship_package(spark)
     n = vecs.count()
     if n == 0:
-        return spark.createDataFrame([], "a long, b long, similarity double")
+        return spark.createDataFrame([], PAIR_SCHEMA)
     n_clusters = n_clusters or max(1, int(round(math.sqrt(n))))
-    feats = vecs.withColumn("features", array_to_vector("vec"))
-    train = feats if n <= train_rows else feats.sample(fraction=train_rows / n, seed=seed)
-    model = KMeans(k=n_clusters, seed=seed, maxIter=20, distanceMeasure="cosine",
-                   featuresCol="features", predictionCol="cluster").fit(train)
-    # Centroids: n_clusters vectors, bounded by the parameter, shipped with the task.
-    centers = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
+    _, centers = _unit_centers(vecs.withColumn("features", array_to_vector("vec")), n, n_clusters, seed, train_rows)
     eps = math.sqrt(max(0.0, 2.0 - 2.0 * min_sim)) + 1e-9
 
     def nearest(batches):
-        for b in batches:
-            ok = b[b["vec"].map(len) == centers.shape[1]]
-            if ok.empty:
-                continue
-            m = np.vstack(ok["vec"].to_numpy())
-            m = m / np.linalg.norm(m, axis=1, keepdims=True)
-            dist = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (m @ centers.T)))
-            own = dist.argmin(axis=1)
-            yield pd.DataFrame({"id": ok["id"].to_numpy(), "vec": ok["vec"].to_numpy(),
-                                "cluster": own.astype(np.int32), "r": dist[np.arange(len(own)), own]})
-
-    assigned = vecs.mapInPandas(nearest, "id long, vec array<double>, cluster int, r double").cache()
+        for batch in batches:
+            batch = batch.filter(pc.equal(pc.list_value_length(batch.column("vec")), centers.shape[1]))
+            for start in range(0, batch.num_rows, step := max(1, SCORES // len(centers))):
+                part = batch.slice(start, step)
+                dist = _distances(_unit_rows(pa.chunked_array([part.column("vec")]), centers.shape[1]), centers)
+                own = dist.argmin(axis=1).astype(np.int32)
+                yield pa.record_batch([part.column("id"), part.column("vec"), pa.array(own), pa.array(dist[np.arange(len(own)), own])],
+                                      names=["id", "vec", "cluster", "r"])
+
+    assigned = vecs.select("id", "vec").mapInArrow(nearest, "id long, vec array<double>, cluster int, r double").cache()
     stats = assigned.groupBy("cluster").agg(F.max("r").alias("radius"), F.count(F.lit(1)).alias("n")).collect()
-    radius = np.full(len(centers), -1.0)
-    subs = {}
-    for row in stats:
-        radius[row.cluster] = row.radius
-        subs[row.cluster] = max(1, math.ceil(row.n / block_rows))
-    sub_table = F.broadcast(spark.createDataFrame(list(subs.items()), "cluster int, subs int"))
-
-    def probes(batches):
-        for b in batches:
-            if b.empty:
-                continue
-            m = np.vstack(b["vec"].to_numpy())
-            m = m / np.linalg.norm(m, axis=1, keepdims=True)
-            dist = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (m @ centers.T)))
-            rows, cols = np.nonzero((dist <= eps + radius[None, :]) & (radius[None, :] >= 0))
-            yield pd.DataFrame({"id": b["id"].to_numpy()[rows], "vec": b["vec"].to_numpy()[rows],
-                                "cluster": cols.astype(np.int32)})
-
-    q = assigned.select("id", "vec").mapInPandas(probes, "id long, vec array<double>, cluster int")
-    q = q.join(sub_table, "cluster").select(
-        F.lit(0).alias("side"), "cluster", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sb"), "id", "vec"
-    )
-    i = assigned.join(sub_table, "cluster").select(
-        F.lit(1).alias("side"), "cluster", F.pmod(F.xxhash64("id"), F.col("subs")).cast("int").alias("sb"), "id", "vec"
-    )
-    both = q.unionByName(i).withColumn("xb", F.lit(0)).withColumn("yb", F.lit(1))
-    found = both.groupBy("cluster", "sb").applyInPandas(_local_pairs(min_sim, rounding), "a long, b long, similarity double")
-    return found.dropDuplicates(["a", "b"])
+    reach = np.zeros(len(centers))
+    reach[[s.cluster for s in stats]] = [s.radius + eps for s in stats]
+    nb, placed = _cluster_blocks({s.cluster: s.n for s in stats}, block_rows)
+    placed = assigned.join(F.broadcast(spark.createDataFrame(placed, "cluster int, first int, blocks int")), "cluster")
+    placed = placed.select("id", "vec", "cluster", (F.col("first") + F.pmod(F.xxhash64("id"), "blocks")).cast("int").alias("own"))
+    return _pieces(placed, nb).groupBy("xb", "yb").applyInArrow(_local_pairs(min_sim, rounding, forest, centers, reach), PAIR_SCHEMA)
 
 
-def similar_pairs(vecs: DataFrame, min_sim: float, block_rows: int = 2048) -> DataFrame:
+def similar_pairs(vecs: DataFrame, min_sim: float, block_rows: int = 2048, forest: bool = False) -> DataFrame:
     """Exact threshold self-join: all blocks compared while the input fits a few
     blocks, cluster-pruned beyond that (same result either way)."""
     if vecs.count() <= 4 * block_rows:
-        return pairs_above(vecs, min_sim, block_rows=block_rows)
-    return pairs_above_pruned(vecs, min_sim, block_rows=block_rows)
+        return pairs_above(vecs, min_sim, block_rows=block_rows, forest=forest)
+    return pairs_above_pruned(vecs, min_sim, forest=forest)

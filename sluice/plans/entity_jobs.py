@@ -381,7 +381,11 @@ def unresolved_duplicate_groups(spark: SparkSession, base_dir: str, min_similari
     star = keyed.groupBy("nt").agg(F.min("record_id").alias("hub"))
     text_edges = keyed.join(star, "nt").select(F.col("record_id").alias("src"), F.col("hub").alias("dst"))
     v = vectors(spark, base_dir, UNRESOLVED).join(recs.select(F.col("record_id").alias("id")), "id", "left_semi")
-    vec_edges = similarity.similar_pairs(v, min_similarity).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    # Records with the same vector hang on the first of them, which alone is compared with others.
+    firsts = v.groupBy("vec").agg(F.min("id").alias("hub"))
+    copies = v.join(firsts, "vec").select(F.col("id").alias("src"), F.col("hub").alias("dst"))
+    close = similarity.similar_pairs(firsts.select(F.col("hub").alias("id"), "vec"), min_similarity, forest=True)
+    vec_edges = copies.unionByName(close.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     edges = text_edges.unionByName(vec_edges).where(F.col("src") != F.col("dst"))
     comps = graph.connected_components(edges)
     sized = comps.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("component")))

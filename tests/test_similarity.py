@@ -6,6 +6,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from sluice.operators import similarity
 
@@ -117,3 +118,23 @@ def test_exact_task_stays_small_with_ties(spark):
     found, mb = peak_mb(similarity._local_topk(3, 12), group(np.ones((4000, 4)), np.ones((4000, 4))))
     assert mb < 100
     assert found["i_id"].to_pylist() == [4000, 4001, 4002] * 4000
+
+
+def test_forest_connects_what_all_pairs_connect(spark):
+    from sluice.operators import graph
+
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(6, 6))
+    rows = [(i, (base[i % 6] + rng.normal(scale=0.02, size=6)).tolist()) for i in range(300)]
+    df = frame(spark, rows)
+
+    def groups(pairs):
+        return sorted(map(tuple, graph.connected_components(pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))).collect()))
+
+    full = similarity.pairs_above(df, 0.98, block_rows=1000)
+    assert full.count() > 6000
+    for found, pieces in ((similarity.pairs_above(df, 0.98, block_rows=1000, forest=True), 1),
+                          (similarity.pairs_above_pruned(df, 0.98, n_clusters=9, block_rows=100, forest=True), 15)):
+        assert found.count() < 300 * pieces
+        assert found.join(full, ["a", "b"]).count() == found.count()
+        assert groups(found) == groups(full)
