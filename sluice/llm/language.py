@@ -9,6 +9,7 @@ scores into calibrated probabilities.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby, islice
@@ -58,19 +59,39 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return found, counts[found].astype(np.float64)
 
 
-def _features(text: str | None, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, counts = gram_counts(text)
+def _features(found: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values = counts * idf[found]
     norm = np.sqrt(values @ values)
     return found, values / norm if norm else values
 
 
+class PackedTexts(Sequence):
+    """N-gram counts of many texts, each kept in as few bytes as it needs and weighted only when it is asked for."""
+
+    def __init__(self, packed: list[tuple[bytes, bytes]], idf: np.ndarray):
+        self.packed, self.idf = packed, idf
+
+    @staticmethod
+    def pack(text: str | None) -> tuple[bytes, bytes]:
+        found, counts = gram_counts(text)
+        return found.astype(np.uint16).tobytes(), counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+    def __len__(self) -> int:
+        return len(self.packed)
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        at, counts = self.packed[i]
+        at = np.frombuffer(at, np.uint16)
+        at, values = _features(at, np.frombuffer(counts, f"u{len(counts) // len(at)}"), self.idf)
+        return at, values.astype(np.float32)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
     return scores / scores.sum(axis=-1, keepdims=True)
 
 
-def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int, kinds: int, *, epochs: int = 3,
+def follow_the_leader(rows: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int, kinds: int, *, epochs: int = 3,
                       alpha: float = 0.5, beta: float = 1.0, l1: float = 0.05, l2: float = 0.5) -> np.ndarray:
     """Weights (``size + 1`` x ``kinds``, the last row a bias) of a softmax model on sparse rows."""
     z, n = np.zeros((size + 1, kinds)), np.zeros((size + 1, kinds))
@@ -120,25 +141,24 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
 
     def sampled(batches):
         for batch in batches:
-            rows = [_features(t.as_py(), idf) for t in batch.column(0)]
-            yield pa.record_batch([pa.array([r[0].astype(np.int32).tobytes() for r in rows], pa.binary()),
-                                   pa.array([r[1].astype(np.float32).tobytes() for r in rows], pa.binary()), batch.column(1), batch.column(2)],
-                                  names=["at", "value", "lang", "draw"])
+            rows = [PackedTexts.pack(t.as_py()) for t in batch.column(0)]
+            yield pa.record_batch([*(pa.array([r[n] for r in rows], pa.binary()) for n in (0, 1)), batch.column(1), batch.column(2)],
+                                  names=["at", "counts", "lang", "draw"])
 
     ship_package(labelled.sparkSession)
-    found = drawn.select("text", "lang", "draw").mapInArrow(sampled, "at binary, value binary, lang string, draw long").collect()
+    found = drawn.select("text", "lang", "draw").mapInArrow(sampled, "at binary, counts binary, lang string, draw long").collect()
     by_language = groupby(sorted((r for r in found if r.at), key=lambda r: (r.lang, r.draw)), key=lambda r: r.lang)
     sample = [(r, n % 5 == 4) for _, rows in by_language for n, r in enumerate(islice(rows, max_texts))]
     languages = sorted({r.lang for r, _ in sample})
     if not languages:
         return LanguageModel([], idf, np.zeros(((1 << BITS) + 1, 0)))
-    rows = [(np.frombuffer(r.at, np.int32), np.frombuffer(r.value, np.float32)) for r, _ in sample]
     labels = np.array([languages.index(r.lang) for r, _ in sample])
     held = np.array([kept_out for _, kept_out in sample])
-    weights = follow_the_leader([r for r, h in zip(rows, held) if not h], labels[~held], 1 << BITS, len(languages))
+    learned, kept = (PackedTexts([(r.at, r.counts) for r, h in sample if h == side], idf) for side in (False, True))
+    weights = follow_the_leader(learned, labels[~held], 1 << BITS, len(languages))
     if not held.any():
         return LanguageModel(languages, idf, weights)
-    scores = np.array([v @ weights[at] + weights[-1] for (at, v), h in zip(rows, held) if h])
+    scores = np.array([v @ weights[at] + weights[-1] for at, v in kept])
     grid = np.geomspace(0.02, 5, 60)
     losses = [-np.log(_softmax(scores / t)[np.arange(len(scores)), labels[held]] + 1e-12).mean() for t in grid]
     return LanguageModel(languages, idf, weights, float(grid[int(np.argmin(losses))]))
@@ -154,7 +174,7 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
         known = shared.value
         found = []
         for text in texts:
-            at, values = _features(text, known.idf)
+            at, values = _features(*gram_counts(text), known.idf)
             if not len(at) or not known.languages:
                 found.append((UNDETERMINED, 0.0))
                 continue

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sluice.llm import language
@@ -44,3 +45,15 @@ def test_no_labels(spark):
     model = language.train(spark.createDataFrame([("a", None)], "text string, lang string"))
     got = spark.createDataFrame([("a",)], "text string").select(language.language_of(spark, F.col("text"), model).alias("f")).first()
     assert tuple(got.f) == ("und", 0.0)
+
+
+def test_packed_texts_are_small_and_exact():
+    idf = np.random.default_rng(1).uniform(1, 5, 1 << language.BITS)
+    texts = ["Ein kurzer Satz.", "a" * 70_000 + " und mehr", "word " * 300]  # made up for the test
+    packed = language.PackedTexts([language.PackedTexts.pack(t) for t in texts], idf)
+    for text, (at, values) in zip(texts, packed, strict=True):
+        found, counts = language.gram_counts(text)
+        expected = counts * idf[found]
+        assert at.tolist() == found.tolist()
+        assert values.tolist() == (expected / np.sqrt(expected @ expected)).astype(np.float32).tolist()
+    assert len(b"".join(packed.packed[0])) == 3 * len(packed[0][0])
