@@ -5,8 +5,9 @@ blocked matrix product: both sides are hashed into blocks of about
 ``block_rows`` vectors, every (query block, item block) pair becomes one group
 of ``applyInArrow``, which multiplies the two matrices with NumPy, at most
 ``SCORES`` products at a time, and keeps only the local top k per query; a
-final ranking per query merges the local winners.  No task ever holds more than
-two blocks, no pair is emitted beyond the top k, and nothing is collected to
+final ranking per query merges the local winners.  Small inputs get smaller
+blocks, so that every core has a share.  No task ever holds more than two
+blocks, no pair is emitted beyond the top k, and nothing is collected to
 the driver.
 
 The approximate join (:func:`approx_topk_similar`) clusters the items with
@@ -39,6 +40,8 @@ RESULT_SCHEMA = "q_id long, i_id long, similarity double"
 PAIR_SCHEMA = "a long, b long, similarity double"
 # Scores that a task holds at once.
 SCORES = 1 << 19
+# Vectors that a block has at least, if there are as many.
+LEAST_ROWS = 1024
 
 
 def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -143,6 +146,11 @@ def _blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
 
+def _block_rows(nq: int, ni: int, most: int, cores: int) -> int:
+    """Vectors of a block: ``most`` for large inputs, fewer where that would leave some of the ``cores`` without a pair of blocks."""
+    return min(most, max(LEAST_ROWS, math.ceil(math.sqrt(nq * ni / (2 * cores)))))
+
+
 def _rank(pairs: DataFrame, k: int, rounding: int) -> DataFrame:
     """Merge local winners: global rank per query, ties to the smaller item id."""
     w = Window.partitionBy("q_id").orderBy(F.round("similarity", rounding).desc(), F.col("i_id").asc())
@@ -188,6 +196,7 @@ def topk_similar(
     ni = items.count()
     if nq == 0 or ni == 0:
         return queries.sparkSession.createDataFrame([], "q_id long, rank int, i_id long, similarity double")
+    block_rows = _block_rows(nq, ni, block_rows, queries.sparkSession.sparkContext.defaultParallelism)
     bq, bi = _blocks(nq, block_rows), _blocks(ni, block_rows)
     both = _meeting(queries, items, bq, bi, F.pmod(F.xxhash64("id"), F.lit(bi)))
     return _rank(both.groupBy("qb", "ib").applyInArrow(_local_topk(k, rounding), RESULT_SCHEMA), k, rounding)
@@ -253,6 +262,7 @@ def approx_topk_similar(
     model, centers = _unit_centers(iu, ni, n_clusters, seed, train_rows)
     n_probe = min(len(centers), n_probe or max(4, math.ceil(0.3 * n_clusters)))
     assigned = model.transform(iu).select("id", "vec", F.col("cluster").cast("int"))
+    block_rows = _block_rows(nq, ni, block_rows, spark.sparkContext.defaultParallelism)
     bi, placed = _cluster_blocks({r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}, block_rows)
     assigned = assigned.join(F.broadcast(spark.createDataFrame(placed, "cluster int, first int, blocks int")), "cluster")
     both = _meeting(queries, assigned, _blocks(nq, block_rows), bi, F.col("first") + F.pmod(F.xxhash64("id"), "blocks"), F.col("cluster"))

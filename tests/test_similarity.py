@@ -47,6 +47,16 @@ def test_exact_topk_matches_brute_force(spark):
     assert got[99] == [3, 1000, 1001]
 
 
+def test_small_inputs_give_every_core_a_share(spark, monkeypatch):
+    rng, met, meeting = np.random.default_rng(6), [], similarity._meeting
+    monkeypatch.setattr(similarity, "_meeting", lambda *a: met.append(meeting(*a)) or met[-1])
+    queries, items = rng.normal(size=(2000, 4)), rng.normal(size=(4000, 4))
+    got = similarity.topk_similar(*(frame(spark, list(enumerate(side.tolist()))) for side in (queries, items)), k=1).collect()
+    unit = [side / np.linalg.norm(side, axis=1, keepdims=True) for side in (queries, items)]
+    assert {r.q_id: r.i_id for r in got} == dict(enumerate((unit[0] @ unit[1].T).argmax(axis=1).tolist()))
+    assert met[0].select("qb", "ib").distinct().count() >= spark.sparkContext.defaultParallelism
+
+
 def test_fewer_items_than_k(spark):
     got = similarity.topk_similar(frame(spark, [(1, [1.0, 0.0])]), frame(spark, [(5, [1.0, 1.0])]), k=3).collect()
     assert [(r.q_id, r.rank, r.i_id) for r in got] == [(1, 1, 5)]
